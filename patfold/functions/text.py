@@ -20,10 +20,15 @@ def like_pattern_col(q: Column) -> Column:
     return F.concat(F.lit("%"), F.replace(F.upper(q), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
 
 
+def strip_ws(text: Column) -> Column:
+    """Remove leading and trailing white space (blanks, tabs, line breaks)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def clean_int(text: Column, lo: int, hi: int) -> Column:
     """Integer typed as text: trimmed, 0 unless it is a whole number, clamped to [lo, hi]."""
-    t = F.trim(text)
-    n = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
+    t = strip_ws(text)
+    n = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
     n = F.coalesce(n, F.lit(0))
     return F.least(F.greatest(n, F.lit(lo)), F.lit(hi)).cast("int")
 

@@ -130,6 +130,12 @@ class TableSet:
         self._table_map()[name] = path
         return self.read(name)
 
+    def drop(self, name: str) -> None:
+        """Delete a working table this version wrote itself."""
+        path = self._table_map().pop(name)
+        if path.startswith(self.path + "/"):
+            delete_own(self.spark, path)
+
     def manifest(self) -> dict:
         return json.loads(read_text(self.spark, f"{self.path}/{MANIFEST}"))
 
