@@ -109,10 +109,31 @@ def per_publication(pubs: DataFrame, flags: Mapping[str, Column] | None = None)
     return family_publications(pubs).groupBy("family_id", "publication_number").agg(*aggs)
 
 
-def family_scalars(pubs: DataFrame, flags: Mapping[str, Column] | None = None) -> DataFrame:
-    """Per family: earliest dates, status, counts, representatives, member list, flags."""
-    flags = dict(flags or {})
-    per_pub = per_publication(pubs, flags)
+def merge_per_publication(per_pub: DataFrame) -> DataFrame:
+    """Collapse repeated per-publication rows (e.g. from several stream batches)."""
+    flags = [c for c in per_pub.columns if c.startswith("_")]
+    return per_pub.groupBy("family_id", "publication_number").agg(
+        F.min("application_number").alias("application_number"),
+        *[F.min(d).alias(d) for d in DATE_COLUMNS],
+        F.min("n_cit").alias("n_cit"),
+        *[F.bool_or(f).alias(f) for f in flags],
+    )
+
+
+def merge_codes(codes: DataFrame) -> DataFrame:
+    """Collapse repeated (family, scheme, code) rows, keeping the first appearance."""
+    return codes.groupBy("family_id", "scheme", "code").agg(
+        F.min(F.struct("first_pub", "first_pos")).alias("_f")
+    ).select("family_id", "scheme", "code", F.col("_f.first_pub").alias("first_pub"), F.col("_f.first_pos").alias("first_pos"))
+
+
+def scalars_from_publications(per_pub: DataFrame) -> DataFrame:
+    """Per family: earliest dates, status, counts, representatives, member list, flags.
+
+    ``per_pub`` holds one row per (family_id, publication_number) as made by
+    :func:`per_publication`; flag columns start with an underscore.
+    """
+    flags = [c for c in per_pub.columns if c.startswith("_")]
     return per_pub.groupBy("family_id").agg(
         *[F.min(d).alias(d) for d in DATE_COLUMNS],
         F.max(F.when(F.col("grant_date").isNotNull(), 1).otherwise(0)).alias("granted"),
@@ -125,6 +146,11 @@ def family_scalars(pubs: DataFrame, flags: Mapping[str, Column] | None = None) -
     )
 
 
+def family_scalars(pubs: DataFrame, flags: Mapping[str, Column] | None = None) -> DataFrame:
+    """Per family scalars straight from publication rows."""
+    return scalars_from_publications(per_publication(pubs, flags))
+
+
 def filing_year(priority: Column, filing: Column) -> Column:
     """Year of the earliest priority date, else of the earliest filing date."""
     return F.floor(F.coalesce(priority, filing) / 10000).cast("int")
@@ -137,20 +163,10 @@ ROLLUP_COLUMNS = [
 ]
 
 
-def rollup_families(
-    pubs: DataFrame,
-    codes: DataFrame | None = None,
-    flags: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """One row per family of the publications that belong to a family.
-
-    ``codes`` may pass a precomputed :func:`family_codes` table so that
-    callers sharing it scan the code lists once.  ``flags`` adds boolean
-    columns that are true when any member row satisfies the expression.
-    """
-    flags = dict(flags or {})
-    scalars = family_scalars(pubs, flags)
-    lists = ordered_code_lists(codes if codes is not None else family_codes(pubs))
+def rollup_from_parts(scalars: DataFrame, codes: DataFrame) -> DataFrame:
+    """Assemble roll-up rows from family scalars and the family code table."""
+    flags = [c for c in scalars.columns if c.startswith("_")]
+    lists = ordered_code_lists(codes)
     joined = scalars.join(lists, "family_id", "left")
     ipc = F.coalesce(F.col("ipc_list"), F.array().cast("array<string>"))
     cpc = F.coalesce(F.col("cpc_list"), F.array().cast("array<string>"))
@@ -165,10 +181,26 @@ def rollup_families(
         F.array_join(ipc, "; ").alias("ipc_codes"),
         F.array_join(cpc, "; ").alias("cpc_codes"),
         "member_publications",
-        *flags.keys(),
+        *flags,
     )
 
 
+def rollup_families(
+    pubs: DataFrame,
+    codes: DataFrame | None = None,
+    flags: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One row per family of the publications that belong to a family.
+
+    ``codes`` may pass a precomputed :func:`family_codes` table so that
+    callers sharing it scan the code lists once.  ``flags`` adds boolean
+    columns (named with a leading underscore) that are true when any
+    member row satisfies the expression.
+    """
+    scalars = family_scalars(pubs, flags)
+    return rollup_from_parts(scalars, codes if codes is not None else family_codes(pubs))
+
+
 def scope_years(fams: DataFrame, y0: int = 2000, y1: int = 2026) -> DataFrame:
     """Families whose filing year lies in [y0, y1]; undated families drop out."""
     return fams.where(F.col("filing_year").isNotNull() & F.col("filing_year").between(y0, y1))

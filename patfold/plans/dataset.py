@@ -65,24 +65,34 @@ def concordance(spark: SparkSession, source_dir: str, expected_fields: int = 35)
     return load_concordance(read_rules(spark, source_dir), expected_fields)
 
 
-def scoped_patent_family(pubs: DataFrame, codes: DataFrame, conc: Concordance, scope: Scope) -> DataFrame:
-    """The 18-column patent_family rows of the families in ``scope``."""
-    flags = families.origin_flags(scope.origins, scope.require_assignee)
-    roll = families.rollup_families(pubs, codes=codes, flags=flags)
-    scoped = families.scope_years(roll, scope.y0, scope.y1).where(families.origin_condition(flags))
+def enrich(roll: DataFrame, codes: DataFrame, conc: Concordance) -> DataFrame:
+    """patent_family rows from roll-up rows: add primary field, its name and field count."""
     classified = classify.with_field(codes.where(F.col("scheme") == "ipc"), conc)
     primary = classify.primary_field(classified)
     names = conc.field_names().select(
         F.col("field_number").alias("primary_field_number"), F.col("field_name").alias("primary_field_name")
     )
     out = (
-        scoped.join(primary, "family_id", "left")
+        roll.join(primary, "family_id", "left")
         .join(names, "primary_field_number", "left")
         .withColumn("n_fields", F.coalesce(F.col("n_fields"), F.lit(0)).cast("int"))
     )
     return out.select(*PATENT_FAMILY_COLUMNS)
 
 
+def in_scope(roll: DataFrame, scope: Scope) -> DataFrame:
+    """Roll-up rows (carrying the scope's origin flag) that fall in ``scope``."""
+    flags = families.origin_flags(scope.origins, scope.require_assignee)
+    return families.scope_years(roll, scope.y0, scope.y1).where(families.origin_condition(flags))
+
+
+def scoped_patent_family(pubs: DataFrame, codes: DataFrame, conc: Concordance, scope: Scope) -> DataFrame:
+    """The 18-column patent_family rows of the families in ``scope``."""
+    flags = families.origin_flags(scope.origins, scope.require_assignee)
+    roll = families.rollup_families(pubs, codes=codes, flags=flags)
+    return enrich(in_scope(roll, scope), codes, conc)
+
+
 def summaries(tables: dict[str, DataFrame], fields: DataFrame) -> dict[str, DataFrame]:
     """The six summary tables from stored family, applicant and class tables."""
     fam, app, cls = tables["patent_family"], tables["family_assignee"], tables["family_class"]

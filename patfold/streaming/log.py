@@ -1,0 +1,85 @@
+"""Per-batch table log shared by the stream jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from patfold.plans import storage
+
+BATCH = "batch"
+
+
+class BatchLog:
+    """Tables written per micro-batch under ``root/<name>/batch=<id>``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def write(self, name: str, batch_id: int, df: DataFrame) -> None:
+        """Store a batch's rows; a replay of the same batch overwrites them."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={batch_id}")
+
+    def read(self, name: str, schema: T.StructType, upto: int | None = None, before: int | None = None) -> DataFrame:
+        """All stored rows of ``name`` from committed batches (or up to a given batch)."""
+        full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+        if not storage.exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], full)
+        df = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
+        limit = upto if upto is not None else self.last_committed()
+        if limit is None:
+            return df.where(F.lit(False))
+        df = df.where(F.col(BATCH) <= limit)
+        if before is not None:
+            df = df.where(F.col(BATCH) < before)
+        return df
+
+    def latest(self, name: str, schema: T.StructType, key: list[str], upto: int | None = None) -> DataFrame:
+        """The newest stored row per key."""
+        rows = self.read(name, schema, upto)
+        w = Window.partitionBy(*key).orderBy(F.desc(BATCH))
+        return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH)
+
+    def commit(self, batch_id: int) -> None:
+        storage.write_text(self.spark, f"{self.root}/_commits/{batch_id:020d}", str(batch_id))
+
+    def last_committed(self) -> int | None:
+        path = f"{self.root}/_commits"
+        if not storage.exists(self.spark, path):
+            return None
+        fs, p = storage._fs(self.spark, path)
+        names = [str(s.getPath().getName()) for s in fs.listStatus(p)]
+        ids = [int(n) for n in names if n.isdigit()]
+        return max(ids) if ids else None
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as is, a single file as an exact glob."""
+    fs, p = storage._fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def run(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything available now, in micro-batches, then stop.
+
+    Progress is kept in ``checkpoint``: a later run resumes after the last
+    completed batch, replaying an unfinished one.
+    """
+    query = (
+        stream.writeStream.foreachBatch(step)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
