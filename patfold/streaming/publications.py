@@ -23,7 +23,9 @@ from patfold.sources.publications import family_publications
 from patfold.sources.tables import read_mirror_assignees, read_mirror_families, table_path
 from patfold.streaming.log import BATCH, BatchLog, run, stream_path
 
-PUB_FLAGS = {"_named": families.named_applicant(), "_us_eu": families.applicant_from(US_EU)}
+def pub_flags() -> dict:
+    """Row flags every stream keeps per publication: named applicant, US/European applicant."""
+    return {"_named": families.named_applicant(), "_us_eu": families.applicant_from(US_EU)}
 
 PUB_PART = T.StructType(
     [T.StructField("family_id", T.StringType()), T.StructField("publication_number", T.StringType()),
@@ -62,7 +64,7 @@ def _touched(log: BatchLog, batch_id: int) -> DataFrame:
 
 def store_publication_parts(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     valid = family_publications(batch)
-    log.write("publication", batch_id, families.per_publication(valid, PUB_FLAGS))
+    log.write("publication", batch_id, families.per_publication(valid, pub_flags()))
     log.write("code", batch_id, families.family_codes(valid))
 
 
@@ -164,7 +166,7 @@ def forward_step(log: BatchLog, scope: Scope):
         valid = family_publications(batch)
         log.write("pub_map", batch_id, citations.publication_families(valid))
         log.write("cites", batch_id, citations.cited_documents(valid))
-        log.write("publication", batch_id, families.per_publication(valid, PUB_FLAGS))
+        log.write("publication", batch_id, families.per_publication(valid, pub_flags()))
         pub_map = log.read("pub_map", PUB_MAP, upto=batch_id).drop(BATCH).distinct()
         all_cites = log.read("cites", CITES, upto=batch_id)
         new_cites = all_cites.where(F.col(BATCH) == batch_id).drop(BATCH)

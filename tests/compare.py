@@ -20,13 +20,20 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
+def norm(v, dict_as_struct: bool = False):
+    """Comparable form of a value: floats rounded, arrays and structs as tuples.
+
+    Spark returns maps as dicts and structs as Rows; DuckDB returns structs
+    as dicts in field order.
+    """
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dict):
+        if dict_as_struct:
+            return tuple(norm(x, True) for x in v.values())
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, dict_as_struct) for x in v)
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     return v
@@ -37,7 +44,7 @@ def spark_rows(df) -> Counter:
 
 
 def sql_rows(con, sql: str) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
+    return Counter(tuple(norm(x, True) for x in r) for r in con.execute(sql).fetchall())
 
 
 def diff(a: Counter, b: Counter, n: int = 5) -> str:
