@@ -84,9 +84,12 @@ def _finish(ts: storage.TableSet, conc: Concordance, loads: list[dict], source_d
     })
 
 
-def build(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026, root: str | None = None) -> storage.TableSet:
+def build(
+    spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026, root: str | None = None,
+    expected_fields: int = 35,
+) -> storage.TableSet:
     """Build and publish a lean dataset version for earliest filing years [y0, y1]."""
-    conc = concordance(spark, source_dir)
+    conc = concordance(spark, source_dir, expected_fields)
     ts = storage.new_version(spark, root or _root(spark, source_dir, y0, y1))
     ts.write("field", conc.fields)
     for name, df in extract(read_publications(spark, source_dir), conc, y0, y1).items():
