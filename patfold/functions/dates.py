@@ -32,8 +32,9 @@ def serial_to_iso(raw: Column) -> Column:
     fraction is dropped toward zero).  Text that is not a number, and
     numbers whose date would fall outside years 1-9999, stay unchanged.
     """
-    num = F.trim(raw).try_cast("decimal(38,10)")
-    days = F.when(num.isNotNull(), num.cast("decimal(38,0)"))
+    num = F.trim(raw).try_cast("decimal(38,18)")
+    # Whole days, the fraction dropped toward zero.
+    days = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
     # 1899-12-30 + days must stay within 0001-01-01 .. 9999-12-31
     in_range = days.between(-693593, 2958465)
     as_date = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days.cast("int"))
