@@ -53,31 +53,26 @@ def family_codes(pubs: DataFrame) -> DataFrame:
     Returns ``family_id, scheme ('ipc'|'cpc'), code, first_pub, first_pos``:
     the member (lowest publication number) and list position where the code
     text first appears.  NULL codes are dropped; empty and junk texts stay.
-    Repeats within a list collapse before the explode.
+    Each scheme is a plain ``posexplode`` (code-generated); repeated codes
+    collapse in the map-side partial aggregate before the shuffle.
     """
+    valid = family_publications(pubs)
 
-    def tagged(col: str) -> Column:
-        texts = F.array_distinct(
-            F.filter(
-                F.transform(F.coalesce(F.col(col), F.array()), lambda c: c["code"]),
-                lambda c: c.isNotNull(),
-            )
-        )
-        return F.transform(
-            texts, lambda c, i: F.struct(F.lit(col).alias("scheme"), i.alias("pos"), c.alias("code"))
+    def exploded(scheme: str) -> DataFrame:
+        return (
+            valid.select("family_id", "publication_number", F.posexplode(scheme).alias("pos", "c"))
+            .select("family_id", "publication_number", F.lit(scheme).alias("scheme"), "pos",
+                    F.col("c.code").alias("code"))
+            .where(F.col("code").isNotNull())
         )
 
-    exploded = family_publications(pubs).select(
-        "family_id",
-        "publication_number",
-        F.explode(F.concat(tagged("ipc"), tagged("cpc"))).alias("c"),
-    )
+    rows = exploded("ipc").unionByName(exploded("cpc"))
     return (
-        exploded.groupBy("family_id", F.col("c.scheme").alias("scheme"), F.col("c.code").alias("code"))
-        .agg(F.min(F.struct(F.col("publication_number"), F.col("c.pos"))).alias("first"))
+        rows.groupBy("family_id", "scheme", "code")
+        .agg(F.min(F.struct("publication_number", "pos")).alias("first"))
         .select("family_id", "scheme", "code",
                 F.col("first.publication_number").alias("first_pub"),
-                F.col("first.pos").alias("first_pos"))
+                F.col("first.pos").cast("int").alias("first_pos"))
     )
 
 
@@ -99,21 +94,21 @@ def per_publication(pubs: DataFrame, flags: Mapping[str, Column] | None = None)
     """One row per (family_id, publication_number); copies collapse.
 
     Carries the positive dates, the citation-list length and any extra
-    boolean row flags.  Copies are identical, so ``min`` picks their value.
+    boolean row flags.  Copies are identical, so the application number is
+    a grouping key and every aggregate buffer is fixed-width, which keeps
+    this step a hash aggregation.
     """
     flags = dict(flags or {})
-    aggs = [F.min("application_number").alias("application_number")]
-    aggs += [F.min(positive(F.col(d))).alias(d) for d in DATE_COLUMNS]
+    aggs = [F.min(positive(F.col(d))).alias(d) for d in DATE_COLUMNS]
     aggs.append(F.min(F.coalesce(F.size("citation"), F.lit(0))).alias("n_cit"))
     aggs += [F.bool_or(expr).alias(name) for name, expr in flags.items()]
-    return family_publications(pubs).groupBy("family_id", "publication_number").agg(*aggs)
+    return family_publications(pubs).groupBy("family_id", "publication_number", "application_number").agg(*aggs)
 
 
 def merge_per_publication(per_pub: DataFrame) -> DataFrame:
     """Collapse repeated per-publication rows (e.g. from several stream batches)."""
     flags = [c for c in per_pub.columns if c.startswith("_")]
-    return per_pub.groupBy("family_id", "publication_number").agg(
-        F.min("application_number").alias("application_number"),
+    return per_pub.groupBy("family_id", "publication_number", "application_number").agg(
         *[F.min(d).alias(d) for d in DATE_COLUMNS],
         F.min("n_cit").alias("n_cit"),
         *[F.bool_or(f).alias(f) for f in flags],

@@ -132,18 +132,15 @@ def build(
     ipc_classified = classify.with_field(
         codes.where(F.col("scheme") == "ipc").join(ids, "family_id", "left_semi"), conc
     )
-    stored["family_field"] = ts.write("family_field", classify.family_fields(ipc_classified))
-    stored["family_assignee"] = ts.write("family_assignee", children.family_assignees(pubs, ids))
-    stored["family_inventor_country"] = ts.write(
-        "family_inventor_country", children.family_inventor_countries(pubs, ids)
-    )
-    stored["family_class"] = ts.write("family_class", children.family_classes(codes, ids))
-    stored["family_country"] = ts.write(
-        "family_country", children.family_country(stored["family_assignee"], fam)
-    )
-    stored["field"] = ts.write("field", conc.fields)
-    for name, df in summaries(stored, stored["field"]).items():
-        stored[name] = ts.write(name, df)
+    stored.update(ts.write_all({
+        "family_field": classify.family_fields(ipc_classified),
+        "family_assignee": children.family_assignees(pubs, ids),
+        "family_inventor_country": children.family_inventor_countries(pubs, ids),
+        "family_class": children.family_classes(codes, ids),
+        "field": conc.fields,
+    }))
+    stored["family_country"] = ts.write("family_country", children.family_country(stored["family_assignee"], fam))
+    stored.update(ts.write_all(summaries(stored, stored["field"])))
 
     if audit:
         counts = stats.load_audit(fam, stored["family_assignee"], stored["family_class"], stored["family_country"])

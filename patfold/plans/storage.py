@@ -130,6 +130,18 @@ class TableSet:
         self._table_map()[name] = path
         return self.read(name)
 
+    def write_all(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables as concurrent Spark jobs; returns them read back.
+
+        Small tables leave most of a cluster idle when written one after
+        another; concurrent jobs share the executors.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def drop(self, name: str) -> None:
         """Delete a working table this version wrote itself."""
         path = self._table_map().pop(name)
