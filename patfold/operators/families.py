@@ -306,3 +306,20 @@ def rollup_families_lean(pubs: DataFrame, y0: int = 2000, y1: int = 2026) -> Dat
         "family_id", "earliest_filing_year", "earliest_filing_date", "n_publications",
         "ipc_codes", "applicant_countries", "inventor_countries",
     )
+
+
+def family_size_profile(fams: DataFrame) -> DataFrame:
+    """Families per (filing_year, n_publications), with the share of publications they hold.
+
+    Shows how skewed family sizes are before a roll-up is run at scale: a
+    single very large family stands out as a row with one family and a
+    large publication share.
+    """
+    per_size = fams.groupBy("filing_year", "n_publications").agg(F.count("*").alias("families"))
+    total = fams.select(F.sum("n_publications")).scalar()
+    return per_size.select(
+        "filing_year",
+        "n_publications",
+        "families",
+        (F.col("families") * F.col("n_publications") / total).alias("publication_share"),
+    )

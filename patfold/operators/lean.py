@@ -76,3 +76,14 @@ def top_fields_fractional(field_weights: DataFrame, fields: DataFrame, k: int =
         .orderBy(F.desc("n"), F.asc("field_name"), F.asc("field_number"))
         .limit(k)
     )
+
+
+def field_trend_fractional(cube: DataFrame) -> DataFrame:
+    """Fractional families per earliest filing year and field, summed over applicant countries.
+
+    Reads the year-field-country cube, so only families with an applicant
+    country contribute; each contributes 1 in total across all its cells.
+    """
+    return cube.groupBy("earliest_filing_year", "field_number").agg(
+        F.sum("families_fractional").alias("families_fractional")
+    )

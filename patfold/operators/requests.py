@@ -102,9 +102,12 @@ def answer_requests(
         .unionByName(req.where(F.col("driver") == "q").join(names, "pattern"))
     )
 
-    # 2. The other set parts as semi-joins on (request, family).
+    # 2. The other set parts: one left join per part against its distinct index,
+    # keeping pairs whose part is unset or found.  Index rows are distinct per
+    # key, so the join never multiplies pairs.
     def must(pairs: DataFrame, is_set: Column, index: DataFrame, keys: list[str]) -> DataFrame:
-        return pairs.where(~is_set).unionByName(pairs.where(is_set).join(index, ["family_id", *keys], "left_semi"))
+        hits = index.select("family_id", *keys).distinct().withColumn("_hit", F.lit(True))
+        return pairs.join(hits, ["family_id", *keys], "left").where(~is_set | F.col("_hit").isNotNull()).drop("_hit")
 
     pairs = must(pairs, (F.col("cpc") != "") & (F.col("driver") != "cpc"), cpc_idx, ["cpc"])
     pairs = must(

@@ -156,3 +156,15 @@ def format_dates(spark: SparkSession, source_dir: str) -> DataFrame:
         *[iso_text(F.col(c)).alias(c) for c in ("filing_date", "priority_date", "publication_date", "grant_date")],
     )
 
+
+
+def family_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Families per filing year and member count, with their share of all publications."""
+    pubs = read_publications(spark, source_dir).select(
+        "family_id", "publication_number", "application_number", "priority_date", "filing_date",
+        "publication_date", "grant_date", "citation",
+    )
+    scalars = families.family_scalars(pubs).withColumn(
+        "filing_year", families.filing_year(F.col("priority_date"), F.col("filing_date"))
+    )
+    return families.family_size_profile(scalars)

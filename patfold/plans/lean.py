@@ -134,3 +134,8 @@ def lean_append_load(
     """Load one year range, append a second; returns the family table after the append."""
     base = build(spark, source_dir, *first, root=fresh_dir(spark, "datasets", "lean-append"))
     return append(spark, source_dir, base, *second).read("family")
+
+
+def field_trend_fractional(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:
+    """Fractional family counts per earliest filing year and technology field."""
+    return lean.field_trend_fractional(fractional_cube(spark, source_dir, y0, y1))

@@ -97,14 +97,22 @@ def incremental_sync(spark: SparkSession, source: storage.TableSet, current: sto
     n_new = new_ids.count()
     pushed = 0
     if n_new:
+        # New families are absent from the mirror's family table: append them.
         added = source.read("patent_family").join(new_ids, "family_id", "left_semi").withColumn(
             "synced_at", F.current_timestamp()
         )
-        nxt.write("patent_family", current.read("patent_family").unionByName(added))
+        nxt.link("patent_family", current)
+        nxt.append("patent_family", added)
         pushed += n_new
         for name in ops.FAMILY_CHILD_TABLES:
-            nxt.write(name, ops.insert_new(current.read(name), source.read(name), new_ids))
-            pushed += source.read(name).join(new_ids, "family_id", "left_semi").count()
+            rows = source.read(name).join(new_ids, "family_id", "left_semi")
+            leftovers = current.read(name).join(new_ids, "family_id", "left_semi")
+            if leftovers.isEmpty():
+                nxt.link(name, current)
+                nxt.append(name, rows)
+            else:
+                nxt.write(name, ops.insert_new(current.read(name), source.read(name), new_ids))
+            pushed += nxt.read(name).join(new_ids, "family_id", "left_semi").count()
         if current.read("field").isEmpty():
             pushed += nxt.write("field", source.read("field")).count()
         else:

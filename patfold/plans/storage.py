@@ -93,30 +93,41 @@ class TableSet:
         self.root = root.rstrip("/")
         self.version = version
         self.path = f"{self.root}/{version}"
-        self._tables: dict[str, str] | None = None
+        self._tables: dict[str, list[str]] | None = None
 
-    def _table_map(self) -> dict[str, str]:
+    def _table_map(self) -> dict[str, list[str]]:
         if self._tables is None:
             manifest_path = f"{self.path}/{MANIFEST}"
-            self._tables = (
-                dict(json.loads(read_text(self.spark, manifest_path)).get("tables", {}))
+            stored = (
+                json.loads(read_text(self.spark, manifest_path)).get("tables", {})
                 if exists(self.spark, manifest_path)
                 else {}
             )
+            self._tables = {k: [v] if isinstance(v, str) else list(v) for k, v in stored.items()}
         return self._tables
 
+    def paths(self, name: str) -> list[str]:
+        """The folders holding a table: one after a rewrite, several after appends."""
+        return self._table_map().get(name, [f"{self.path}/{name}"])
+
     def table_path(self, name: str) -> str:
-        return self._table_map().get(name, f"{self.path}/{name}")
+        return self.paths(name)[0]
 
     def names(self) -> list[str]:
         return sorted(self._table_map())
 
     def link(self, name: str, other: "TableSet") -> None:
         """Include another version's table in this version without copying it."""
-        self._table_map()[name] = other.table_path(name)
+        self._table_map()[name] = list(other.paths(name))
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a (linked) table as a new segment, leaving earlier segments untouched."""
+        path = f"{self.path}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("overwrite").parquet(path)
+        self._table_map().setdefault(name, []).append(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.parquet(*self.paths(name))
 
     def has(self, name: str) -> bool:
         return exists(self.spark, self.table_path(name))
@@ -127,7 +138,7 @@ class TableSet:
             writer = writer.partitionBy(*partition_by)
         path = f"{self.path}/{name}"
         writer.parquet(path)
-        self._table_map()[name] = path
+        self._table_map()[name] = [path]
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
@@ -144,9 +155,9 @@ class TableSet:
 
     def drop(self, name: str) -> None:
         """Delete a working table this version wrote itself."""
-        path = self._table_map().pop(name)
-        if path.startswith(self.path + "/"):
-            delete_own(self.spark, path)
+        for path in self._table_map().pop(name):
+            if path.startswith(self.path + "/"):
+                delete_own(self.spark, path)
 
     def manifest(self) -> dict:
         return json.loads(read_text(self.spark, f"{self.path}/{MANIFEST}"))
