@@ -13,10 +13,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patfold.operators import children
 from patfold.operators import mirror as ops
 from patfold.plans import dataset, storage
 from patfold.plans.dataset import WORLDWIDE, Scope
-from patfold.schemas import PATENT_FAMILY_COLUMNS
+from patfold.schemas import PATENT_FAMILY, PATENT_FAMILY_COLUMNS
 from patfold.session import fresh_dir
 from patfold.sources.tables import read_mirror_assignees, read_mirror_families, read_sync_log
 
@@ -28,7 +29,7 @@ def seed_mirror(spark: SparkSession, source_dir: str, root: str | None = None) -
     """
     ts = storage.new_version(spark, root or fresh_dir(spark, "mirrors"))
     fams = read_mirror_families(spark, source_dir)
-    ds_schema = {f.name: f.dataType for f in dataset_schema(spark)}
+    ds_schema = {f.name: f.dataType for f in PATENT_FAMILY}
     cols = [
         F.col(c).cast(ds_schema[c]).alias(c) if c in fams.columns else F.lit(None).cast(ds_schema[c]).alias(c)
         for c in PATENT_FAMILY_COLUMNS
@@ -48,23 +49,7 @@ def seed_mirror(spark: SparkSession, source_dir: str, root: str | None = None) -
     return ts
 
 
-def dataset_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-
-    types = {
-        "family_id": T.StringType(), "rep_publication": T.StringType(), "rep_application": T.StringType(),
-        "priority_date": T.IntegerType(), "filing_date": T.IntegerType(), "publication_date": T.IntegerType(),
-        "grant_date": T.IntegerType(), "filing_year": T.IntegerType(), "granted": T.IntegerType(),
-        "n_publications": T.LongType(), "n_bwd_citations": T.LongType(), "primary_field_number": T.IntegerType(),
-        "primary_field_name": T.StringType(), "n_fields": T.IntegerType(), "ipc_main": T.StringType(),
-        "ipc_codes": T.StringType(), "cpc_codes": T.StringType(), "member_publications": T.StringType(),
-    }
-    return T.StructType([T.StructField(c, types[c]) for c in PATENT_FAMILY_COLUMNS])
-
-
 def _summaries(nxt: storage.TableSet) -> None:
-    from patfold.operators import children
-
     fam = nxt.read("patent_family")
     stored = {"patent_family": fam, "family_assignee": nxt.read("family_assignee"), "family_class": nxt.read("family_class")}
     nxt.write("family_country", children.family_country(stored["family_assignee"], fam))

@@ -133,3 +133,20 @@ PATENT_FAMILY_COLUMNS = [
     "cpc_codes",
     "member_publications",
 ]
+
+# Types of the enriched family table.
+PATENT_FAMILY = T.StructType(
+    [
+        T.StructField(name, dtype)
+        for name, dtype in [
+            ("family_id", T.StringType()), ("rep_publication", T.StringType()),
+            ("rep_application", T.StringType()), ("priority_date", T.IntegerType()),
+            ("filing_date", T.IntegerType()), ("publication_date", T.IntegerType()),
+            ("grant_date", T.IntegerType()), ("filing_year", T.IntegerType()), ("granted", T.IntegerType()),
+            ("n_publications", T.LongType()), ("n_bwd_citations", T.LongType()),
+            ("primary_field_number", T.IntegerType()), ("primary_field_name", T.StringType()),
+            ("n_fields", T.IntegerType()), ("ipc_main", T.StringType()), ("ipc_codes", T.StringType()),
+            ("cpc_codes", T.StringType()), ("member_publications", T.StringType()),
+        ]
+    ]
+)

@@ -55,18 +55,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below the shared work folder for one run's output."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs are designed around.
-
-    Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones at run time; one patent family may hold a large share of all
-    publications, so skew-join handling must stay on.
-    """
-    conf = spark.conf
-    conf.set("spark.sql.adaptive.enabled", "true")
-    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    conf.set("spark.sql.session.timeZone", "UTC")
-    return spark

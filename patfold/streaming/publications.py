@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patfold import schemas
-from patfold.operators import children, citations, families
+from patfold.operators import children, citations, classify, families
 from patfold.operators.families import US_EU
 from patfold.plans import dataset
 from patfold.plans.dataset import WORLDWIDE, Scope
 from patfold.session import fresh_dir
 from patfold.sources.publications import family_publications
-from patfold.sources.tables import read_mirror_assignees, read_mirror_families, table_path
+from patfold.sources.tables import read_mirror_families, table_path
 from patfold.streaming.log import BATCH, BatchLog, run, stream_path
 
 def pub_flags() -> dict:
@@ -236,8 +236,6 @@ def mirror_step(log: BatchLog, conc, scope: Scope, seeded_ids: DataFrame):
         log.write("family_inventor_country", batch_id, inventors.join(ids, "family_id", "left_semi"))
         new_codes = codes.join(ids, "family_id", "left_semi")
         log.write("family_class", batch_id, children.family_classes(new_codes))
-        from patfold.operators import classify
-
         log.write("family_field", batch_id, classify.family_fields(
             classify.with_field(new_codes.where(F.col("scheme") == "ipc"), conc)))
         log.commit(batch_id)
@@ -264,6 +262,5 @@ def stream_mirror_sync(
     seeded_ids = read_mirror_families(spark, source_dir).select("family_id")
     run(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch),
         mirror_step(log, conc, scope, seeded_ids), f"{log.root}/_checkpoint")
-    mirror_assignees_view(log, read_mirror_assignees(spark, source_dir))
     inserted = log.read("inserted", IDS).drop(BATCH)
     return seeded_ids.unionByName(inserted).distinct()

@@ -10,6 +10,7 @@ from patfold import schemas
 from patfold.operators import workbooks as ops
 from patfold.session import fresh_dir
 from patfold.sources.tables import table_path
+from patfold.plans.workbooks import report_skipped
 from patfold.sources.workbooks import sheet_rows
 from patfold.streaming.log import BATCH, BatchLog, run, stream_path
 
@@ -33,8 +34,7 @@ def workbook_step(log: BatchLog):
         fresh = files.select("path", "content").join(seen, "path", "left_anti")
         rows = sheet_rows(fresh).persist()
         log.write("file", batch_id, rows.select("path", "has_sheet").distinct())
-        for row in rows.where(~F.col("has_sheet")).select("path").collect():
-            print(f"skipped {row['path']}: no 'Results' sheet")
+        report_skipped(rows)
         records = ops.assign_records(rows)
         log.write("start", batch_id, records.where("is_start").select(
             "path", "row_no", "publication_number", ops.record_values(F.col("names"), F.col("cells")).alias("own")
