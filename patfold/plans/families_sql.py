@@ -262,3 +262,10 @@ DATASET_SQL = {
     "count_families_by_year": COUNT_FAMILIES_BY_YEAR_SQL,
     "format_dates": FORMAT_DATES_SQL,
 }
+
+FAMILY_SIZE_PROFILE_SQL = _with(PUB, FAM, CODES, ROLLUP) + """
+SELECT filing_year, n_publications, CAST(count(*) AS BIGINT) AS families,
+  count(*) * n_publications / (SELECT sum(n_publications) FROM rollup) AS publication_share
+FROM rollup GROUP BY filing_year, n_publications"""
+
+DATASET_SQL["family_size_profile"] = FAMILY_SIZE_PROFILE_SQL

@@ -205,3 +205,38 @@ SEARCH_SQL = {
     "export_standard_csv": EXPORT_STANDARD_CSV_SQL,
     "export_custom_csv": EXPORT_CUSTOM_CSV_SQL,
 }
+
+# Bulk extract: granted families of 1930-2026 with a US or European applicant entry.
+_BULK_SCOPED = """
+scoped AS (
+  SELECT * FROM rollup WHERE filing_year BETWEEN 1930 AND 2026 AND us_eu AND granted = 1
+)"""
+
+EXPORT_BULK_CSV_SQL = _with(
+    PUB, FAM, CODES, ROLLUP, _BULK_SCOPED, _ASSIGNEES, _CLASS_ROWS, RULES, _CLASSIFY_FAMILY_CODES, _PRIMARY, FAMILY,
+    EDGES, FORWARD, EXPORT_COLUMNS,
+) + f"""
+SELECT {', '.join(ALLOWED_COLUMNS)} FROM export_rows"""
+
+MIRROR_FULL_SQL = _with(*_ALL) + """
+SELECT family_id, rep_publication, filing_year, granted, n_publications FROM family"""
+
+MIRROR_INCREMENTAL_SQL = _with(*_ALL) + """
+, added AS (SELECT family_id FROM family WHERE family_id NOT IN (SELECT family_id FROM mirror_families))
+SELECT m.family_id, 'kept' AS status,
+  CAST((SELECT count(*) FROM mirror_assignees a WHERE a.family_id = m.family_id) AS BIGINT) AS n_assignee_rows
+FROM mirror_families m
+UNION ALL
+SELECT d.family_id, 'added' AS status,
+  CAST((SELECT count(*) FROM assignees a WHERE a.family_id = d.family_id) AS BIGINT) AS n_assignee_rows
+FROM added d"""
+
+STREAM_MIRROR_SYNC_SQL = _with(*_ALL) + """
+SELECT family_id FROM family UNION SELECT family_id FROM mirror_families"""
+
+SEARCH_SQL.update({
+    "export_bulk_csv": EXPORT_BULK_CSV_SQL,
+    "mirror_full": MIRROR_FULL_SQL,
+    "mirror_incremental": MIRROR_INCREMENTAL_SQL,
+    "stream_mirror_sync": STREAM_MIRROR_SYNC_SQL,
+})
