@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patfold.operators import families, lean
 from patfold.plans import storage
 from patfold.plans.dataset import concordance
-from patfold.session import fresh_dir, work_dir
+from patfold.session import fresh_dir, materialize, work_dir
 from patfold.sources.publications import read_publications
 from patfold.sources.rules import Concordance
 from patfold.sources.tables import table_path
@@ -24,6 +24,11 @@ def _lean(spark: SparkSession, source_dir: str, y0: int, y1: int) -> DataFrame:
     return families.rollup_families_lean(read_publications(spark, source_dir), y0, y1)
 
 
+def _lean_once(spark: SparkSession, source_dir: str, y0: int, y1: int) -> DataFrame:
+    """Lean families computed once, for jobs that use them several times."""
+    return materialize(_lean(spark, source_dir, y0, y1))
+
+
 def applicant_country_weights(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:
     return lean.applicant_country_weights(_lean(spark, source_dir, y0, y1))
 
@@ -34,7 +39,7 @@ def inventor_country_weights(spark: SparkSession, source_dir: str, y0: int = 200
 
 def fractional_cube(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:
     """Lean families per year, field and applicant country, fractionally and whole."""
-    fams = _lean(spark, source_dir, y0, y1)
+    fams = _lean_once(spark, source_dir, y0, y1)
     fw = lean.lean_field_weights(fams, concordance(spark, source_dir))
     return lean.fractional_cube(fams, fw, lean.applicant_country_weights(fams))
 
@@ -47,7 +52,7 @@ def top_fields_fractional(spark: SparkSession, source_dir: str, k: int = 8, y0:
 
 def extract(pubs: DataFrame, conc: Concordance, y0: int, y1: int) -> dict[str, DataFrame]:
     """The lean child tables of one year range (before storage)."""
-    fams = families.rollup_families_lean(pubs, y0, y1)
+    fams = materialize(families.rollup_families_lean(pubs, y0, y1))
     fw = lean.lean_field_weights(fams, conc)
     return {
         "family": lean.lean_family_table(fams, fw),

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -55,3 +55,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below the shared work folder for one run's output."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a work table in the shared folder and read it back.
+
+    Used where one intermediate result feeds several outputs: it is computed
+    once, and a lost executor recomputes from the stored copy rather than
+    from the sources.
+    """
+    path = fresh_dir(df.sparkSession, "work")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
