@@ -87,3 +87,29 @@ def field_trend_fractional(cube: DataFrame) -> DataFrame:
     return cube.groupBy("earliest_filing_year", "field_number").agg(
         F.sum("families_fractional").alias("families_fractional")
     )
+
+
+def country_field_specialisation(cube: DataFrame) -> DataFrame:
+    """Revealed technological advantage per applicant country and field.
+
+    ``rta = (country's share of its families in the field) / (the field's
+    share of all families)``, from fractional counts summed over the years
+    of the cube; above 1 means the country specialises in the field.
+    Country and field totals are small aggregates of the cube.
+    """
+    cells = cube.groupBy("applicant_country", "field_number").agg(
+        F.sum("families_fractional").alias("families_fractional")
+    )
+    by_country = cells.groupBy("applicant_country").agg(F.sum("families_fractional").alias("_country"))
+    by_field = cells.groupBy("field_number").agg(F.sum("families_fractional").alias("_field"))
+    total = cells.select(F.sum("families_fractional")).scalar()
+    return (
+        cells.join(by_country, "applicant_country")
+        .join(by_field, "field_number")
+        .select(
+            "applicant_country",
+            "field_number",
+            "families_fractional",
+            ((F.col("families_fractional") / F.col("_country")) / (F.col("_field") / total)).alias("rta"),
+        )
+    )

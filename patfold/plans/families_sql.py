@@ -269,3 +269,12 @@ SELECT filing_year, n_publications, CAST(count(*) AS BIGINT) AS families,
 FROM rollup GROUP BY filing_year, n_publications"""
 
 DATASET_SQL["family_size_profile"] = FAMILY_SIZE_PROFILE_SQL
+
+SCAN_PUBLICATIONS_SQL = _with(PUB) + """
+SELECT publication_number, application_number, country_code, kind_code, family_id, filing_date, priority_date,
+  publication_date, grant_date, coalesce(ipc, []) AS ipc, coalesce(cpc, []) AS cpc,
+  coalesce(assignee_harmonized, []) AS assignee_harmonized, coalesce(inventor_harmonized, []) AS inventor_harmonized,
+  coalesce(citation, []) AS citation
+FROM pub"""
+
+DATASET_SQL["scan_publications"] = SCAN_PUBLICATIONS_SQL

@@ -144,3 +144,8 @@ def lean_append_load(
 def field_trend_fractional(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:
     """Fractional family counts per earliest filing year and technology field."""
     return lean.field_trend_fractional(fractional_cube(spark, source_dir, y0, y1))
+
+
+def country_field_specialisation(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:
+    """Revealed technological advantage of each applicant country in each field."""
+    return lean.country_field_specialisation(fractional_cube(spark, source_dir, y0, y1))

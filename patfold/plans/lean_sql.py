@@ -93,3 +93,17 @@ FROM lean l JOIN field_weights f USING (family_id) JOIN app_weights a USING (fam
 GROUP BY ALL"""
 
 LEAN_SQL["field_trend_fractional"] = FIELD_TREND_FRACTIONAL_SQL
+
+COUNTRY_FIELD_SPECIALISATION_SQL = _with(PUB, LEAN, RULES, _CLASSIFY_LEAN, FIELD_WEIGHTS) + """
+, cells AS (
+  SELECT a.country_code AS applicant_country, CAST(f.field_number AS INTEGER) AS field_number,
+    sum(f.weight * a.weight) AS families_fractional
+  FROM lean l JOIN field_weights f USING (family_id) JOIN app_weights a USING (family_id)
+  GROUP BY ALL
+)
+SELECT applicant_country, field_number, families_fractional,
+  (families_fractional / sum(families_fractional) OVER (PARTITION BY applicant_country))
+  / (sum(families_fractional) OVER (PARTITION BY field_number) / sum(families_fractional) OVER ()) AS rta
+FROM cells"""
+
+LEAN_SQL["country_field_specialisation"] = COUNTRY_FIELD_SPECIALISATION_SQL

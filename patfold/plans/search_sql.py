@@ -240,3 +240,56 @@ SEARCH_SQL.update({
     "mirror_incremental": MIRROR_INCREMENTAL_SQL,
     "stream_mirror_sync": STREAM_MIRROR_SYNC_SQL,
 })
+
+_PATENT_FAMILY_COLUMNS = """family_id, rep_publication, rep_application, priority_date, filing_date, publication_date,
+  grant_date, filing_year, granted, n_publications, n_bwd_citations,
+  CAST(primary_field_number AS INTEGER) AS primary_field_number, primary_field_name, n_fields, ipc_main, ipc_codes,
+  cpc_codes, member_publications"""
+
+BUILD_FAMILY_DATASET_SQL = _with(*_ALL) + f"\nSELECT {_PATENT_FAMILY_COLUMNS} FROM family"
+
+_US_EU_SCOPED = """
+scoped AS (
+  SELECT * FROM rollup WHERE filing_year BETWEEN 2000 AND 2026 AND us_eu
+)"""
+
+BUILD_US_EUROPE_DATASET_SQL = _with(
+    PUB, FAM, CODES, ROLLUP, _US_EU_SCOPED, _ASSIGNEES, _CLASS_ROWS, RULES, _CLASSIFY_FAMILY_CODES, _PRIMARY, FAMILY
+) + f"\nSELECT {_PATENT_FAMILY_COLUMNS} FROM family"
+
+LOAD_AUDIT_SQL = _with(*_ALL) + """
+SELECT 'families' AS metric, CAST(count(*) AS BIGINT) AS value FROM family
+UNION ALL SELECT 'granted', CAST(count(*) FILTER (WHERE granted = 1) AS BIGINT) FROM family
+UNION ALL SELECT 'applications', CAST(count(*) FILTER (WHERE granted = 0) AS BIGINT) FROM family
+UNION ALL SELECT 'with_cpc', CAST(count(*) FILTER (WHERE cpc_codes <> '') AS BIGINT) FROM family
+UNION ALL SELECT 'unmapped', CAST(count(*) FILTER (WHERE primary_field_number IS NULL) AS BIGINT) FROM family
+UNION ALL SELECT 'applicant_rows', CAST(count(*) AS BIGINT) FROM assignees
+UNION ALL SELECT 'class_rows', CAST(count(*) AS BIGINT) FROM class_rows
+UNION ALL SELECT 'country_rows', CAST(count(*) AS BIGINT) FROM bridge
+UNION ALL SELECT 'ipc_subclasses', CAST(count(DISTINCT code) FILTER (WHERE scheme = 'ipc') AS BIGINT) FROM class_rows
+UNION ALL SELECT 'companies', CAST(count(DISTINCT name) AS BIGINT) FROM assignees"""
+
+FACETS_SQL = _with(*_ALL) + """
+, countries AS (SELECT country_code, count(DISTINCT family_id) AS n FROM bridge GROUP BY country_code),
+classes AS (SELECT DISTINCT scheme, code FROM class_rows),
+meta AS (
+  SELECT 'total_families' AS label, CAST(count(*) AS VARCHAR) AS value, 1 AS position FROM family
+  UNION ALL SELECT 'total_companies', CAST(count(DISTINCT name) AS VARCHAR), 2 FROM assignees
+  UNION ALL SELECT 'year_min', CAST(min(filing_year) AS VARCHAR), 3 FROM family
+  UNION ALL SELECT 'year_max', CAST(max(filing_year) AS VARCHAR), 4 FROM family
+)
+SELECT 'field' AS facet, CAST(field_number AS VARCHAR) AS value, field_name AS label,
+  CAST(row_number() OVER (ORDER BY field_number) AS INTEGER) AS position FROM field_dim
+UNION ALL
+SELECT 'country', country_code, NULL, CAST(row_number() OVER (ORDER BY n DESC, country_code) AS INTEGER) FROM countries
+UNION ALL
+SELECT scheme, code, NULL, CAST(row_number() OVER (PARTITION BY scheme ORDER BY code) AS INTEGER) FROM classes
+UNION ALL
+SELECT 'meta', value, label, position FROM meta"""
+
+SEARCH_SQL.update({
+    "build_family_dataset": BUILD_FAMILY_DATASET_SQL,
+    "build_us_europe_dataset": BUILD_US_EUROPE_DATASET_SQL,
+    "load_audit": LOAD_AUDIT_SQL,
+    "facets": FACETS_SQL,
+})

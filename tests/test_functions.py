@@ -112,3 +112,22 @@ def test_validate_requests(spark):
     assert not got[2].accepted and got[2].columns is None
     assert (got[2].field, got[2].country, len(got[2].q), got[2].y0, got[2].row_limit) == (99, "DEU", 200, 0, 500000)
     assert not got[3].accepted and got[3].row_limit == 500000 and got[3].status == "application"
+
+
+def test_csv_quoting_matches_standard_writer(spark, tmp_path):
+    import csv
+    import glob
+    import io
+
+    from patfold.operators.export import CSV_OPTIONS
+
+    values = ["a,b", 'say "hi"', " lead", "trail ", "", None, "plain", "#hash", "'q'", "ÄÖ ß"]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "t string, n int").coalesce(1)
+    df.write.options(**CSV_OPTIONS).csv(str(tmp_path / "out"))
+    (part,) = glob.glob(str(tmp_path / "out" / "part-*.csv"))
+    buf = io.StringIO(newline="")
+    writer = csv.writer(buf, lineterminator="\r\n")
+    writer.writerow(["t", "n"])
+    for i, v in enumerate(values):
+        writer.writerow(["" if v is None else v, i])
+    assert open(part, newline="", encoding="utf-8").read() == buf.getvalue()
