@@ -108,28 +108,49 @@ def stream_family_rollup(
     return log.latest("family", ROLLUP, ["family_id"]).select(*families.ROLLUP_COLUMNS)
 
 
-FIRST_FILING = T.StructType([T.StructField("family_id", T.StringType()), T.StructField("filing_date", T.IntegerType())])
 YEAR_COUNTS = T.StructType([T.StructField("filing_year", T.IntegerType()), T.StructField("families", T.LongType())])
+YEAR_MOVES = "old_date int, new_date int"
+
+
+def _earliest_filing_moves(key, batches, state):
+    """Per family: keep the earliest positive filing date; emit (old, new) when it moves."""
+    import pandas as pd
+
+    old = state.get[0] if state.exists else None
+    best = old
+    for pdf in batches:
+        dates = pdf["filing_date"]
+        dates = dates[dates > 0]
+        if len(dates):
+            low = int(dates.min())
+            best = low if best is None else min(best, low)
+    if best is not None and best != old:
+        state.update((best,))
+        yield pd.DataFrame({"old_date": [old], "new_date": [best]}, dtype="Int32")
+
+
+def year_moves(stream: DataFrame) -> DataFrame:
+    """Stream of (old, new) earliest filing dates of families whose earliest date moved.
+
+    A stateful operator keyed by family keeps one date per family in Spark's
+    checkpointed state store; each micro-batch only touches its own families.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = family_publications(stream).select("family_id", "filing_date")
+    return rows.groupBy("family_id").applyInPandasWithState(
+        _earliest_filing_moves, YEAR_MOVES, "filing_date int", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def year_counts_step(log: BatchLog, y0: int, y1: int):
     def year(d):
         return F.floor(d / 10000).cast("int")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        first = (
-            family_publications(batch)
-            .groupBy("family_id")
-            .agg(F.min(F.when(F.col("filing_date") > 0, F.col("filing_date"))).alias("filing_date"))
-        )
-        log.write("first_filing", batch_id, first)
-        stored = log.read("first_filing", FIRST_FILING, upto=batch_id)
-        touched = stored.where(F.col(BATCH) == batch_id).select("family_id")
-        mine = stored.join(touched, "family_id", "left_semi")
-        old = mine.where(F.col(BATCH) < batch_id).groupBy("family_id").agg(F.min("filing_date").alias("d"))
-        new = mine.groupBy("family_id").agg(F.min("filing_date").alias("d"))
-        deltas = old.select(year(F.col("d")).alias("filing_year"), F.lit(-1).cast("long").alias("families")).unionByName(
-            new.select(year(F.col("d")).alias("filing_year"), F.lit(1).cast("long").alias("families"))
+    def step(moves: DataFrame, batch_id: int) -> None:
+        deltas = moves.select(year(F.col("old_date")).alias("filing_year"), F.lit(-1).cast("long").alias("families"))
+        deltas = deltas.unionByName(
+            moves.select(year(F.col("new_date")).alias("filing_year"), F.lit(1).cast("long").alias("families"))
         ).where(F.col("filing_year").between(y0, y1))
         prev = log.read("year_counts", YEAR_COUNTS, upto=batch_id - 1)
         prev = prev.where(F.col(BATCH) == prev.select(F.max(BATCH)).scalar()).drop(BATCH)
@@ -144,10 +165,16 @@ def stream_year_counts(
     spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None,
     y0: int = 2000, y1: int = 2026,
 ) -> DataFrame:
-    """Keep family counts per earliest filing year current; returns the counts with a total row."""
+    """Keep family counts per earliest filing year current; returns the counts with a total row.
+
+    The per-family earliest date lives in the stream's state store; each
+    batch turns the families whose date moved into -1/+1 year deltas and
+    adds them to the previous batch's counts (a table of at most one row
+    per year).
+    """
     log = BatchLog(spark, _workspace(spark, "year_counts", root))
-    run(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch),
-        year_counts_step(log, y0, y1), f"{log.root}/_checkpoint")
+    moves = year_moves(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch))
+    run(moves, year_counts_step(log, y0, y1), f"{log.root}/_checkpoint")
     counts = log.read("year_counts", YEAR_COUNTS)
     last = counts.where(F.col(BATCH) == counts.select(F.max(BATCH)).scalar()).drop(BATCH)
     return last.rollup("filing_year").agg(F.sum("families").cast("long").alias("families")).where(
