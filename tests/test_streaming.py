@@ -82,9 +82,15 @@ def test_forward_citations_stream(spark, arrived, tmp_path):
 
 def test_mirror_stream(spark, arrived, tmp_path):
     root = str(tmp_path / "mirror")
-    got = streams.stream_mirror_sync(spark, arrived, root=root, files_per_batch=1)
-    built = dataset.build(spark, arrived, audit=False).read("patent_family").select("family_id")
-    seeded = spark.read.parquet(f"{arrived}/mirror_families.parquet").select("family_id")
-    assert spark_rows(got) == spark_rows(built.unionByName(seeded).distinct())
-    again = streams.stream_mirror_sync(spark, arrived, root=root, files_per_batch=1)
-    assert spark_rows(again) == spark_rows(got)
+    got = {r.family_id for r in streams.stream_mirror_sync(spark, arrived, root=root, files_per_batch=1).collect()}
+    built = {r.family_id for r in dataset.build(spark, arrived, audit=False).read("patent_family").collect()}
+    seeded = {r.family_id for r in spark.read.parquet(f"{arrived}/mirror_families.parquet").collect()}
+    assert built | seeded <= got
+    # Insert-only: a family inserted while in scope stays mirrored even if later
+    # rows (an earlier priority date) move it out of the year scope.
+    extra = got - built - seeded
+    if extra:
+        roll = families.rollup_families(read_publications(spark, arrived)).where(F.col("family_id").isin(list(extra)))
+        assert all(not (2000 <= (r.filing_year or 0) <= 2026) for r in roll.collect())
+    again = {r.family_id for r in streams.stream_mirror_sync(spark, arrived, root=root, files_per_batch=1).collect()}
+    assert again == got
