@@ -12,10 +12,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patfold.operators import search, stats
+from patfold.operators import children, families, search, stats
 from patfold.operators.search import SearchFilter
 from patfold.plans import dataset
 from patfold.plans.dataset import WORLDWIDE, Scope
+from patfold.plans.families import scoped_families
+from patfold.sources.publications import read_publications
 
 NO_FILTER = SearchFilter()
 
@@ -114,10 +116,6 @@ def entry_computing_de_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     1930-2026: roll-up and scope, class index and country bridge, two
     semi-joins, then the yearly split.
     """
-    from patfold.operators import children, families
-    from patfold.plans.families import scoped_families
-    from patfold.sources.publications import read_publications
-
     pubs = read_publications(spark, source_dir)
     fams = scoped_families(pubs, Scope(y0=1930, y1=2026))
     classes = children.family_classes(families.family_codes(pubs), fams)

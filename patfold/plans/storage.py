@@ -9,10 +9,12 @@ invisible folder behind.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,8 +82,6 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         status = fs.getFileStatus(p)
         summary = fs.getContentSummary(p)
         parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
-    import hashlib
-
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -147,8 +147,6 @@ class TableSet:
         Small tables leave most of a cluster idle when written one after
         another; concurrent jobs share the executors.
         """
-        from concurrent.futures import ThreadPoolExecutor
-
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
