@@ -11,6 +11,10 @@ stays short and a lost executor recomputes at most one step):
 4. Summaries: ``company_stats``, ``country_stats``, ``year_stats``,
    ``field_stats``, ``meta_stats``, ``class_index``; plus ``field``.
 5. The manifest with provenance is written last, publishing the version.
+
+Search tables are written sorted within each file by their lookup columns
+(class code, country code, filing year), so Parquet row-group statistics
+let pushed-down prefix and equality filters skip row groups.
 """
 
 from __future__ import annotations
@@ -125,7 +129,9 @@ def build(
     ts = storage.new_version(spark, root or dataset_root(spark, source_dir, scope))
 
     codes = ts.write("family_code", families.family_codes(pubs))
-    fam = ts.write("patent_family", scoped_patent_family(pubs, codes, conc, scope))
+    fam = ts.write(
+        "patent_family", scoped_patent_family(pubs, codes, conc, scope).sortWithinPartitions("filing_year")
+    )
     ids = fam.select("family_id")
 
     stored: dict[str, DataFrame] = {"patent_family": fam}
@@ -136,10 +142,12 @@ def build(
         "family_field": classify.family_fields(ipc_classified),
         "family_assignee": children.family_assignees(pubs, ids),
         "family_inventor_country": children.family_inventor_countries(pubs, ids),
-        "family_class": children.family_classes(codes, ids),
+        "family_class": children.family_classes(codes, ids).sortWithinPartitions("scheme", "code"),
         "field": conc.fields,
     }))
-    stored["family_country"] = ts.write("family_country", children.family_country(stored["family_assignee"], fam))
+    stored["family_country"] = ts.write(
+        "family_country", children.family_country(stored["family_assignee"], fam).sortWithinPartitions("country_code")
+    )
     stored.update(ts.write_all(summaries(stored, stored["field"])))
 
     if audit:

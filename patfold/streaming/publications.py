@@ -25,10 +25,12 @@ from patfold.sources.publications import family_publications
 from patfold.sources.tables import read_mirror_families, table_path
 from patfold.streaming.log import BATCH, BatchLog, run, stream_path
 
+
 def pub_flags() -> dict:
     """Row flags every stream keeps per publication: named applicant, US/European applicant."""
     return {"_named": families.named_applicant(), "_us_eu": families.applicant_from(US_EU)}
 
+
 PUB_PART = T.StructType(
     [T.StructField("family_id", T.StringType()), T.StructField("publication_number", T.StringType()),
      T.StructField("application_number", T.StringType())]
