@@ -41,6 +41,7 @@ CODE_CASES = [
 
 
 def test_code_parsing_and_fields(spark, conc):
+    # Made-up code texts in the spellings the source uses.
     df = spark.createDataFrame([(c[0],) for c in CODE_CASES], "code string")
     out = with_field(df, conc).select(
         "code", ipc_subclass(F.col("code")).alias("s"), ipc_maingroup(F.col("code")).alias("m"),
@@ -52,6 +53,7 @@ def test_code_parsing_and_fields(spark, conc):
 
 
 def test_last_rule_wins(spark):
+    # A made-up later rule for the same main group.
     rows = rule_rows()[:1] + [(99, 7, "IT methods for management", 1, "Electrical engineering", "maingroup", "H04N",
                                5, None, "H04N")]
     rules = spark.createDataFrame(rows, "rule_no long, field_number int, field_name string, sector_number int, "
@@ -82,6 +84,7 @@ def test_clean_int(spark):
 
 
 def test_like_pattern(spark):
+    # Made-up applicant names.
     names = spark.createDataFrame([("ACME CORP",), ("Acme Corp",), ("A\\B",), ("50% OFF",), ("BETA",)], "name string")
 
     def match(q):

@@ -24,6 +24,7 @@ def test_parse_shared_inline_and_sparse():
 
 
 def test_headers(spark):
+    # A made-up export header row.
     files = spark.createDataFrame(
         [("/f.xlsx", bytearray(xlsx([["", "Title", "Title", "Pub. date", "IPC code(s)"]])))], "path string, content binary"
     )
