@@ -74,3 +74,17 @@ def attach_forward_citations(rows: DataFrame, fwd: DataFrame) -> DataFrame:
     return rows.join(fwd, "family_id", "left").withColumn(
         "n_forward_citations", F.coalesce(F.col("n_forward_citations"), F.lit(0)).cast("long")
     )
+
+
+def top_cited_families(families: DataFrame, fwd: DataFrame, k: int = 25) -> DataFrame:
+    """The k families with the most distinct citing families, ties by family_id.
+
+    ``families`` supplies family_id, rep_publication, filing_year and
+    primary_field_name; the top-k sort runs before anything is attached.
+    """
+    ranked = fwd.orderBy(F.desc("n_forward_citations"), F.asc("family_id")).limit(k)
+    return ranked.join(
+        families.select("family_id", "rep_publication", "filing_year", "primary_field_name"), "family_id"
+    ).select(
+        "family_id", "rep_publication", "filing_year", "primary_field_name", "n_forward_citations"
+    ).orderBy(F.desc("n_forward_citations"), F.asc("family_id"))

@@ -293,3 +293,18 @@ SEARCH_SQL.update({
     "load_audit": LOAD_AUDIT_SQL,
     "facets": FACETS_SQL,
 })
+
+_CITED_SCOPED = """
+scoped AS (
+  SELECT * FROM rollup WHERE filing_year BETWEEN 1930 AND 2026 AND us_eu
+)"""
+
+TOP_CITED_FAMILIES_SQL = _with(
+    PUB, FAM, CODES, ROLLUP, _CITED_SCOPED, _ASSIGNEES, _CLASS_ROWS, RULES, _CLASSIFY_FAMILY_CODES, _PRIMARY, FAMILY,
+    EDGES, FORWARD,
+) + """
+SELECT f.family_id, f.rep_publication, f.filing_year, f.primary_field_name, w.n_forward_citations
+FROM forward w JOIN family f USING (family_id)
+ORDER BY w.n_forward_citations DESC, f.family_id LIMIT 25"""
+
+SEARCH_SQL["top_cited_families"] = TOP_CITED_FAMILIES_SQL
