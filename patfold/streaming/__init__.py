@@ -7,6 +7,8 @@ idempotent aggregates such as per-publication rows) under
 touched, and stores those rows too.  A replayed batch overwrites its own
 folders with the same content, so a restart from the checkpoint never
 counts a row twice or loses one.  Views read committed batches only.
+Family-keyed logs are split into hash buckets of ``family_id``; a batch
+reads only the buckets of the families it touched.
 
 Year counts keep one earliest filing date per family in Spark's own state
 store (``applyInPandasWithState``), so a batch only touches its families and

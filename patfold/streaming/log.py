@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patfold.plans import storage
 
 BATCH = "batch"
+BUCKET = "bucket"
+# Family-keyed logs are split into this many hash buckets so that a batch
+# touching few families reads only their buckets.
+BUCKETS = 32
+
+
+def bucket_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
 class BatchLog:
@@ -23,13 +31,27 @@ class BatchLog:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, batch_id: int, df: DataFrame) -> None:
-        """Store a batch's rows; a replay of the same batch overwrites them."""
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={batch_id}")
-
-    def read(self, name: str, schema: T.StructType, upto: int | None = None, before: int | None = None) -> DataFrame:
+    def write(self, name: str, batch_id: int, df: DataFrame, bucket_on: str | None = None) -> None:
+        """Store a batch's rows; a replay of the same batch overwrites them.
+
+        ``bucket_on`` splits the rows into hash buckets of that key column.
+        """
+        path = f"{self.path(name)}/{BATCH}={batch_id}"
+        if bucket_on is None:
+            df.write.mode("overwrite").parquet(path)
+        else:
+            bucketed = df.withColumn(BUCKET, bucket_of(F.col(bucket_on)))
+            bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+    def read(
+        self, name: str, schema: T.StructType, upto: int | None = None, before: int | None = None,
+        bucketed: bool = False,
+    ) -> DataFrame:
         """All stored rows of ``name`` from committed batches (or up to a given batch)."""
-        full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+        extra = [T.StructField(BATCH, T.LongType())]
+        if bucketed:
+            extra.append(T.StructField(BUCKET, T.IntegerType()))
+        full = T.StructType(list(schema.fields) + extra)
         if not storage.exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
@@ -41,6 +63,14 @@ class BatchLog:
             df = df.where(F.col(BATCH) < before)
         return df
 
+    def read_keys(
+        self, name: str, schema: T.StructType, keys: DataFrame, upto: int, key: str = "family_id"
+    ) -> DataFrame:
+        """Stored rows of a bucketed log for the given keys, reading only their buckets."""
+        buckets = [r[0] for r in keys.select(bucket_of(F.col(key))).distinct().collect()]
+        rows = self.read(name, schema, upto, bucketed=True).where(F.col(BUCKET).isin(buckets))
+        return rows.join(keys.select(key), key, "left_semi").drop(BUCKET)
+
     def latest(self, name: str, schema: T.StructType, key: list[str], upto: int | None = None) -> DataFrame:
         """The newest stored row per key."""
         rows = self.read(name, schema, upto)

@@ -63,22 +63,24 @@ def publication_stream(spark: SparkSession, path: str, files_per_batch: int | No
 
 
 def _touched(log: BatchLog, batch_id: int) -> DataFrame:
-    return log.read("publication", PUB_PART, upto=batch_id).where(F.col(BATCH) == batch_id).select("family_id").distinct()
+    rows = log.read("publication", PUB_PART, upto=batch_id, bucketed=True).where(F.col(BATCH) == batch_id)
+    return rows.select("family_id").distinct()
 
 
 def store_publication_parts(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     valid = family_publications(batch)
-    log.write("publication", batch_id, families.per_publication(valid, pub_flags()))
-    log.write("code", batch_id, families.family_codes(valid))
+    log.write("publication", batch_id, families.per_publication(valid, pub_flags()), bucket_on="family_id")
+    log.write("code", batch_id, families.family_codes(valid), bucket_on="family_id")
 
 
 def rollup_touched(log: BatchLog, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Roll-up rows (with flags) and merged code rows of the families this batch touched."""
+    """Roll-up rows (with flags) and merged code rows of the families this batch touched.
+
+    Only the log buckets of the touched families are read.
+    """
     touched = _touched(log, batch_id)
-    pubs = families.merge_per_publication(
-        log.read("publication", PUB_PART, upto=batch_id).join(touched, "family_id", "left_semi")
-    )
-    codes = families.merge_codes(log.read("code", CODE_PART, upto=batch_id).join(touched, "family_id", "left_semi"))
+    pubs = families.merge_per_publication(log.read_keys("publication", PUB_PART, touched, batch_id))
+    codes = families.merge_codes(log.read_keys("code", CODE_PART, touched, batch_id))
     return families.rollup_from_parts(families.scalars_from_publications(pubs), codes), codes
 
 
@@ -195,16 +197,14 @@ def forward_step(log: BatchLog, scope: Scope):
         valid = family_publications(batch)
         log.write("pub_map", batch_id, citations.publication_families(valid))
         log.write("cites", batch_id, citations.cited_documents(valid))
-        log.write("publication", batch_id, families.per_publication(valid, pub_flags()))
+        log.write("publication", batch_id, families.per_publication(valid, pub_flags()), bucket_on="family_id")
         pub_map = log.read("pub_map", PUB_MAP, upto=batch_id).drop(BATCH).distinct()
         all_cites = log.read("cites", CITES, upto=batch_id)
         new_cites = all_cites.where(F.col(BATCH) == batch_id).drop(BATCH)
         newly_cited = citations.resolve_edges(new_cites, pub_map).select(F.col("cited_family").alias("family_id"))
         touched = _touched(log, batch_id).unionByName(newly_cited).distinct()
 
-        per_pub = families.merge_per_publication(
-            log.read("publication", PUB_PART, upto=batch_id).join(touched, "family_id", "left_semi")
-        )
+        per_pub = families.merge_per_publication(log.read_keys("publication", PUB_PART, touched, batch_id))
         fam = families.scalars_from_publications(per_pub).withColumn(
             "filing_year", families.filing_year(F.col("priority_date"), F.col("filing_date"))
         )
