@@ -244,8 +244,8 @@ def mirror_step(log: BatchLog, conc, scope: Scope, seeded_ids: DataFrame):
         batch.persist()
         valid = family_publications(batch)
         store_publication_parts(log, batch, batch_id)
-        log.write("assignee", batch_id, children.family_assignees(valid))
-        log.write("inventor", batch_id, children.family_inventor_countries(valid))
+        log.write("assignee", batch_id, children.family_assignees(valid), bucket_on="family_id")
+        log.write("inventor", batch_id, children.family_inventor_countries(valid), bucket_on="family_id")
         roll, codes = rollup_touched(log, batch_id)
         roll = roll.withColumnRenamed("_named", "_origin_ok") if scope.origins is None else roll.withColumnRenamed(
             "_us_eu", "_origin_ok")
@@ -257,10 +257,10 @@ def mirror_step(log: BatchLog, conc, scope: Scope, seeded_ids: DataFrame):
         ids = new.select("family_id")
         log.write("inserted", batch_id, ids)
         log.write("patent_family", batch_id, new.withColumn("synced_at", F.current_timestamp()))
-        assignees = log.read("assignee", ASSIGNEE, upto=batch_id).drop(BATCH).distinct()
-        log.write("family_assignee", batch_id, assignees.join(ids, "family_id", "left_semi"))
-        inventors = log.read("inventor", INVENTOR, upto=batch_id).drop(BATCH).distinct()
-        log.write("family_inventor_country", batch_id, inventors.join(ids, "family_id", "left_semi"))
+        assignees = log.read_keys("assignee", ASSIGNEE, ids, batch_id).drop(BATCH).distinct()
+        log.write("family_assignee", batch_id, assignees)
+        inventors = log.read_keys("inventor", INVENTOR, ids, batch_id).drop(BATCH).distinct()
+        log.write("family_inventor_country", batch_id, inventors)
         new_codes = codes.join(ids, "family_id", "left_semi")
         log.write("family_class", batch_id, children.family_classes(new_codes))
         log.write("family_field", batch_id, classify.family_fields(

@@ -94,3 +94,14 @@ def test_mirror_stream(spark, arrived, tmp_path):
         assert all(not (2000 <= (r.filing_year or 0) <= 2026) for r in roll.collect())
     again = {r.family_id for r in streams.stream_mirror_sync(spark, arrived, root=root, files_per_batch=1).collect()}
     assert again == got
+    # Applicant rows copied at insertion time are a subset of the family's final ones,
+    # and seeded leftovers of inserted families are gone.
+    from patfold.streaming.log import BatchLog
+
+    log = BatchLog(spark, root)
+    seeded_rows = spark.read.parquet(f"{arrived}/mirror_assignees.parquet")
+    mirrored = {tuple(r) for r in streams.mirror_assignees_view(log, seeded_rows).collect()}
+    final = {tuple(r) for r in dataset.open_dataset(spark, arrived).read("family_assignee").collect()}
+    inserted = got - seeded
+    copied = {row for row in mirrored if row[0] in inserted}
+    assert copied and all(row in final for row in copied if row[0] in built)
