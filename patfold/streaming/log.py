@@ -40,7 +40,8 @@ class BatchLog:
         if bucket_on is None:
             df.write.mode("overwrite").parquet(path)
         else:
-            bucketed = df.withColumn(BUCKET, bucket_of(F.col(bucket_on)))
+            # One task per bucket, so each bucket folder gets one file per batch.
+            bucketed = df.withColumn(BUCKET, bucket_of(F.col(bucket_on))).repartition(BUCKETS, BUCKET)
             bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
     def read(
