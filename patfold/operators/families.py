@@ -1,9 +1,9 @@
 """Roll-up of publications into patent families.
 
 All roll-ups aggregate in two steps.  The first groups by
-``(family_id, publication_number)``: copies of a publication collapse and
-the shuffle key spreads evenly even when one family holds a large share of
-all rows.  The second groups by ``family_id`` with map-side partial
+``(family_id, publication_number)`` (plus the application number, which
+copies share): copies of a publication collapse map-side and the shuffle
+key spreads evenly even when one family holds a large share of all rows.  The second groups by ``family_id`` with map-side partial
 aggregation, so a hot family sends one partial row per task, not its rows.
 Ordered code lists are built from one row per distinct ``(family, code)``,
 never by collecting every member's list.
