@@ -67,3 +67,37 @@ def materialize(df: DataFrame) -> DataFrame:
     path = fresh_dir(df.sparkSession, "work")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python on executors (the workbook parser, the stateful
+    year-count operator) call this first.  The package is zipped once per
+    SparkContext into the shared work folder and added with ``addPyFile``,
+    as ``--py-files`` would do; a package already installed on the
+    executors is simply shadowed by the same code.
+    """
+    import io
+    import zipfile
+
+    from patfold.plans import storage
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    path = os.path.join(work_dir(spark, "code", uuid.uuid4().hex), "patfold.zip")
+    storage.write_bytes(spark, path, buf.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(id(sc))

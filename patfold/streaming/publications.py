@@ -20,7 +20,7 @@ from patfold.operators.families import US_EU
 from patfold.plans import dataset
 from patfold.plans.citations import CITED_SCOPE
 from patfold.plans.dataset import WORLDWIDE, Scope
-from patfold.session import fresh_dir
+from patfold.session import fresh_dir, ship_package
 from patfold.sources.publications import family_publications
 from patfold.sources.tables import read_mirror_families, table_path
 from patfold.streaming.log import BATCH, BatchLog, run, stream_path
@@ -141,6 +141,7 @@ def year_moves(stream: DataFrame) -> DataFrame:
     A stateful operator keyed by family keeps one date per family in Spark's
     checkpointed state store; each micro-batch only touches its own families.
     """
+    ship_package(stream.sparkSession)
     rows = family_publications(stream).select("family_id", "filing_date")
     return rows.groupBy("family_id").applyInPandasWithState(
         _earliest_filing_moves, YEAR_MOVES, "filing_date int", "append", GroupStateTimeout.NoTimeout
