@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an HDFS or object-store folder) before running jobs"
         )
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="patfold-")
         spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
@@ -69,7 +69,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-_SHIPPED: set[int] = set()
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and cut its lineage with a copy in the shared work folder.
+
+    Spark deletes the copy once nothing refers to the result any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -87,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
     from patfold.plans import storage
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
@@ -100,4 +110,4 @@ def ship_package(spark: SparkSession) -> None:
     path = os.path.join(work_dir(spark, "code", uuid.uuid4().hex), "patfold.zip")
     storage.write_bytes(spark, path, buf.getvalue())
     sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
