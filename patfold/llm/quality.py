@@ -28,6 +28,9 @@ _CLASS = np.full(256, 5, np.int64)
 _CLASS[97:123], _CLASS[65:91], _CLASS[48:58], _CLASS[~NOT_SPACE], _CLASS[list(b".,;:?'\"-()")], _CLASS[128:] = 0, 1, 2, 3, 4, 6
 N_CLASSES = 7
 
+#: Text bytes counted at once for the references; few large counts are cheaper to add up.
+COUNTED_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class References:
@@ -63,7 +66,7 @@ def language_references(docs: DataFrame, common_words: int = 200, least_share: f
         return found | {"word": pa.array(np.concatenate(found["word"])), "n": pa.array(np.concatenate(found["n"]), pa.int64())}
 
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    frequent_words = summarise(known, frequent, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    frequent_words = summarise(known, frequent, "lang string, word long, n long", COUNTED_BYTES).groupBy("lang", "word").agg(F.sum("n").alias("n"))
     rows = frequent_words.withColumn("rank", rank).where(F.col("rank") <= common_words).select("word").distinct().collect()
     vocabulary = np.sort(np.array([row[0] for row in rows], np.int64).view(np.uint64))
 
@@ -75,7 +78,7 @@ def language_references(docs: DataFrame, common_words: int = 200, least_share: f
         return {"lang": pa.array(langs, pa.string()), "counts": pa.array(list(summed), pa.list_(pa.int64()))}
 
     sums = (
-        summarise(known, count, "lang string, counts array<long>").select("lang", F.posexplode("counts"))
+        summarise(known, count, "lang string, counts array<long>", COUNTED_BYTES).select("lang", F.posexplode("counts"))
         .groupBy("lang", "pos").agg(F.sum("col").alias("n"))
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "n"))).alias("counts"))
     )
@@ -126,7 +129,7 @@ def base_failed(min_words: int = 20, repeat_percent: int = 30):
 
 
 def diverges(
-    max_class_distance: float = 0.26, min_words: int = 50, max_word_distance: float = 0.39, min_common_words: int = 300
+    max_class_distance: float = 0.26, min_words: int = 50, max_word_distance: float = 0.42, min_common_words: int = 300
 ):
     """True for documents that lie far from every language.
 
@@ -182,13 +185,20 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 
 def _nearest(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row to the nearest reference."""
-    p = _shares(counts)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        own = np.nan_to_num(p * np.log2(p)).sum(1)
-        best = np.full(len(p), np.inf)
-        for q in references:
-            m = (p + q) / 2
-            both = np.nan_to_num(m * np.log2(m)).sum(1)
-            best = np.minimum(best, (own + np.nan_to_num(q * np.log2(q)).sum()) / 2 - both)
+    """Jensen-Shannon distance (0 to 1) of each row to the nearest reference.
+
+    Most counts of a text are zero, so terms are computed for the others only.
+    """
+    row, column = np.nonzero(counts)
+    p = counts[row, column] / counts.sum(1)[row]
+    own = np.bincount(row, _plogp(p), len(counts))
+    best = np.full(len(counts), np.inf)
+    for q in references:
+        halves = _plogp(q / 2)
+        both = halves.sum() + np.bincount(row, _plogp((p + q[column]) / 2) - halves[column], len(counts))
+        best = np.minimum(best, (own + _plogp(q).sum()) / 2 - both)
     return np.sqrt(np.clip(best, 0, 1))
+
+
+def _plogp(p: np.ndarray) -> np.ndarray:
+    return p * np.log2(np.where(p > 0, p, 1))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patfold.llm import decontaminate, lines, mixing, quality, simhash
+from patfold.llm import decontaminate, lines, mixing, passages, quality, simhash
 from patfold.session import checkpoint
 
 
@@ -67,3 +67,10 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & ~quality.diverges()).alias("kept"), "class_distance", "word_distance",
     )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of every document, how many lie in passages of 200 bytes found elsewhere too, and a digest of the rest."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    left = passages.remove_repeated_passages(docs, ["doc_id"])
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

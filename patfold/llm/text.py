@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from patfold.session import ship_package
 
 #: Text bytes scanned at once; a longer single text is a piece of its own.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 18
 
 #: `[^\x20\x09-\x0D]`: what belongs to a word between white space.
 NOT_SPACE = np.ones(256, bool)
@@ -131,25 +131,27 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``PIECE_BYTES`` of text at most."""
+def pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds at most ``piece_bytes`` of text, or a single text."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        bounds = Texts(batch.column(text)).bounds
+        bounds = Texts(batch.column("text")).bounds
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(bounds, bounds[first] + PIECE_BYTES, "right")) - 1
+            last = int(np.searchsorted(bounds, bounds[first] + piece_bytes, "right")) - 1
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
 
 
-def summarise(source: DataFrame, function: Callable[[Texts, pa.RecordBatch], dict], schema: str) -> DataFrame:
+def summarise(
+    source: DataFrame, function: Callable[[Texts, pa.RecordBatch], dict], schema: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """Scan every text once; ``function`` makes any number of rows, given as columns, of each piece."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, piece_bytes):
             yield pa.RecordBatch.from_pydict(function(Texts(piece.column("text")), piece))
 
     ship_package(source.sparkSession)
