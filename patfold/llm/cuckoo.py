@@ -6,7 +6,13 @@ may wrongly say yes (about one time in 8,000) but never wrongly says no.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patfold.llm.text import mix
 
@@ -73,3 +79,48 @@ class CuckooFilter:
                 if len(at):
                     self.slots[bucket, at[0]] = 0
                     break
+
+
+class SharedFilter:
+    """Cuckoo filters over a column of distinct 64-bit hashes, broadcast to all tasks.
+
+    Built in shards, one task each.  With more than ``limit`` hashes there is no
+    filter and everything counts as a member, so callers must verify anyway.
+    """
+
+    def __init__(self, keys: DataFrame, limit: int = 20_000_000, shard_keys: int = 100_000):
+        column = keys.columns[0]
+        n = keys.count()
+        self.n_shards = 1 << (n // shard_keys).bit_length()
+        self.shards = None
+        if n <= limit:
+            shard = F.shiftrightunsigned(column, 20).bitwiseAND(F.lit(self.n_shards - 1)).alias("shard")
+
+            def build(hashes: pd.DataFrame) -> pd.DataFrame:
+                made = CuckooFilter.of(hashes[column].to_numpy(np.int64).view(np.uint64))
+                return pd.DataFrame({"shard": [int(hashes["shard"].iloc[0])], "slots": [made.dump()]})
+
+            built = keys.select(column, shard).groupBy("shard").applyInPandas(build, "shard long, slots binary")
+            self.shards = keys.sparkSession.sparkContext.broadcast({row.shard: bytes(row.slots) for row in built.collect()})
+
+    def contains(self, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes may be members; all that are, and few others."""
+        if self.shards is None:
+            return np.ones(len(hashes), bool)
+        hashes = hashes.view(np.uint64)
+        shards = (hashes >> np.uint64(20)) & np.uint64(self.n_shards - 1)
+        found = np.zeros(len(hashes), bool)
+        for shard, slots in self.shards.value.items():
+            here = np.flatnonzero(shards == shard)
+            if len(here):
+                found[here] = CuckooFilter(np.frombuffer(slots, np.uint16).reshape(-1, SLOTS)).contains(hashes[here])
+        return found
+
+    def members(self, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` without nearly all whose ``column`` isn't a member; none of them is moved."""
+
+        def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(self.contains(batch.column(column).to_numpy())))
+
+        return rows if self.shards is None else rows.mapInArrow(passes, rows.schema)

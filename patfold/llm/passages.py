@@ -8,32 +8,25 @@ from them:
 1. Of all short strings (grams) in each window of ``length`` bytes, the one with
    the least hash is its anchor.  Equal windows have equal anchors, so a window
    whose anchor is unique is unique.  About one byte in 75 starts an anchor.
-2. Repeated anchors are grouped by everything that windows around them can
-   hold.  Where all of that repeats, so do all these windows.
+2. The windows of an anchor overlap.  Repeated anchors are grouped by all that
+   their windows hold; where that repeats, all these windows do.
 3. Only where surroundings differ, at the edges of copies, are windows compared
    one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patfold.llm.cuckoo import CuckooFilter
-from patfold.llm.text import Texts, annotate, running, span_hashes, summarise
+from patfold.llm.cuckoo import SharedFilter
+from patfold.llm.text import Texts, annotate, mix, running, span_hashes, summarise
 from patfold.session import checkpoint
 
 GRAM_BYTES = 50
 
-#: Repeated anchors whose filter is broadcast (about 3 bytes each); with more, all anchors are compared.
-BROADCAST_GRAMS = 20_000_000
-SHARD_GRAMS = 100_000
-
 
 def remove_repeated_passages(docs: DataFrame, keep: list[str], length: int = 200) -> DataFrame:
     """``row`` (the ``keep`` columns), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary) of every document.
@@ -73,31 +66,45 @@ def _documents(docs: DataFrame) -> DataFrame:
 def _repeated_starts(source: DataFrame, length: int) -> DataFrame:
     """``(document, first, last)``: ranges of bytes at which a repeated string of ``length`` bytes starts."""
     anchors = _anchors(source, length)
-    repeated = checkpoint(anchors.groupBy("gram").count().where("count > 1").select("gram"))
-    anchors = checkpoint(_only_repeated(anchors, repeated))
+    grams = SharedFilter(checkpoint(anchors.groupBy("gram").count().where("count > 1").select("gram")))
+    anchors = checkpoint(grams.members(anchors, "gram"))
     alike = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min("document").alias("one"))
     kinds = alike.groupBy("gram").agg(F.count("*").alias("kinds"))
     judged = anchors.join(alike.join(kinds, "gram").where("n > 1 or kinds > 1"), ["gram", "around"])
-    judged = checkpoint(judged.select("document", "first", "last", (F.col("n") > 1).alias("whole"), F.expr("kinds > 1 and document = one").alias("edge")))
-
+    # Of anchors with equal surroundings, one stands for all when others are compared with them.
+    judged = checkpoint(judged.select("document", "first", "last", F.expr("n > 1").alias("whole"), F.expr("kinds > 1 and document = one").alias("edge")))
     edges = judged.where("edge").groupBy("document").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    edges = checkpoint(edges)
+    texts = SharedFilter(edges.select("document")).members(source.select("document", "text"), "document")
+    compared = _windows(texts.join(edges, "document"), length)
+    again = (F.count("*").over(Window.partitionBy("window")) > 1) | F.col("known")
+    found = compared.withColumn("again", again).where("again").select("document", "first", F.col("first").alias("last"))
+    return judged.where("whole").select("document", "first", "last").union(found)
+
+
+def _windows(texts: DataFrame, length: int) -> DataFrame:
+    """Windows that start in the ranges of each text, as ``(window, document, first, known)``.
+
+    Windows that repeat within a piece are ``known`` to.  One of them keeps its
+    hash and the others get keys of their own, so that very common windows
+    don't meet in one task.
+    """
 
-    def windows(texts: Texts, piece: pa.RecordBatch) -> dict:
+    def scan(texts: Texts, piece: pa.RecordBatch) -> dict:
         starts = np.flatnonzero(_mark(texts, piece, 1))
-        owner = pa.array(texts.owners(starts))
+        windows = span_hashes(texts.data, starts, starts + length)
+        _, one, group, n = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
+        owner = texts.owners(starts)
+        documents = piece.column("document").take(pa.array(owner))
+        offsets = starts - texts.bounds[owner]
+        own = mix(documents.to_numpy().view(np.uint64) + mix(offsets.astype(np.uint64)))
+        own[one] = windows[one]
         return {
-            "window": pa.array(span_hashes(texts.data, starts, starts + length).view(np.int64)),
-            "document": piece.column("document").take(owner),
-            "first": pa.array((starts - texts.bounds[owner.to_numpy()]).astype(np.int32)),
+            "window": pa.array(own.view(np.int64)), "document": documents,
+            "first": pa.array(offsets.astype(np.int32)), "known": pa.array(n[group] > 1),
         }
 
-    compared = summarise(
-        source.select("document", "text").join(edges, "document"), windows, "window long, document long, first int"
-    )
-    compared = checkpoint(compared)
-    again = compared.groupBy("window").count().where("count > 1").select("window")
-    found = compared.join(again, "window").select("document", "first", F.col("first").alias("last"))
-    return judged.where("whole").select("document", "first", "last").union(found)
+    return summarise(texts, scan, "window long, document long, first int, known boolean", 1 << 20)
 
 
 def _mark(texts: Texts, piece: pa.RecordBatch, width: int) -> np.ndarray:
@@ -111,12 +118,14 @@ def _mark(texts: Texts, piece: pa.RecordBatch, width: int) -> np.ndarray:
 
 
 def _anchors(source: DataFrame, length: int) -> DataFrame:
-    """The anchor of every window: its gram, all that its windows can hold, and where they start."""
+    """The anchor of every window: its gram, all that its windows hold, and where they start.
+
+    The windows of an anchor start in a row, so each start belongs to one anchor.
+    """
     n_grams = length - GRAM_BYTES + 1
 
     def scan(texts: Texts, piece: pa.RecordBatch) -> dict:
         size = len(texts.data)
-        ends = np.repeat(texts.bounds[1:], np.diff(texts.bounds))
         at = np.arange(size)
         grams = span_hashes(texts.data, at, np.minimum(at + GRAM_BYTES, size))
         #: least[i]: the last of the least grams among the first ``covered`` ones from i on.
@@ -126,45 +135,17 @@ def _anchors(source: DataFrame, length: int) -> DataFrame:
             later = least[np.minimum(at + step, size - 1)]
             least = np.where(grams[later] <= grams[least], later, least)
             covered += step
-        anchors = np.unique(least[at + length <= ends])
+        starts = np.flatnonzero(at + length <= np.repeat(texts.bounds[1:], np.diff(texts.bounds)))
+        anchors, first, n = np.unique(least[starts], return_index=True, return_counts=True)
+        first = starts[first]
+        last = first + n - 1
         owner = texts.owners(anchors)
-        begin, end = texts.bounds[owner], texts.bounds[owner + 1]
-        first = np.maximum(begin, anchors - n_grams + 1)
-        around = span_hashes(texts.data, first, np.minimum(end, anchors + length), seed=1) + (anchors - first).astype(np.uint64)
+        around = span_hashes(texts.data, first, last + length, seed=1) + (anchors - first).astype(np.uint64)
         return {
             "gram": pa.array(grams[anchors].view(np.int64)), "around": pa.array(around.view(np.int64)),
             "document": piece.column("document").take(pa.array(owner)),
-            "first": pa.array((first - begin).astype(np.int32)),
-            "last": pa.array((np.minimum(anchors, end - length) - begin).astype(np.int32)),
+            "first": pa.array((first - texts.bounds[owner]).astype(np.int32)),
+            "last": pa.array((last - texts.bounds[owner]).astype(np.int32)),
         }
 
     return summarise(source.select("document", "text"), scan, "gram long, around long, document long, first int, last int")
-
-
-def _only_repeated(anchors: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Leave out nearly all anchors whose gram is unique, without moving the others."""
-    n = repeated.count()
-    if n > BROADCAST_GRAMS:
-        return anchors
-
-    def build(grams: pd.DataFrame) -> pd.DataFrame:
-        made = CuckooFilter.of(grams["gram"].to_numpy(np.int64).view(np.uint64))
-        return pd.DataFrame({"shard": [int(grams["shard"].iloc[0])], "slots": [made.dump()]})
-
-    n_shards = 1 << (n // SHARD_GRAMS).bit_length()
-    shard = F.shiftrightunsigned("gram", 20).bitwiseAND(F.lit(n_shards - 1))
-    filters = repeated.withColumn("shard", shard).groupBy("shard").applyInPandas(build, "shard long, slots binary").collect()
-    shared = anchors.sparkSession.sparkContext.broadcast({row.shard: bytes(row.slots) for row in filters})
-
-    def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = {k: CuckooFilter.load(slots) for k, slots in shared.value.items()}
-        for batch in batches:
-            grams = batch.column(0).to_numpy().view(np.uint64)
-            shards = (grams >> np.uint64(20)) & np.uint64(n_shards - 1)
-            maybe = np.zeros(len(grams), bool)
-            for k, members in opened.items():
-                here = np.flatnonzero(shards == k)
-                maybe[here] = members.contains(grams[here])
-            yield batch.filter(pa.array(maybe))
-
-    return anchors.mapInArrow(passes, anchors.schema)

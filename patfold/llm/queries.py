@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patfold.llm import decontaminate, lines, mixing, passages, quality, simhash
+from patfold.llm import decontaminate, html, language, lines, mixing, passages, quality, simhash, tokens, urls
 from patfold.session import checkpoint
 
 
@@ -74,3 +74,46 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _read(spark, source_dir, "documents").select("doc_id", "text")
     left = passages.remove_repeated_passages(docs, ["doc_id"])
     return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Sites with a decision of their own.
+SITES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+#: Words of a url that tell unwanted pages.
+UNWANTED_WORDS = ["casino", "cheap-pills", "free-porn", "porn", "spam-farm", "viagra", "xxx"]
+
+
+def token_counts(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 512 tokens.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names, unless given.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = tokens.count_tokens(_read(spark, source_dir, "documents"), ["doc_id"], tokenizer_file)
+    return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url; ``rule`` names site rules only."""
+    rules = urls.site_rules(spark, SITES).union(urls.word_rules(spark, UNWANTED_WORDS))
+    judged = urls.judge_urls(_read(spark, source_dir, "pages").select("page_id", "url"), rules)
+    site_rule = F.when(F.col("rule").isin([site for site, _ in SITES]), F.col("rule"))
+    return judged.select("row.page_id", "host", "path", site_rule.alias("rule"), "verdict")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _read(spark, source_dir, "pages")
+    found = html.extract_main_text(pages, html.learn_tag_weights(pages), ["page_id", "url"])
+    return found.select("row.page_id", "row.url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The likely language of every document, learned from three quarters of the labelled ones."""
+    docs = _read(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    languages = language.learn_languages(docs.where(~held_out))
+    found = language.detect_language(docs, languages, ["doc_id"])
+    return found.select("row.doc_id", F.crc32(F.col("row.doc_id").cast("string")).alias("crc"), "lang_pred", "score", "trusted").select(
+        "doc_id", (F.col("crc") % 4 == 2).alias("held_out"), "lang_pred", "score", "trusted"
+    )
