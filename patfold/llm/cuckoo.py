@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +38,11 @@ class CuckooFilter:
     def load(cls, data: bytes) -> CuckooFilter:
         return cls(np.frombuffer(data, np.uint16).reshape(-1, SLOTS).copy())
 
+    @classmethod
+    def view(cls, data: bytes) -> CuckooFilter:
+        """For lookups only; nothing is copied."""
+        return cls(np.frombuffer(data, np.uint16).reshape(-1, SLOTS))
+
     def dump(self) -> bytes:
         return self.slots.tobytes()
 
@@ -96,11 +100,11 @@ class SharedFilter:
         if n <= limit:
             shard = F.shiftrightunsigned(column, 20).bitwiseAND(F.lit(self.n_shards - 1)).alias("shard")
 
-            def build(hashes: pd.DataFrame) -> pd.DataFrame:
-                made = CuckooFilter.of(hashes[column].to_numpy(np.int64).view(np.uint64))
-                return pd.DataFrame({"shard": [int(hashes["shard"].iloc[0])], "slots": [made.dump()]})
+            def build(key: tuple, hashes: pa.Table) -> pa.Table:
+                made = CuckooFilter.of(hashes[column].to_numpy().view(np.uint64))
+                return pa.table({"shard": pa.array([key[0].as_py()], pa.int64()), "slots": pa.array([made.dump()], pa.binary())})
 
-            built = keys.select(column, shard).groupBy("shard").applyInPandas(build, "shard long, slots binary")
+            built = keys.select(column, shard).groupBy("shard").applyInArrow(build, "shard long, slots binary")
             self.shards = keys.sparkSession.sparkContext.broadcast({row.shard: bytes(row.slots) for row in built.collect()})
 
     def contains(self, hashes: np.ndarray) -> np.ndarray:
@@ -113,7 +117,7 @@ class SharedFilter:
         for shard, slots in self.shards.value.items():
             here = np.flatnonzero(shards == shard)
             if len(here):
-                found[here] = CuckooFilter(np.frombuffer(slots, np.uint16).reshape(-1, SLOTS)).contains(hashes[here])
+                found[here] = CuckooFilter.view(slots).contains(hashes[here])
         return found
 
     def members(self, rows: DataFrame, column: str) -> DataFrame:

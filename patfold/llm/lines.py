@@ -10,12 +10,11 @@ references and filter marks, removing documents takes both away again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,13 +68,18 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     return _renew(index, index.references.join(doc_ids.select("doc_id"), "doc_id", "left_anti").select(*KEY, "doc_id"))
 
 
-def line_references(docs: DataFrame, min_chars: int = 40) -> DataFrame:
-    """One row ``(key_a, key_b, doc_id)`` for each document and distinct line key; the keys are a 128-bit hash."""
+def line_references(docs: DataFrame, min_chars: int = 40, among: SharedLines | None = None) -> DataFrame:
+    """One row ``(key_a, key_b, doc_id)`` for each document and distinct line key; the keys are a 128-bit hash.
+
+    With ``among``, nearly all lines that aren't in those filters are left out.
+    """
 
     def scan(texts: Texts, piece: pa.RecordBatch) -> dict:
         one, two, chars, first = _line_keys(texts)
         owner = np.repeat(np.arange(len(texts)), np.diff(first))
         at = np.flatnonzero(chars >= min_chars)
+        if among is not None:
+            at = at[among.contains(one[at], two[at])]
         _, where = np.unique(mix(one[at] + owner[at].astype(np.uint64)) ^ two[at], return_index=True)
         at = at[where]
         return {"key_a": _signed(one[at]), "key_b": _signed(two[at]), "doc_id": piece.column("doc_id").take(pa.array(owner[at]))}
@@ -130,23 +134,26 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
 
 def _maybe_repeated(docs: DataFrame, index: LineIndex) -> DataFrame:
     """References of ``docs`` that the filters let through; all of them if there are too many filters to broadcast."""
-    references = line_references(docs, index.min_chars)
     if index.repeated.count() > BROADCAST_LINES:
-        return references
+        return line_references(docs, index.min_chars)
     filters = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in index.filters.collect()])
-    n_shards = index.n_shards
+    return line_references(docs, index.min_chars, SharedLines(filters, index.n_shards))
+
+
+class SharedLines:
+    """The filters of an index, broadcast to the tasks that read documents."""
 
-    def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = [(shard, CuckooFilter.load(slots)) for shard, slots in filters.value]
-        for batch in batches:
-            one, two = (batch.column(k).to_numpy() for k in KEY)
-            maybe = np.zeros(len(one), bool)
-            for shard, members in opened:
-                here = np.flatnonzero(two & (n_shards - 1) == shard)
-                maybe[here] |= members.contains(one[here].view(np.uint64))
-            yield batch.filter(pa.array(maybe))
+    def __init__(self, filters: Broadcast, n_shards: int):
+        self.filters, self.n_shards = filters, n_shards
 
-    return references.mapInArrow(passes, references.schema)
+    def contains(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        shards = two & np.uint64(self.n_shards - 1)
+        found = np.zeros(len(one), bool)
+        for shard, slots in self.filters.value:
+            here = np.flatnonzero(shards == shard)
+            if len(here):
+                found[here] |= CuckooFilter.view(slots).contains(one[here])
+        return found
 
 
 def _renew(index: LineIndex, references: DataFrame) -> LineIndex:
@@ -161,18 +168,18 @@ def _renew(index: LineIndex, references: DataFrame) -> LineIndex:
 def _update_filters(filters: DataFrame, changes: DataFrame, n_shards: int) -> DataFrame:
     """Add and delete the marks of changed lines, shard by shard; a full shard gets a further filter."""
 
-    def update(key: tuple, before: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
-        members = [CuckooFilter.load(slots) for slots in before["slots"]]
-        hashes, new = lines["key_a"].to_numpy(np.int64).view(np.uint64), lines["new"].to_numpy(bool)
+    def update(key: tuple, before: pa.Table, lines: pa.Table) -> pa.Table:
+        members = [CuckooFilter.load(slots) for slots in before["slots"].to_pylist()]
+        hashes, new = lines["key_a"].to_numpy().view(np.uint64), lines["new"].to_numpy()
         for one in hashes[~new]:
             next(x for x in members if x.contains(one[None])[0]).delete(one[None])
         if new.any() and not (members and members[-1].insert(hashes[new])):
             members.append(CuckooFilter.of(hashes[new]))
-        return pd.DataFrame({"shard": key[0], "slots": [x.dump() for x in members]})
+        return pa.table({"shard": pa.array([key[0].as_py()] * len(members), pa.int64()), "slots": pa.array([x.dump() for x in members], pa.binary())})
 
     shard = F.col("key_b").bitwiseAND(F.lit(n_shards - 1)).alias("shard")
     dealt = changes.select("key_a", "new", shard).groupBy("shard")
-    return filters.groupBy("shard").cogroup(dealt).applyInPandas(update, "shard long, slots binary")
+    return filters.groupBy("shard").cogroup(dealt).applyInArrow(update, "shard long, slots binary")
 
 
 def _line_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

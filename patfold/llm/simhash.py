@@ -92,6 +92,7 @@ def choose_masks(n: int, together: np.ndarray, max_distance: int) -> list[int]:
     thresholds that find every pair, the cheapest by expected keys and
     candidates are taken.
     """
+    n = max(n, 1)
     best: tuple[float, list[int]] = (np.inf, [])
     for n_groups in range(1, max_distance + 2):
         groups = _correlated_groups(n, together, n_groups)

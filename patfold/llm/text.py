@@ -143,6 +143,7 @@ def pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) ->
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+        pa.default_memory_pool().release_unused()
 
 
 def summarise(
