@@ -26,10 +26,11 @@ def strip_ws(text: Column) -> Column:
 
 
 def clean_int(text: Column, lo: int, hi: int) -> Column:
-    """Integer typed as text: trimmed, 0 unless it is a whole number, clamped to [lo, hi]."""
+    """Integer typed as text: trimmed, 0 unless it is a whole number, clamped to [lo, hi] however long it is."""
     t = strip_ws(text)
-    n = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
-    n = F.coalesce(n, F.lit(0))
+    digits = F.regexp_replace(t, "^[+-]?0*", "")
+    size = F.when(F.length(digits) > 9, F.lit(10**9)).otherwise(F.coalesce(digits.try_cast("int"), F.lit(0)))
+    n = F.when(t.rlike(r"^[+-]?[0-9]+$"), F.when(t.startswith("-"), -size).otherwise(size)).otherwise(F.lit(0))
     return F.least(F.greatest(n, F.lit(lo)), F.lit(hi)).cast("int")
 
 

@@ -1,51 +1,55 @@
-"""Approximate summaries from HyperLogLog++ sketches.
+"""Approximate summaries from HyperLogLog sketches.
 
 Exact distinct counts shuffle every distinct key; a sketch is merged
-map-side and shuffles a few kilobytes per group instead.  The relative
-standard error is a parameter; at small counts the sketch falls back to
-linear counting, which is nearly exact.
+map-side and shuffles a few kilobytes per group at most.  A small group's
+sketch lists its keys, so it stays small and its count is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard error of the sketches (2% at most by default).
-DEFAULT_RSD = 0.01
+#: Binary logarithm of a sketch's size; 14 gives a relative standard error of 0.8%.
+SKETCH_BITS = 14
 
 
-def approx_company_stats(assignees: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def distinct(column: str, bits: int) -> Column:
+    """Estimated number of distinct values."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, bits)), F.lit(0)).cast("long")
+
+
+def approx_company_stats(assignees: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated families per exact (name, country_code); the set of pairs is exact."""
     return assignees.groupBy("name", "country_code").agg(
-        F.greatest(F.approx_count_distinct("family_id", rsd), F.lit(1)).cast("long").alias("n_families_est")
+        distinct("family_id", bits).alias("n_families_est")
     )
 
 
-def approx_country_stats(assignees: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_country_stats(assignees: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated families per non-empty applicant country."""
     return (
         assignees.where(F.col("country_code").isNotNull() & (F.col("country_code") != ""))
         .groupBy("country_code")
-        .agg(F.greatest(F.approx_count_distinct("family_id", rsd), F.lit(1)).cast("long").alias("n_families_est"))
+        .agg(distinct("family_id", bits).alias("n_families_est"))
     )
 
 
-def approx_meta_stats(families: DataFrame, assignees: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_meta_stats(families: DataFrame, assignees: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated family and company totals with the exact filing-year range."""
-    companies = assignees.select(F.approx_count_distinct("name", rsd)).scalar()
+    companies = assignees.select(distinct("name", bits)).scalar()
     return families.agg(
-        F.approx_count_distinct("family_id", rsd).cast("long").alias("total_families"),
+        distinct("family_id", bits).alias("total_families"),
         F.min("filing_year").cast("int").alias("year_min"),
         F.max("filing_year").cast("int").alias("year_max"),
-    ).select("total_families", companies.cast("long").alias("total_companies"), "year_min", "year_max")
+    ).select("total_families", companies.alias("total_companies"), "year_min", "year_max")
 
 
-def approx_trend_country(matching_bridge: DataFrame, k: int = 15, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_trend_country(matching_bridge: DataFrame, k: int = 15, bits: int = SKETCH_BITS) -> DataFrame:
     """Leading applicant countries by estimated distinct matching families."""
     return (
         matching_bridge.groupBy(F.col("country_code").alias("label"))
-        .agg(F.approx_count_distinct("family_id", rsd).alias("n"))
+        .agg(distinct("family_id", bits).alias("n"))
         .orderBy(F.desc("n"), F.asc("label"))
         .limit(k)
     )

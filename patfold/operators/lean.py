@@ -68,8 +68,12 @@ def fractional_cube(family: DataFrame, field_weights: DataFrame, applicant_weigh
 
 
 def top_fields_fractional(field_weights: DataFrame, fields: DataFrame, k: int = 8) -> DataFrame:
-    """Fields ranked by summed weight, rounded half away from zero before ranking."""
-    sums = field_weights.groupBy("field_number").agg(F.round(F.sum("weight"), 0).alias("n"))
+    """Fields ranked by summed weight, rounded half away from zero before ranking.
+
+    Sums of fractions differ in their last digits with the order of addition;
+    rounding to nine places first makes exact halves go one way.
+    """
+    sums = field_weights.groupBy("field_number").agg(F.round(F.round(F.sum("weight"), 9), 0).alias("n"))
     return (
         sums.join(F.broadcast(fields.select("field_number", "field_name")), "field_number", "left")
         .select(F.col("field_number").cast("int"), "field_name", F.col("n").cast("double"))
@@ -78,14 +82,15 @@ def top_fields_fractional(field_weights: DataFrame, fields: DataFrame, k: int =
     )
 
 
-def field_trend_fractional(cube: DataFrame) -> DataFrame:
-    """Fractional families per earliest filing year and field, summed over applicant countries.
+def field_trend_fractional(family: DataFrame, field_weights: DataFrame) -> DataFrame:
+    """Fractional families per earliest filing year and field.
 
-    Reads the year-field-country cube, so only families with an applicant
-    country contribute; each contributes 1 in total across all its cells.
+    Each family with a field contributes 1 in total, with or without an
+    applicant country.
     """
-    return cube.groupBy("earliest_filing_year", "field_number").agg(
-        F.sum("families_fractional").alias("families_fractional")
+    years = family.select("family_id", "earliest_filing_year")
+    return years.join(field_weights, "family_id").groupBy("earliest_filing_year", "field_number").agg(
+        F.sum("weight").alias("families_fractional")
     )
 
 

@@ -143,7 +143,8 @@ def lean_append_load(
 
 def field_trend_fractional(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:
     """Fractional family counts per earliest filing year and technology field."""
-    return lean.field_trend_fractional(fractional_cube(spark, source_dir, y0, y1))
+    fams = _lean_once(spark, source_dir, y0, y1)
+    return lean.field_trend_fractional(fams, lean.lean_field_weights(fams, concordance(spark, source_dir)))
 
 
 def country_field_specialisation(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:

@@ -88,8 +88,8 @@ LEAN_SQL = {
 
 FIELD_TREND_FRACTIONAL_SQL = _with(PUB, LEAN, RULES, _CLASSIFY_LEAN, FIELD_WEIGHTS) + """
 SELECT l.earliest_filing_year, CAST(f.field_number AS INTEGER) AS field_number,
-  sum(f.weight * a.weight) AS families_fractional
-FROM lean l JOIN field_weights f USING (family_id) JOIN app_weights a USING (family_id)
+  sum(f.weight) AS families_fractional
+FROM lean l JOIN field_weights f USING (family_id)
 GROUP BY ALL"""
 
 LEAN_SQL["field_trend_fractional"] = FIELD_TREND_FRACTIONAL_SQL

@@ -16,21 +16,22 @@ def parsed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return sheet_rows(read_workbook_files(spark, source_dir))
 
 
-def report_skipped(rows: DataFrame, show: int = 20) -> int:
-    """Print the files that lack a Results sheet; returns how many there are."""
-    skipped = rows.where(~F.col("has_sheet")).select("path")
-    n = skipped.count()
-    if n:
-        print(f"{n} workbook file(s) without a 'Results' sheet skipped")
-        for row in skipped.orderBy("path").limit(show).collect():
-            print(f"  skipped {row['path']}")
-    return n
-
-
-def read_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ordered rows of the Results sheet of every workbook; files without one are reported."""
-    rows = parsed_rows(spark, source_dir)
-    report_skipped(rows)
+def skipped_files(rows: DataFrame) -> DataFrame:
+    """``path`` and ``problem`` of every file that gave no rows."""
+    return rows.where(~F.col("has_sheet")).select("path", "problem")
+
+
+def read_workbooks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ordered rows of the Results sheet of every workbook.
+
+    Files are read once, into the tables ``sheet_rows`` and ``skipped_file``
+    below ``out_dir``.  The latter names each file without rows, and why.
+    """
+    ts = storage.new_version(spark, out_dir or fresh_dir(spark, "workbooks"))
+    rows = ts.write("sheet_rows", parsed_rows(spark, source_dir))
+    skipped = ts.write("skipped_file", skipped_files(rows)).count()
+    ts.publish({"unit": "sheet row", "skipped_files": skipped})
+    print(f"{skipped} workbook file(s) skipped; table skipped_file says why")
     return rows.where("has_sheet").select("path", "row_no", "cells")
 
 
@@ -68,7 +69,7 @@ def load(spark: SparkSession, files: DataFrame, out_dir: str) -> storage.TableSe
     """
     ts = storage.new_version(spark, out_dir)
     rows = ts.write("sheet_rows", sheet_rows(files))
-    skipped = report_skipped(rows)
+    skipped = ts.write("skipped_file", skipped_files(rows)).count()
     records = ops.assign_records(rows)
     latest = ops.latest_records(records)
     values = ops.union_exports(records, ops.header_union(rows))

@@ -158,7 +158,7 @@ def year_counts_step(log: BatchLog, y0: int, y1: int):
             moves.select(year(F.col("new_date")).alias("filing_year"), F.lit(1).cast("long").alias("families"))
         ).where(F.col("filing_year").between(y0, y1))
         prev = log.read("year_counts", YEAR_COUNTS, upto=batch_id - 1)
-        prev = prev.where(F.col(BATCH) == prev.select(F.max(BATCH)).scalar()).drop(BATCH)
+        prev = prev.where(F.col(BATCH) == batch_id - 1).drop(BATCH)
         counts = prev.unionByName(deltas).groupBy("filing_year").agg(F.sum("families").cast("long").alias("families"))
         log.write("year_counts", batch_id, counts.where(F.col("families") > 0))
         log.commit(batch_id)
@@ -181,7 +181,8 @@ def stream_year_counts(
     moves = year_moves(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch))
     run(moves, year_counts_step(log, y0, y1), f"{log.root}/_checkpoint")
     counts = log.read("year_counts", YEAR_COUNTS)
-    last = counts.where(F.col(BATCH) == counts.select(F.max(BATCH)).scalar()).drop(BATCH)
+    # A batch that leaves no family in range has no rows, so the last batch is taken from the commits.
+    last = counts.where(F.col(BATCH) == F.lit(log.last_committed())).drop(BATCH)
     return last.rollup("filing_year").agg(F.sum("families").cast("long").alias("families")).where(
         F.col("families").isNotNull()
     )

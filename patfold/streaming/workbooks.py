@@ -10,11 +10,12 @@ from patfold import schemas
 from patfold.operators import workbooks as ops
 from patfold.session import fresh_dir
 from patfold.sources.tables import table_path
-from patfold.plans.workbooks import report_skipped
 from patfold.sources.workbooks import sheet_rows
 from patfold.streaming.log import BATCH, BatchLog, run, stream_path
 
-FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("has_sheet", T.BooleanType())])
+FILES = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("has_sheet", T.BooleanType()), T.StructField("problem", T.StringType()),
+])
 STARTS = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("row_no", T.IntegerType()),
     T.StructField("publication_number", T.StringType()),
@@ -33,8 +34,7 @@ def workbook_step(log: BatchLog):
         seen = log.read("file", FILES, upto=batch_id - 1).select("path")
         fresh = files.select("path", "content").join(seen, "path", "left_anti")
         rows = sheet_rows(fresh).persist()
-        log.write("file", batch_id, rows.select("path", "has_sheet").distinct())
-        report_skipped(rows)
+        log.write("file", batch_id, rows.select("path", "has_sheet", "problem").distinct())
         records = ops.assign_records(rows)
         log.write("start", batch_id, records.where("is_start").select(
             "path", "row_no", "publication_number", ops.record_values(F.col("names"), F.col("cells")).alias("own")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patfold.operators import workbooks as ops
 from patfold.plans import workbooks
-from patfold.sources.workbooks import parse_sheet, sheet_rows
+from patfold.sources.workbooks import WorkbookError, column_number, read_sheet, sheet_rows
 from patfold.streaming.workbooks import stream_vendor_workbooks
 from tests.fixtures import golden_workbooks, write_source, xlsx
 
@@ -17,10 +17,26 @@ def source(spark, tmp_path_factory):
     return write_source(spark, str(tmp_path_factory.mktemp("books")), workbook_files=golden_workbooks())
 
 
-def test_parse_shared_inline_and_sparse():
-    rows = parse_sheet(xlsx([["a", None, "c"], [None, 1.5]], shared=False))
-    assert rows == [["a", None, "c"], [None, "1.5"]]
-    assert parse_sheet(xlsx([["x"]], sheet="Other")) is None
+def test_reads_shared_inline_and_sparse_cells():
+    assert read_sheet(xlsx([["a", None, "c"], [None, 1.5]], shared=False)) == [["a", None, "c"], [None, "1.5"]]
+    assert read_sheet(xlsx([["a", None, "c"], ["a"]])) == [["a", None, "c"], ["a"]]
+
+
+def test_column_letters():
+    assert [column_number(x) for x in ("", "A", "Z", "AA", "AZ", "BA", "ZZ", "AAA")] == [0, 1, 26, 27, 52, 53, 702, 703]
+
+
+def test_every_skipped_file_is_named_with_its_reason(spark, tmp_path):
+    good = xlsx([["", "Title"], ["1.", "Lamp"]])
+    # Made-up damage: a cut file, no file at all, and 25 files without the sheet.
+    files = [("/good", good), ("/cut", good[: len(good) // 2]), ("/none", None)]
+    files += [(f"/other{k:02}", xlsx([["x"]], sheet="Other")) for k in range(25)]
+    rows = sheet_rows(spark.createDataFrame([(p, c and bytearray(c)) for p, c in files], "path string, content binary"))
+    problems = {r.path: r.problem for r in workbooks.skipped_files(rows).collect()}
+    assert problems == {"/cut": "not a workbook", "/none": "not a workbook"} | {f"/other{k:02}": "no sheet named Results" for k in range(25)}
+    assert rows.where("has_sheet").count() == 2
+    with pytest.raises(WorkbookError):
+        read_sheet(b"")
 
 
 def test_headers(spark):
@@ -32,6 +48,19 @@ def test_headers(spark):
     assert names == ["col_0", "title", "title_1", "pub_date", "ipc_code_s"]
 
 
+@pytest.mark.parametrize(
+    ("header", "names"),
+    [
+        (["", "Title", "title ", "Title 1"], ["col_0", "title", "title_1", "title_1_1"]),
+        (["**", "A--B", "Übersicht"], ["col_0", "a_b", "bersicht"]),
+        ([None, None, "col 1"], ["col_0", "col_1", "col_1_1"]),
+    ],
+)
+def test_header_names_are_safe_and_unique(spark, header, names):
+    row = spark.createDataFrame([(header,)], "header array<string>")
+    assert row.select(ops.header_names()).first()[0] == names
+
+
 def test_records_and_latest(spark, source):
     recs = {(r.path[-6], r.row_no): (r.publication_number, r.is_start)
             for r in workbooks.assign_records(spark, source).collect()}

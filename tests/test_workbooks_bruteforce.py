@@ -1,77 +1,51 @@
-"""The workbook pipeline against a plain sequential Python walk over the same files."""
+"""Records of the workbooks in the test data, found by looking at the sheets directly."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from patfold.plans import workbooks
-from patfold.sources.workbooks import parse_sheet
+from patfold.sources.workbooks import WorkbookError, read_sheet
 from tests.conftest import data
 
 SOURCE = data("sf0.01")
 
 
-def _names(header):
-    taken = []
-    for i, h in enumerate(header):
-        base = re.sub(r"[^a-z0-9]+", "_", (h or "").lower()).strip("_") or f"col_{i}"
-        name, k = base, 0
-        while name in taken:
-            k += 1
-            name = f"{base}_{k}"
-        taken.append(name)
-    return taken
-
-
 @pytest.fixture(scope="module")
-def walked(spark):
-    files = spark.read.parquet(f"{SOURCE}/workbook_files.parquet").orderBy("path").collect()
-    sheets, records = {}, []
-    for f in files:
-        rows = parse_sheet(bytes(f.content))
-        if rows is None:
-            continue
-        sheets[f.path] = rows
-        names = _names(rows[0])
-        pub_i = names.index("publication_number") if "publication_number" in names else None
-        current = None
-        for n, cells in enumerate(rows[1:], 2):
-            first = cells[0] if cells else None
-            if first:
-                current = cells[pub_i] if pub_i is not None and pub_i < len(cells) else None
-                current = current or None
-            if current:
-                records.append((f.path, n, current, bool(first)))
-    return sheets, records
+def sheets(spark):
+    found = {}
+    for file in spark.read.parquet(f"{SOURCE}/workbook_files.parquet").collect():
+        try:
+            found[file.path] = read_sheet(bytes(file.content))
+        except WorkbookError as error:
+            assert str(error) == "no sheet named Results"
+    return found
 
 
-def test_rows_match(spark, walked):
-    sheets, _ = walked
+@pytest.fixture(scope="module")
+def records(sheets):
+    """``(path, row_no, publication number, is_start)`` of all rows that belong to a record with a number."""
+    found = []
+    for path, rows in sheets.items():
+        at = rows[0].index("Publication number")
+        starts = [n for n, cells in enumerate(rows) if n and cells and cells[0]]
+        for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+            number = dict(enumerate(rows[start])).get(at)
+            if number:
+                found += [(path, n + 1, number, n == start) for n in range(start, end)]
+    return found
+
+
+def test_rows_match(spark, sheets):
     got = {(r.path, r.row_no): list(r.cells) for r in workbooks.read_workbooks(spark, SOURCE).collect()}
-    want = {(p, n): cells for p, rows in sheets.items() for n, cells in enumerate(rows, 1)}
-    assert got == want
-
-
-def test_headers_match(spark, walked):
-    sheets, _ = walked
-    got = {(r.path, r.position): r.name for r in workbooks.workbook_headers(spark, SOURCE).collect()}
-    want = {(p, i): name for p, rows in sheets.items() for i, name in enumerate(_names(rows[0]))}
-    assert got == want
+    assert got == {(path, n): cells for path, rows in sheets.items() for n, cells in enumerate(rows, 1)}
 
 
-def test_records_match(spark, walked):
-    _, records = walked
-    got = sorted(tuple(r) for r in workbooks.assign_records(spark, SOURCE).collect())
-    assert got == sorted(records)
+def test_records_match(spark, records):
+    assert sorted(tuple(r) for r in workbooks.assign_records(spark, SOURCE).collect()) == sorted(records)
 
 
-def test_latest_match(spark, walked):
-    _, records = walked
-    want = {}
-    for path, n, pub, start in sorted(records):
-        if start:
-            want[pub] = (path, n)
+def test_latest_match(spark, records):
+    latest = {number: (path, n) for path, n, number, start in sorted(records) if start}
     got = {r.publication_number: (r.path, r.row_no) for r in workbooks.latest_records(spark, SOURCE).collect()}
-    assert got == want
+    assert got == latest
