@@ -115,7 +115,7 @@ def test_standard_export_file_format(spark, source, tmp_out):
     export.export_standard_csv(spark, source, out_dir=tmp_out)
     import glob
 
-    (part,) = glob.glob(f"{tmp_out}/standard/part-*.csv")
+    (part,) = glob.glob(f"{tmp_out}/standard-*/part-*.csv")
     raw = open(part, "rb").read()
     assert raw.startswith(b"family_id,publication_number,application_number,")
     assert b"\r\n" in raw and b"\n" not in raw.replace(b"\r\n", b"")
