@@ -10,23 +10,33 @@ from them:
    whose anchor is unique is unique.  About one byte in 75 starts an anchor.
 2. The windows of an anchor overlap.  Repeated anchors are grouped by all that
    their windows hold; where that repeats, all these windows do.
-3. Only where surroundings differ, at the edges of copies, are windows compared
-   one by one.
+3. Where surroundings differ, at the edges of copies, the windows of an anchor are
+   taken in blocks of eight.  The bytes that all eight share are their core, and
+   a block whose core is unique has no repeated window.  The others are grouped
+   once more by all that they hold.
+4. Only blocks that have the same core in different surroundings are compared
+   window by window.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patfold.llm.cuckoo import SharedFilter
-from patfold.llm.text import Texts, annotate, mix, running, span_hashes, summarise
+from patfold.llm.text import Texts, annotate, running, span_hashes, summarise
 from patfold.session import checkpoint
 
 GRAM_BYTES = 50
 
+#: Windows in a block: a window is its block's core and 7 bytes at the sides, which fit a long.
+BLOCK = 8
+
+#: The k-th window from the end of a block has k bytes before the core, and the others after it.
+_BEFORE, _AFTER = "before & (shiftleft(1L, 8 * ({0})) - 1L)", "shiftright(after, 8 * ({0}))"
+
 
 def remove_repeated_passages(docs: DataFrame, keep: list[str], length: int = 200) -> DataFrame:
     """``row`` (the ``keep`` columns), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary) of every document.
@@ -65,46 +75,79 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _repeated_starts(source: DataFrame, length: int) -> DataFrame:
     """``(document, first, last)``: ranges of bytes at which a repeated string of ``length`` bytes starts."""
-    anchors = _anchors(source, length)
-    grams = SharedFilter(checkpoint(anchors.groupBy("gram").count().where("count > 1").select("gram")))
-    anchors = checkpoint(grams.members(anchors, "gram"))
-    alike = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min("document").alias("one"))
-    kinds = alike.groupBy("gram").agg(F.count("*").alias("kinds"))
-    judged = anchors.join(alike.join(kinds, "gram").where("n > 1 or kinds > 1"), ["gram", "around"])
-    # Of anchors with equal surroundings, one stands for all when others are compared with them.
-    judged = checkpoint(judged.select("document", "first", "last", F.expr("n > 1").alias("whole"), F.expr("kinds > 1 and document = one").alias("edge")))
-    edges = judged.where("edge").groupBy("document").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
-    edges = checkpoint(edges)
+    anchors = checkpoint(_compare(_anchors(source, length), "gram").drop("gram"))
+    lists = [F.collect_list(c).alias(c) for c in ("first", "last", "anchor")]
+    edges = checkpoint(anchors.where("edge").groupBy("document").agg(*lists))
     texts = SharedFilter(edges.select("document")).members(source.select("document", "text"), "document")
-    compared = _windows(texts.join(edges, "document"), length)
-    again = (F.count("*").over(Window.partitionBy("window")) > 1) | F.col("known")
-    found = compared.withColumn("again", again).where("again").select("document", "first", F.col("first").alias("last"))
-    return judged.where("whole").select("document", "first", "last").union(found)
+    blocks = checkpoint(_blocks(texts.join(edges, "document"), length))
+    sides = F.expr(f"xxhash64(core, skipped, last - first, {_BEFORE.format('skipped + last - first')}, {_AFTER.format('skipped')})")
+    blocks = checkpoint(_compare(blocks.withColumn("around", sides), "core"))
+    windows = _windows(blocks.where("edge"))
+    repeated = windows.groupBy("window").count().where("count > 1")
+    found = windows.join(repeated, "window", "left_semi").select("document", "first", F.col("first").alias("last"))
+    whole = [parts.where("whole").select("document", "first", "last") for parts in (anchors, blocks)]
+    return whole[0].union(whole[1]).union(found)
+
+
+def _compare(parts: DataFrame, key: str) -> DataFrame:
+    """Parts whose ``key`` repeats, with ``whole`` and ``edge``.
+
+    All windows of a ``whole`` part repeat, as all ``around`` its key does.  An
+    ``edge`` part has to be compared with parts of the same key in other
+    surroundings; one stands for all that have equal ones.
+    """
+    keys = SharedFilter(checkpoint(parts.groupBy(key).count().where("count > 1").select(key)))
+    parts = checkpoint(keys.members(parts, key))
+    part = F.xxhash64("document", "first")
+    alike = parts.groupBy(key, "around").agg(F.count("*").alias("n"), F.min(part).alias("one"))
+    kinds = alike.groupBy(key).agg(F.count("*").alias("kinds"))
+    judged = parts.join(alike.join(kinds, key).where("n > 1 or kinds > 1"), [key, "around"])
+    judged = judged.withColumn("whole", F.col("n") > 1).withColumn("edge", (F.col("kinds") > 1) & (part == F.col("one")))
+    return judged.drop("around", "n", "one", "kinds")
 
 
-def _windows(texts: DataFrame, length: int) -> DataFrame:
-    """Windows that start in the ranges of each text, as ``(window, document, first, known)``.
+def _blocks(texts: DataFrame, length: int) -> DataFrame:
+    """Cut the windows of each anchor into blocks, by their distance from the anchor.
 
-    Windows that repeat within a piece are ``known`` to.  One of them keeps its
-    hash and the others get keys of their own, so that very common windows
-    don't meet in one task.
+    ``before`` and ``after`` are the bytes at the sides of the core; ``skipped``
+    windows at the end of a block belong to another anchor.
     """
 
     def scan(texts: Texts, piece: pa.RecordBatch) -> dict:
-        starts = np.flatnonzero(_mark(texts, piece, 1))
-        windows = span_hashes(texts.data, starts, starts + length)
-        _, one, group, n = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
-        owner = texts.owners(starts)
-        documents = piece.column("document").take(pa.array(owner))
-        offsets = starts - texts.bounds[owner]
-        own = mix(documents.to_numpy().view(np.uint64) + mix(offsets.astype(np.uint64)))
-        own[one] = windows[one]
+        base = np.repeat(texts.bounds[:-1], piece.column("first").value_lengths().to_numpy())
+        first, last, anchor = (base + piece.column(c).flatten().to_numpy() for c in ("first", "last", "anchor"))
+        least = (anchor - last) // BLOCK
+        n_blocks = (anchor - first) // BLOCK - least + 1
+        of = np.repeat(np.arange(len(base)), n_blocks)
+        core = anchor[of] - BLOCK * (least[of] + np.arange(len(of)) - running(n_blocks)[of])
+        first, last = np.maximum(first[of], core - BLOCK + 1), np.minimum(last[of], core)
+        core_end = core - BLOCK + 1 + length
+        owner = texts.owners(first)
         return {
-            "window": pa.array(own.view(np.int64)), "document": documents,
-            "first": pa.array(offsets.astype(np.int32)), "known": pa.array(n[group] > 1),
+            "core": pa.array(span_hashes(texts.data, core, core_end).view(np.int64)),
+            "document": piece.column("document").take(pa.array(owner)),
+            "first": pa.array((first - texts.bounds[owner]).astype(np.int32)),
+            "last": pa.array((last - texts.bounds[owner]).astype(np.int32)), "skipped": pa.array((core - last).astype(np.int32)),
+            "before": pa.array(_side(texts.data, core - BLOCK + 1)), "after": pa.array(_side(texts.data, core_end)),
         }
 
-    return summarise(texts, scan, "window long, document long, first int, known boolean", 1 << 20)
+    schema = "core long, document long, first int, last int, skipped int, before long, after long"
+    return summarise(texts, scan, schema, 1 << 20)
+
+
+def _side(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The bytes from each start on, one fewer than a block has windows, as a number."""
+    number = np.zeros(len(start), np.int64)
+    for k in range(BLOCK - 1):
+        number = number << 8 | data[np.clip(start + k, 0, len(data) - 1)]
+    return number
+
+
+def _windows(blocks: DataFrame) -> DataFrame:
+    """``(window, document, first)`` for each window of the blocks; equal windows have equal hashes."""
+    listed = blocks.withColumn("start", F.explode(F.sequence("first", "last"))).withColumn("k", F.expr("skipped + last - start"))
+    window = F.expr(f"xxhash64(core, k, {_BEFORE.format('k')}, {_AFTER.format('k')})")
+    return listed.select(window.alias("window"), "document", F.col("start").alias("first"))
 
 
 def _mark(texts: Texts, piece: pa.RecordBatch, width: int) -> np.ndarray:
@@ -146,6 +189,8 @@ def _anchors(source: DataFrame, length: int) -> DataFrame:
             "document": piece.column("document").take(pa.array(owner)),
             "first": pa.array((first - texts.bounds[owner]).astype(np.int32)),
             "last": pa.array((last - texts.bounds[owner]).astype(np.int32)),
+            "anchor": pa.array((anchors - texts.bounds[owner]).astype(np.int32)),
         }
 
-    return summarise(source.select("document", "text"), scan, "gram long, around long, document long, first int, last int")
+    schema = "gram long, around long, document long, first int, last int, anchor int"
+    return summarise(source.select("document", "text"), scan, schema)
