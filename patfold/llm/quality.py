@@ -41,17 +41,16 @@ class References:
     words: np.ndarray
 
 
-def language_references(docs: DataFrame, common_words: int = 200, least_share: float = 0.0005) -> References:
+def language_references(docs: DataFrame, common_words: int = 200) -> References:
     """Count character classes and common words of each ``lang`` over all documents.
 
     The vocabulary joins the ``common_words`` most frequent words of each
-    language.  A word that makes up ``least_share`` of a language does so in some
-    piece of its text too, so each piece only reports such words.  Documents
-    without a language are left out; without any there is no reference.
+    language.  Documents without a language are left out; without any there is
+    no reference.
     """
     known = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang is not null and text is not null")
 
-    def frequent(texts: Texts, piece: pa.RecordBatch) -> dict:
+    def count_words(texts: Texts, piece: pa.RecordBatch) -> dict:
         langs, group = _groups(piece.column("lang"))
         starts, ends = texts.spans(NOT_SPACE[texts.data])
         words = span_hashes(LOWER[texts.data], starts, ends)
@@ -59,15 +58,14 @@ def language_references(docs: DataFrame, common_words: int = 200, least_share: f
         found: dict = {"lang": [], "word": [], "n": []}
         for k, lang in enumerate(langs):
             word, n = np.unique(words[owner == k], return_counts=True)
-            often = n >= least_share * n.sum()
-            found["lang"] += [lang] * int(often.sum())
-            found["word"].append(word[often].view(np.int64))
-            found["n"].append(n[often])
+            found["lang"] += [lang] * len(word)
+            found["word"].append(word.view(np.int64))
+            found["n"].append(n)
         return found | {"word": pa.array(np.concatenate(found["word"])), "n": pa.array(np.concatenate(found["n"]), pa.int64())}
 
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    frequent_words = summarise(known, frequent, "lang string, word long, n long", COUNTED_BYTES).groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rows = frequent_words.withColumn("rank", rank).where(F.col("rank") <= common_words).select("word").distinct().collect()
+    word_counts = summarise(known, count_words, "lang string, word long, n long", COUNTED_BYTES).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    rows = word_counts.withColumn("rank", rank).where(F.col("rank") <= common_words).select("word").distinct().collect()
     vocabulary = np.sort(np.array([row[0] for row in rows], np.int64).view(np.uint64))
 
     def count(texts: Texts, piece: pa.RecordBatch) -> dict:
