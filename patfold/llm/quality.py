@@ -4,7 +4,9 @@ Base rules catch documents that are too short or repeat themselves.  The
 remaining ones are compared with their likely language: a document's
 histograms of character classes and of common words are measured against the
 histograms of every language in the corpus by Jensen-Shannon distance.
-Symbol soup, shouting, and word lists lie far from all languages.
+Symbol soup, shouting, and word lists lie far from all languages.  Short texts
+lie off by chance too, the more the shorter they are, so a distance counts only
+beyond what texts of that length reach at random.
 """
 
 from __future__ import annotations
@@ -28,17 +30,25 @@ _CLASS = np.full(256, 5, np.int64)
 _CLASS[97:123], _CLASS[65:91], _CLASS[48:58], _CLASS[~NOT_SPACE], _CLASS[list(b".,;:?'\"-()")], _CLASS[128:] = 0, 1, 2, 3, 4, 6
 N_CLASSES = 7
 
+#: Numbers of words for which chance distances are drawn; those between are interpolated.
+LENGTHS = np.round(20 * 2 ** np.arange(0, 10, 0.5)).astype(int)
+
 #: Text bytes counted at once for the references; few large counts are cheaper to add up.
 COUNTED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class References:
-    """Histograms of every language over character classes and over one common vocabulary."""
+    """Histograms of every language over character classes and over one common vocabulary.
+
+    ``chance`` has, for every language and each of ``LENGTHS``, the word distance
+    that texts of so many random words of the language hardly ever exceed.
+    """
 
     vocabulary: np.ndarray
     classes: np.ndarray
     words: np.ndarray
+    chance: np.ndarray
 
 
 def language_references(docs: DataFrame, common_words: int = 200) -> References:
@@ -81,7 +91,24 @@ def language_references(docs: DataFrame, common_words: int = 200) -> References:
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "n"))).alias("counts"))
     )
     table = np.array([row[0] for row in sums.select("counts.n").collect()], float).reshape(-1, N_CLASSES + len(vocabulary) + 1)
-    return References(vocabulary, _shares(table[:, :N_CLASSES]), _shares(table[:, N_CLASSES:]))
+    words = _shares(table[:, N_CLASSES:])
+    return References(vocabulary, _shares(table[:, :N_CLASSES]), words, _chance_distances(words))
+
+
+def _chance_distances(references: np.ndarray, draws: int = 100, deviations: float = 8) -> np.ndarray:
+    """Mean distance of random texts to the language they are drawn from, plus some standard deviations.
+
+    Real texts repeat their words and may mix languages, so they spread about
+    twice as wide as random ones.
+    """
+    rng = np.random.default_rng(0)
+    limits = np.zeros((len(references), len(LENGTHS)))
+    for k, q in enumerate(references):
+        q = q[q > 0]
+        for j, n in enumerate(LENGTHS):
+            distances, _ = _nearest(rng.multinomial(n, q, draws), q[None])
+            limits[k, j] = distances.mean() + deviations * distances.std()
+    return limits
 
 
 def _groups(column: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -99,7 +126,9 @@ def measure(
     ``n_symbols``: characters of ``#*$%&|<>``; ``n_dup_lines``: lines with a word
     that equal an earlier line; ``n_repeat_words``: words in runs of ``window``
     words that occur twice or more; ``class_distance``, ``word_distance``: to the
-    nearest language, null without references or words.  A null text has no words.
+    nearest language, null without references or words; ``chance_distance``: the
+    word distance that a text of that language and length may have by chance.  A
+    null text has no words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(references)
 
@@ -111,14 +140,18 @@ def measure(
         chars = totals(NOT_SPACE[data] & ((data & 0xC0) != 0x80), bounds)
         columns = [n_words, chars, totals(_SYMBOL[data], bounds), _repeated_lines(texts, starts)]
         columns.append(_repeated_words(span_hashes(data, starts, ends), first, window))
-        distances = [np.full(len(texts), np.nan)] * 2
+        distances = [np.full(len(texts), np.nan)] * 3
         known = shared.value
         if known is not None and len(known.classes):
             classes, words = _histograms(texts, known.vocabulary)
-            distances = [_nearest(classes, known.classes), _nearest(words, known.words)]
+            word_distance, lang = _nearest(words, known.words)
+            chance = np.zeros(len(texts))
+            for k, limits in enumerate(known.chance):
+                chance[lang == k] = np.interp(np.log(np.maximum(n_words[lang == k], 1)), np.log(LENGTHS), limits)
+            distances = [_nearest(classes, known.classes)[0], word_distance, chance]
         return [pa.array(x.astype(np.int64)) for x in columns] + [pa.array(x, mask=np.isnan(x) | (n_words == 0)) for x in distances]
 
-    return annotate(docs, scan, f"{STATISTICS}, class_distance double, word_distance double", keep)
+    return annotate(docs, scan, f"{STATISTICS}, class_distance double, word_distance double, chance_distance double", keep)
 
 
 def base_failed(min_words: int = 20, repeat_percent: int = 30):
@@ -127,15 +160,16 @@ def base_failed(min_words: int = 20, repeat_percent: int = 30):
 
 
 def diverges(
-    max_class_distance: float = 0.26, min_words: int = 50, max_word_distance: float = 0.42, min_common_words: int = 300
+    max_class_distance: float = 0.26, min_words: int = 50, max_word_distance: float = 0.42, min_common_words: int = 20
 ):
     """True for documents that lie far from every language.
 
     Histograms of short texts vary by chance.  So character classes are only
-    judged from ``min_words`` words on, and common words from ``min_common_words``.
+    judged from ``min_words`` words on.  Common words are judged from
+    ``min_common_words`` on, where the distance must also exceed what chance explains.
     """
     odd_classes = (F.col("n_words") >= min_words) & (F.col("class_distance") > max_class_distance)
-    odd_words = (F.col("n_words") >= min_common_words) & (F.col("word_distance") > max_word_distance)
+    odd_words = (F.col("n_words") >= min_common_words) & (F.col("word_distance") > F.greatest(F.lit(max_word_distance), "chance_distance"))
     return F.coalesce(odd_classes, F.lit(False)) | F.coalesce(odd_words, F.lit(False))
 
 
@@ -182,20 +216,22 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(1, keepdims=True), 1)
 
 
-def _nearest(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row to the nearest reference.
+def _nearest(counts: np.ndarray, references: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Jensen-Shannon distance (0 to 1) of each row to the nearest reference, and which one that is.
 
     Most counts of a text are zero, so terms are computed for the others only.
     """
     row, column = np.nonzero(counts)
     p = counts[row, column] / counts.sum(1)[row]
     own = np.bincount(row, _plogp(p), len(counts))
-    best = np.full(len(counts), np.inf)
-    for q in references:
+    best, which = np.full(len(counts), np.inf), np.zeros(len(counts), np.int64)
+    for k, q in enumerate(references):
         halves = _plogp(q / 2)
         both = halves.sum() + np.bincount(row, _plogp((p + q[column]) / 2) - halves[column], len(counts))
-        best = np.minimum(best, (own + _plogp(q).sum()) / 2 - both)
-    return np.sqrt(np.clip(best, 0, 1))
+        divergence = (own + _plogp(q).sum()) / 2 - both
+        which[divergence < best] = k
+        best = np.minimum(best, divergence)
+    return np.sqrt(np.clip(best, 0, 1)), which
 
 
 def _plogp(p: np.ndarray) -> np.ndarray:

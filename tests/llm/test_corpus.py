@@ -175,6 +175,17 @@ def test_quality_distance_tells_junk_from_prose(spark):
     assert quality.measure(unknown, ["doc_id"], quality.language_references(unknown)).where(quality.diverges()).count() == 0
 
 
+def test_short_keyword_lists_are_told_from_short_prose(spark):
+    rng = random.Random(2)
+    common = ["the", "of", "and", "to", "in", "was", "it", "that", "for", "on"]
+    rare = ["".join(rng.choices("abcdefghilmnoprstu", k=7)) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choice(common if rng.random() < 0.5 else rare) for _ in range(n))
+    made = [(k, prose(30 + k), "en") for k in range(300)] + [(1000 + k, " ".join(rng.sample(rare, 100 + k)), "en") for k in range(5)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    far = quality.measure(docs, ["doc_id"], quality.language_references(docs)).where(quality.diverges())
+    assert sorted(r[0] for r in far.select("row.doc_id").collect()) == [1000, 1001, 1002, 1003, 1004]
+
+
 def test_repeated_passages(docs, rows):
     count = collections.Counter(t[p : p + 200] for _, text, *_ in rows for t in [(text or "").encode()] for p in range(len(t) - 199))
     left = passages.remove_repeated_passages(docs, ["doc_id"])
