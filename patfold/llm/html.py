@@ -29,37 +29,114 @@ _TOKEN = re.compile(
 #: Elements that are never main text, wherever they stand.
 _ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 
-#: Words in an element's class, id or role that say the same.
-_ASIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|footer|header|menu"
-    r"|nav|navbar|navigation|newsletter|notice|promo|related|share|sidebar|social|sponsored|subscribe|complementary|contentinfo)\b",
-    re.IGNORECASE,
-)
+#: Elements named so by a whole class, id or role are most likely not main text either.
+_ASIDE_NAMES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
+    "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "promo", "related", "share", "sidebar", "social",
+    "sponsored", "subscribe", "complementary", "contentinfo",
+}
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
 
 #: Text runs on across these.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
            "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+_BLOCKS = _ASIDE | {"article", "blockquote", "body", "caption", "dd", "div", "dl", "dt", "fieldset", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "html",
+                    "li", "main", "ol", "p", "pre", "section", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _MAIN = ("article", "main")
 
+#: Start tags that end an open element without an end tag of its own, unless one of the last set lies between.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_ENDS_P = _HEADINGS | {
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset", "figcaption", "figure", "footer",
+    "form", "header", "hgroup", "hr", "li", "dd", "dt", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul",
+}
+_SCOPE = {"table", "td", "th", "caption", "object", "marquee", "html"}
+_IMPLIED_ENDS = [
+    (_ENDS_P, {"p"}, _SCOPE | {"button"}),
+    ({"li"}, {"li"}, _SCOPE | {"ul", "ol", "menu", "dir"}),
+    ({"dd", "dt"}, {"dd", "dt"}, _SCOPE | {"dl"}),
+    ({"option", "optgroup"}, {"option"}, {"select"}),
+    ({"optgroup"}, {"optgroup"}, {"select"}),
+    ({"td", "th", "tr", "tbody", "thead", "tfoot"}, {"td", "th", "caption"}, {"table"}),
+    ({"tr", "tbody", "thead", "tfoot"}, {"tr"}, {"table"}),
+    ({"tbody", "thead", "tfoot"}, {"tbody", "thead", "tfoot", "caption"}, {"table"}),
+    ({"body"}, {"head"}, set()),
+]
+_STARTS = {name: [(ends, scope) for starts, ends, scope in _IMPLIED_ENDS if name in starts] for starts, _, _ in _IMPLIED_ENDS for name in starts}
+_TABLE_PARTS = {"table", "caption", "tbody", "thead", "tfoot", "tr", "td", "th"}
+
 
 def page_parts(page: str) -> Iterator[tuple[str, str]]:
-    """Texts as ``("", text)`` and tags as ``("p" or "/p", "")``, without elements that are never main text."""
-    skipped, depth = "", 0
+    """Texts as ``("", text)`` and tags as ``("p" or "/p", "")``, without elements that are never main text.
+
+    An element that only its names speak against stays if it holds most words of
+    the page, as wrappers of the main text do, and no ``article`` or ``main``
+    stands apart from it, as beside a long list of comments.
+    """
+    parts: list[tuple[str, str]] = []
+    words = [0]  # before each part
+    asides: list[tuple[int, bool]] = []  # first part of each, and whether its element is never main text
+    ends: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    n_open: Counter[str] = Counter()
+
+    def close(names: set[str], scope: set[str], end: int) -> None:
+        """End the innermost open element of these names, and all inside it."""
+        if not any(n_open[name] for name in names):
+            return
+        for k in range(len(opened) - 1, -1, -1):
+            if opened[k][0] in names:
+                for name, start in opened[k:]:
+                    n_open[name] -= 1
+                    ends[start] = end
+                del opened[k:]
+                return
+            if opened[k][0] in scope:
+                return
+
     for found in _TOKEN.finditer(page):
         name = (found[3] or "").lower()
         if not name:
-            if not skipped and found[0][:2] not in ("<!", "<?") and not found[1]:
-                yield "", found[0]
-        elif skipped:
-            if name == skipped:
-                depth += -1 if found[2] else 1
-                skipped = skipped if depth else ""
-        elif not found[2] and name not in _VOID and (name in _ASIDE or name not in (*_MAIN, "body", "html") and _ASIDE_NAMES.search(found[4])):
-            skipped, depth = name, 1
-            yield f"{name} aside", ""
+            if found[0][:2] in ("<!", "<?") or found[1]:
+                continue
+            parts.append(("", found[0]))
+            words.append(words[-1] + len(found[0].split()))
+            continue
+        at = len(parts)
+        if found[2]:
+            scope = {"table"} if name in _TABLE_PARTS else _BLOCKS if name in _INLINE else _SCOPE
+            close(_HEADINGS if name in _HEADINGS else {name}, scope - {name}, at + 1)
         else:
-            yield found[2] + name, ""
+            for names, scope in _STARTS.get(name, ()):
+                close(names, scope, at)
+            if name not in _VOID:
+                opened.append((name, at))
+                n_open[name] += 1
+                if name in _ASIDE or name not in (*_MAIN, "body", "html") and _named_aside(found[4]):
+                    asides.append((at, name in _ASIDE))
+        parts.append((found[2] + name, ""))
+        words.append(words[-1])
+
+    done = 0
+    main = next((k for k, (tag, _) in enumerate(parts) if tag in _MAIN), None)
+    for start, never in asides:
+        end = ends.get(start, len(parts))
+        apart = main is not None and (main >= end or ends.get(main, len(parts)) <= start)
+        if start >= done and (never or apart or 2 * (words[end] - words[start]) <= words[-1]):
+            yield from parts[done:start]
+            yield f"{parts[start][0]} aside", ""
+            done = end
+    yield from parts[done:]
+
+
+def _named_aside(attributes: str) -> bool:
+    """Whether a whole class, id or role is a name of asides."""
+    return "=" in attributes and any(
+        not _ASIDE_NAMES.isdisjoint((a or b or c).lower().split())
+        for key, a, b, c in _ATTRIBUTE.findall(attributes)
+        if key.lower() in ("class", "id", "role")
+    )
 
 
 def learn_tag_weights(pages: DataFrame, rare: float = 0.01) -> dict[str, float]:

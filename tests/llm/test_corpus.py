@@ -233,6 +233,22 @@ def test_main_text(spark):
     assert got[91] == got[92] == ""
 
 
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "post category-social", "no-comments entry", "page menu"])
+def test_wrappers_of_the_main_text_stay(wrapper):
+    page = f"<body><nav>Home</nav><div class='{wrapper}'><p>The whole text of this page</div><div class='wide promo'>Buy now</div></body>"
+    assert html.main_text(page, {}, unknown=-1) == "The whole text of this page"
+
+
+def test_long_comments_beside_an_article_go():
+    page = "<article><p>A short text</article><div class=comments>" + "<p>I think so too" * 9 + "</div>"
+    assert html.main_text(page, {}, unknown=-0.1) == "A short text"
+
+
+@pytest.mark.parametrize("aside", ["<p class=promo>Buy", "<ul><li class=share>Send<li>", "<ul><li class=share>Send</ul>", "<table><tr><td id=ad>Buy<td></table>"])
+def test_asides_without_end_tag_end_where_html_ends_them(aside):
+    assert html.main_text(f"<div>{aside}<p>One two three four five six seven eight nine</div>", {}, unknown=-0.1) == "One two three four five six seven eight nine"
+
+
 def test_languages_of_held_out_documents(spark):
     source = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
