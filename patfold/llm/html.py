@@ -45,6 +45,16 @@ _BLOCKS = _ASIDE | {"article", "blockquote", "body", "caption", "dd", "div", "dl
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _MAIN = ("article", "main")
 
+#: All elements of HTML, old ones included; any other name counts as ``custom``.
+_ELEMENTS = frozenset("""
+    a abbr acronym address applet area article aside audio b base basefont bdi bdo bgsound big blink blockquote body br button canvas caption
+    center cite code col colgroup data datalist dd del details dfn dialog dir div dl dt em embed fieldset figcaption figure font footer form
+    frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html i iframe image img input ins isindex kbd keygen label legend li link listing
+    main map mark marquee math menu menuitem meta meter multicol nav nextid nobr noembed noframes noscript object ol optgroup option output p
+    param picture plaintext portal pre progress q rb rp rt rtc ruby s samp script search section select slot small source spacer span strike
+    strong style sub summary sup svg table tbody td template textarea tfoot th thead time title tr track tt u ul var video wbr xmp
+""".split())
+
 #: Start tags that end an open element without an end tag of its own, unless one of the last set lies between.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ENDS_P = _HEADINGS | {
@@ -115,7 +125,7 @@ def page_parts(page: str) -> Iterator[tuple[str, str]]:
                 n_open[name] += 1
                 if name in _ASIDE or name not in (*_MAIN, "body", "html") and _named_aside(found[4]):
                     asides.append((at, name in _ASIDE))
-        parts.append((found[2] + name, ""))
+        parts.append((found[2] + (name if name in _ELEMENTS else "custom"), ""))
         words.append(words[-1])
 
     done = 0
@@ -143,7 +153,8 @@ def learn_tag_weights(pages: DataFrame, rare: float = 0.01) -> dict[str, float]:
     """What each tag adds to a stretch, from all pages with one ``article`` or ``main`` element.
 
     The weight is the log-odds that the tag is inside, zero at most.  If fewer
-    than ``rare`` of them are inside, it ends every stretch.
+    than ``rare`` of them are inside, it ends every stretch.  All elements that
+    HTML doesn't know share one weight, so the table stays small for any pages.
     """
 
     def count(texts: Texts, piece: pa.RecordBatch) -> dict:
@@ -159,10 +170,8 @@ def learn_tag_weights(pages: DataFrame, rare: float = 0.01) -> dict[str, float]:
 
     counted = summarise(pages.select(F.col("html").cast("string").alias("text")), count, "tag string, inside long, total long")
     summed = counted.groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("total").alias("total"))
-    # A tag name that is on no more than a few pages of a large corpus is a slip of the pen.
-    common = summed.orderBy(F.desc("total"), "tag").limit(1000).collect()
     return {
-        r.tag: -inf if r.inside < rare * r.total else min(0.0, log((r.inside + 0.5) / (r.total - r.inside + 0.5))) for r in common
+        r.tag: -inf if r.inside < rare * r.total else min(0.0, log((r.inside + 0.5) / (r.total - r.inside + 0.5))) for r in summed.collect()
     }
 
 

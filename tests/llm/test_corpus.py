@@ -249,6 +249,13 @@ def test_asides_without_end_tag_end_where_html_ends_them(aside):
     assert html.main_text(f"<div>{aside}<p>One two three four five six seven eight nine</div>", {}, unknown=-0.1) == "One two three four five six seven eight nine"
 
 
+def test_weight_of_a_tag_does_not_depend_on_the_number_of_other_names(spark):
+    custom = "".join(f"<x-{k}>a</x-{k}>" for k in range(1200))
+    made = [(k, f"<body><article>{custom * 2}<dfn>b</dfn></article></body>") for k in range(2)]
+    weights = html.learn_tag_weights(spark.createDataFrame(made, "page_id long, html string"))
+    assert {"dfn", "/dfn", "custom", "/custom"} <= set(weights) and len(weights) < 10
+
+
 def test_languages_of_held_out_documents(spark):
     source = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
