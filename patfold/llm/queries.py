@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patfold.llm import decontaminate, html, language, lines, mixing, passages, quality, simhash, tokens, urls
+from patfold.llm import decontaminate, html, language, lines, mixing, passages, quality, simhash, tokens, unwanted, urls
 from patfold.session import checkpoint
 
 
@@ -79,9 +79,6 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 #: Sites with a decision of their own.
 SITES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
-#: Words of a url that tell unwanted pages.
-UNWANTED_WORDS = ["casino", "cheap-pills", "free-porn", "porn", "spam-farm", "viagra", "xxx"]
-
 
 def token_counts(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than 512 tokens.
@@ -95,7 +92,7 @@ def token_counts(spark: SparkSession, source_dir: str, tokenizer_file: str | Non
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url; ``rule`` names site rules only."""
-    rules = urls.site_rules(spark, SITES).union(urls.word_rules(spark, UNWANTED_WORDS))
+    rules = urls.site_rules(spark, SITES).union(unwanted.unwanted_rules(spark))
     judged = urls.judge_urls(_read(spark, source_dir, "pages").select("page_id", "url"), rules)
     site_rule = F.when(F.col("rule").isin([site for site, _ in SITES]), F.col("rule"))
     return judged.select("row.page_id", "host", "path", site_rule.alias("rule"), "verdict")

@@ -1,8 +1,9 @@
 """Judge urls by many pattern rules, running few patterns on each.
 
-Every rule names words that any url it fits must contain.  The rule is filed
+Most rules name words that any url they fit must contain.  Such a rule is filed
 under the one of them that the fewest urls have.  A url looks up only the rules
-filed under its own words, and only the patterns of these are run.
+filed under its own words, and only the patterns of these are run.  The few
+rules without words are tried on every url.
 """
 
 from __future__ import annotations
@@ -28,13 +29,21 @@ def site_rules(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:
     )
 
 
-def word_rules(spark: SparkSession, words: list[str], verdict: str = "block") -> DataFrame:
-    """Rules for words joined by ``-`` anywhere in a url; all site rules outrank them."""
+def word_rules(spark: SparkSession, words: list[str], verdict: str = "block", host_only: bool = False) -> DataFrame:
+    """Rules for words joined by ``-`` anywhere in a url, or in its host; all site rules outrank them."""
     made = spark.createDataFrame([(w,) for w in words], "rule string")
-    pattern = F.concat(F.lit("(?i)(?:^|[^a-z0-9])"), "rule", F.lit("(?:[^a-z0-9]|$)"))
+    before = "(?i)^(?:[^/]*[^a-z0-9/])?" if host_only else "(?i)(?:^|[^a-z0-9])"
+    pattern = F.concat(F.lit(before), "rule", F.lit("(?:[^a-z0-9]|$)"))
     return made.select("rule", F.col("rule").alias("words"), pattern.alias("pattern"), F.lit(verdict).alias("verdict"), F.length("rule").alias("rank"))
 
 
+def host_part_rules(spark: SparkSession, parts: list[str], verdict: str = "block") -> DataFrame:
+    """Rules for patterns that a host contains anywhere, also inside a word; all site rules outrank them."""
+    made = spark.createDataFrame([(p,) for p in parts], "rule string")
+    pattern = F.concat(F.lit("^[^/]*(?:"), "rule", F.lit(")"))
+    return made.select("rule", F.lit("").alias("words"), pattern.alias("pattern"), F.lit(verdict).alias("verdict"), F.length("rule").alias("rank"))
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host in lower case and the path; both empty for null and for urls without ``://``."""
     rest = F.when(F.instr(url, "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
@@ -53,20 +62,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     source = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("row"), F.col("url").cast("string").alias("url"))
     located = source.select("row", host.alias("host"), path.alias("path")).withColumn("site", F.concat("host", "path"))
     sites = located.select("site").distinct()
-    # Rules without words are filed under the empty word, which every url has.
-    words = F.array_distinct(F.concat(F.split(F.lower("site"), "[^a-z0-9]+"), F.array(F.lit(""))))
-    by_word = sites.select("site", F.explode(words).alias("word"))
-    filed = file_rules(rules, by_word)
-    fitting = by_word.join(filed, "word").where(F.expr("site rlike pattern"))
+    by_word = sites.select("site", F.explode(_words("site")).alias("word"))
+    fits, found = F.expr("site rlike pattern"), ["site", "rank", "rule", "verdict"]
+    fitting = by_word.join(file_rules(rules, by_word), "word").where(fits).select(*found)
+    fitting = fitting.union(sites.join(F.broadcast(rules.where(F.size(_words("words")) == 0)), fits).select(*found))
     best = fitting.groupBy("site").agg(F.min(F.struct((-F.col("rank")).alias("rank"), "rule", "verdict")).alias("best"))
     judged = located.join(best.withColumnRenamed("site", "of_site"), F.col("site") == F.col("of_site"), "left")
     return judged.select("row", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 
 def file_rules(rules: DataFrame, by_word: DataFrame) -> DataFrame:
-    """Add to each rule the ``word`` of its own that the fewest urls contain."""
-    words = F.array_distinct(F.array_remove(F.split(F.lower("words"), "[^a-z0-9]+"), ""))
-    listed = rules.select("*", F.explode(F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))).alias("word"))
+    """Add to each rule the ``word`` of its own that the fewest urls contain; rules without words are left out."""
+    listed = rules.select("*", F.explode(_words("words")).alias("word"))
     common = by_word.join(listed.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
     order = Window.partitionBy("rule", "pattern").orderBy(F.coalesce("n", F.lit(0)), "word")
     return listed.join(common, "word", "left").withColumn("place", F.row_number().over(order)).where("place = 1").drop("place", "n")
+
+
+def _words(column: str) -> Column:
+    return F.array_distinct(F.array_remove(F.split(F.lower(column), "[^a-z0-9]+"), ""))

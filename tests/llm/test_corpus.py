@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from patfold.llm import decontaminate, html, language, lines, mixing, passages, quality, simhash, tokens, urls
+from patfold.llm import decontaminate, html, language, lines, mixing, passages, quality, simhash, tokens, unwanted, urls
 from patfold.llm.components import connected_components
 from patfold.llm.cuckoo import CuckooFilter
 
@@ -220,6 +220,15 @@ def test_url_rules(spark):
                    (7, "casino", "block"), (8, "-", "allow"), (9, "example.com/de/", "block"), (9, "example.com/de/", "block")]
 
 
+def test_unwanted_urls_of_all_categories(spark):
+    block = ["https://best-bets.example.com/1", "http://adult.example.org", "http://m.ads.example.net/en", "http://spam.example.com/x", "http://pills24.pills.example.com",
+             "http://a.example.com/online-poker/", "http://mypornsite.example.com/", "http://BestCasino77.example.com/"]
+    allow = ["http://a.example.com/adult-education", "http://pornic.example.com/", "http://a.example.com/how-to-stop-spam", "http://abets.example.com/", "http://socialism.example.com/", "http://roadservice.example.com/"]
+    pages = spark.createDataFrame([(u,) for u in block + allow], "url string")
+    judged = urls.judge_urls(pages, unwanted.unwanted_rules(spark))
+    assert {r[0] for r in judged.where("verdict = 'block'").select("row.url").collect()} == set(block)
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home of many links here</a></nav><div class='ad'>Buy this now</div>{}"
             "<footer>&copy; all rights</footer><script>var t='</p>'</script></body></html>")
