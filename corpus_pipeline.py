@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patfold.llm import decontaminate, lines, mixing, quality, simhash
-from patfold.session import checkpoint, fresh_dir
+from patfold.session import checkpoint, fresh_dir, materialize
 
 
 def _columns(docs: DataFrame, changed: dict | None = None) -> list:
@@ -38,10 +38,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    prints = checkpoint(simhash.fingerprints(docs, ["doc_id"]).select("row.doc_id", "fingerprint"))
-    kept = simhash.near_duplicates(prints).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Ids may be repeated or null, so rows are told apart by a stored number of their own.
+    """
+    number = "near_duplicates_row"
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    prints = checkpoint(simhash.fingerprints(rows, ["doc_id", number]).select("row.*", "fingerprint"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number)).alias("first")
+    groups = simhash.near_duplicates(prints).select("fingerprint", "component")
+    kept = prints.groupBy("fingerprint").agg(first).join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select(f"first.{number}"), number, "left_semi").drop(number)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

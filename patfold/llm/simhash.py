@@ -71,16 +71,20 @@ def fingerprints(docs: DataFrame, keep: list[str], shingle_words: int = 4) -> Da
 
 
 def near_duplicates(prints: DataFrame, max_distance: int = 4, block_members: int = BLOCK_MEMBERS) -> DataFrame:
-    """``(fingerprint, component_id)`` for every fingerprint of ``prints(doc_id, fingerprint)``.
+    """``(fingerprint, component, component_id)`` for every fingerprint of ``prints(doc_id, fingerprint)``.
 
     Fingerprints link if they differ in ``max_distance`` bits or fewer;
-    ``component_id`` is the smallest ``doc_id`` that links lead to.  Equal
+    ``component`` is the smallest fingerprint that links lead to, and
+    ``component_id`` the smallest ``doc_id``, null if all are null.  Equal
     fingerprints are compared once, whatever the number of their documents.
     """
-    nodes = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    nodes = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     masks = choose_masks(*_bit_statistics(nodes), max_distance)
-    components = connected_components(_links(nodes, masks, max_distance, block_members))
-    return nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    components = connected_components(_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), masks, max_distance, block_members))
+    linked = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = linked.select("fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component"))
+    ids = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(ids, "component").select("fingerprint", "component", "component_id")
 
 
 def choose_masks(n: int, together: np.ndarray, max_distance: int) -> list[int]:

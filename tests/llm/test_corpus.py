@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from patfold.llm import decontaminate, html, language, lines, mixing, passages, quality, simhash, tokens, unwanted, urls
 from patfold.llm.components import connected_components
 from patfold.llm.cuckoo import CuckooFilter
@@ -118,6 +119,15 @@ def test_near_fingerprints_are_all_linked(spark, block):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_one_of_near_duplicates_stays_whatever_their_ids(spark):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(4)]
+    made = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (3, texts[3]), (2, texts[3])]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([made[0], made[2], made[4], made[7]])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(k, 0) for k in range(60)}
