@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patfold.llm.cuckoo import CuckooFilter
@@ -34,7 +34,7 @@ KEY = ["key_a", "key_b"]
 
 @dataclass(frozen=True)
 class LineIndex:
-    """References, the repeated lines among them, and one or more filters (``slots``) per ``shard`` of these."""
+    """References, the repeated lines among them, and one filter (``slots``) per ``shard`` of these."""
 
     references: DataFrame
     repeated: DataFrame
@@ -53,8 +53,7 @@ def build_index(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> Line
     references = line_references(docs, min_chars)
     repeated = checkpoint(repeated_lines(references, min_docs))
     n_shards = 1 << (repeated.count() // SHARD_LINES).bit_length()
-    empty = docs.sparkSession.createDataFrame([], "shard long, slots binary")
-    filters = _update_filters(empty, repeated.select(*KEY, F.lit(True).alias("new")), n_shards)
+    filters = _build_filters(repeated.select("key_a", _shard(n_shards)))
     return LineIndex(references, repeated, filters, n_shards, min_docs, min_chars)
 
 
@@ -161,25 +160,46 @@ def _renew(index: LineIndex, references: DataFrame) -> LineIndex:
     repeated = checkpoint(repeated_lines(references, index.min_docs))
     gone = index.repeated.join(repeated, KEY, "left_anti").select(*KEY, F.lit(False).alias("new"))
     new = repeated.join(index.repeated, KEY, "left_anti").select(*KEY, F.lit(True).alias("new"))
-    filters = checkpoint(_update_filters(index.filters, new.union(gone), index.n_shards))
+    filters = checkpoint(_update_filters(index.filters, new.union(gone), repeated, index.n_shards))
     return replace(index, references=references, repeated=repeated, filters=filters)
 
 
-def _update_filters(filters: DataFrame, changes: DataFrame, n_shards: int) -> DataFrame:
-    """Add and delete the marks of changed lines, shard by shard; a full shard gets a further filter."""
+def _shard(n_shards: int) -> Column:
+    return F.col("key_b").bitwiseAND(F.lit(n_shards - 1)).alias("shard")
+
+
+def _build_filters(lines: DataFrame) -> DataFrame:
+    """One filter over all lines ``(key_a, shard)`` of each shard."""
+
+    def build(key: tuple, lines: pa.Table) -> pa.Table:
+        made = CuckooFilter.of(lines["key_a"].to_numpy().view(np.uint64))
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int64()), "slots": pa.array([made.dump()], pa.binary())})
+
+    return lines.groupBy("shard").applyInArrow(build, "shard long, slots binary")
+
+
+def _update_filters(filters: DataFrame, changes: DataFrame, repeated: DataFrame, n_shards: int) -> DataFrame:
+    """Add and delete the marks of changed lines, shard by shard.
+
+    A full shard gets a larger filter, built anew from all its repeated lines.
+    With a second filter beside the first, a deletion could hit the mark of
+    another line in the wrong one.
+    """
 
     def update(key: tuple, before: pa.Table, lines: pa.Table) -> pa.Table:
-        members = [CuckooFilter.load(slots) for slots in before["slots"].to_pylist()]
-        hashes, new = lines["key_a"].to_numpy().view(np.uint64), lines["new"].to_numpy()
-        for one in hashes[~new]:
-            next(x for x in members if x.contains(one[None])[0]).delete(one[None])
-        if new.any() and not (members and members[-1].insert(hashes[new])):
-            members.append(CuckooFilter.of(hashes[new]))
-        return pa.table({"shard": pa.array([key[0].as_py()] * len(members), pa.int64()), "slots": pa.array([x.dump() for x in members], pa.binary())})
-
-    shard = F.col("key_b").bitwiseAND(F.lit(n_shards - 1)).alias("shard")
-    dealt = changes.select("key_a", "new", shard).groupBy("shard")
-    return filters.groupBy("shard").cogroup(dealt).applyInArrow(update, "shard long, slots binary")
+        slots = before["slots"].to_pylist()
+        if len(lines):
+            hashes, new = lines["key_a"].to_numpy().view(np.uint64), lines["new"].to_numpy()
+            made = CuckooFilter.load(slots[0]) if slots else CuckooFilter.of(hashes[:0])
+            made.delete(hashes[~new])
+            slots = [made.dump() if made.insert(hashes[new]) else None]
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int64()), "slots": pa.array(slots, pa.binary())})
+
+    dealt = changes.select("key_a", "new", _shard(n_shards)).groupBy("shard")
+    updated = checkpoint(filters.groupBy("shard").cogroup(dealt).applyInArrow(update, "shard long, slots binary"))
+    full = updated.where("slots is null").select("shard")
+    rebuilt = _build_filters(repeated.select("key_a", _shard(n_shards)).join(full, "shard", "left_semi").select("key_a", "shard"))
+    return updated.where("slots is not null").union(rebuilt)
 
 
 def _line_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -153,6 +153,19 @@ def test_line_dedup_can_be_undone(docs, rows):
     assert result(some, lines.remove_documents(index, rest)) == _drop_lines([r for r in rows if r[0] % 4 != 1])
 
 
+def test_a_full_shard_keeps_a_single_filter(spark):
+    line = lambda k: f"Line {k} is long enough to be shared by many documents."
+    few, many = "\n".join(map(line, range(3))), "\n".join(map(line, range(3, 400)))
+    docs = spark.createDataFrame([(k, few if k < 5 else many) for k in range(10)], "doc_id long, text string")
+    index = lines.add_documents(lines.build_index(docs.where("doc_id < 5")), docs.where("doc_id >= 5"))
+    assert index.repeated.count() == 400 and index.filters.count() == index.n_shards == 1
+    held = CuckooFilter.load(index.filters.first().slots)
+    assert held.contains(np.array([r.key_a for r in index.repeated.collect()]).view(np.uint64)).all()
+    index = lines.remove_documents(index, docs.where("doc_id < 5"))
+    held = CuckooFilter.load(index.filters.first().slots)
+    assert held.contains(np.array([r.key_a for r in index.repeated.collect()]).view(np.uint64)).all()
+
+
 def test_cuckoo_filter():
     rng = np.random.default_rng(1)
     inside, outside = (rng.integers(0, 2**63, 20_000).astype(np.uint64) for _ in range(2))
