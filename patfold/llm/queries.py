@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patfold.llm import decontaminate, html, language, lines, mixing, passages, quality, simhash, tokens, unwanted, urls
+from patfold.llm import decontaminate, html, language, lines, mixing, packing, passages, quality, simhash, tokens, unwanted, urls
 from patfold.session import checkpoint
 
 
@@ -114,3 +114,17 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("row.doc_id", F.crc32(F.col("row.doc_id").cast("string")).alias("crc"), "lang_pred", "score", "trusted").select(
         "doc_id", (F.col("crc") % 4 == 2).alias("held_out"), "lang_pred", "score", "trusted"
     )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document cut into training sequences of up to 4096 tokens without padding.
+
+    ``ids_crc32`` digests the token ids of a sequence.  The tokenizer is
+    ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names, unless given.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(_read(spark, source_dir, "documents"), ["doc_id"], tokenizer_file)
+    return packed.select(
+        "row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.lit(0).cast("long").alias("offset"),
+    )
