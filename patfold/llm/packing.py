@@ -11,7 +11,6 @@ shuffled, however long or frequent a document is.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,16 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from patfold.llm.text import Texts, pieces
+from patfold.llm.text import SLICE_BYTES, Texts, pieces, slices
 from patfold.session import ship_package
 
-#: Bytes of text encoded at once, and of words whose ids a Python worker remembers.
-SLICE_BYTES = 1 << 20
+#: Bytes of words whose ids a Python worker remembers.
 KNOWN_BYTES = 256 << 20
 
 #: Bytes in one batch of results.
 _BATCH_BYTES = 1 << 22
-_SPACE = re.compile(rb"[ \t-\r]")
 
 
 def pack_documents(
@@ -138,7 +135,7 @@ class Encoder:
             self._learn(set().union(*(text.split() for text in texts)))
         for text in texts:
             ids = bytearray()
-            for some in _slices(text):
+            for some in slices(text):
                 words = some.split()
                 if len(text) > SLICE_BYTES:
                     self._learn(set(words))
@@ -155,13 +152,3 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-
-def _slices(text: bytes) -> Iterator[bytes]:
-    """Cut a very long text at white space."""
-    first = 0
-    while first < len(text):
-        space = _SPACE.search(text, first + SLICE_BYTES)
-        last = space.start() if space else len(text)
-        yield text[first:last]
-        first = last

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patfold.llm import decontaminate, html, language, lines, mixing, packing, passages, quality, simhash, tokens, unwanted, urls
+from patfold.llm import decontaminate, html, language, lines, mixing, packing, passages, quality, search, simhash, tokens, unwanted, urls
 from patfold.session import checkpoint
 
 
@@ -128,3 +128,8 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_file: str |
         "row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"),
     )
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the rarity and frequency of their common terms."""
+    return search.rank_documents(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))

@@ -9,6 +9,7 @@ cut a character.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -22,6 +23,10 @@ from patfold.session import ship_package
 #: Text bytes scanned at once; a longer single text is a piece of its own.
 PIECE_BYTES = 1 << 18
 
+#: Bytes of one text that are split into words at once.
+SLICE_BYTES = 1 << 20
+_SPACE = re.compile(rb"[ \t-\r]")
+
 #: `[^\x20\x09-\x0D]`: what belongs to a word between white space.
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
@@ -146,6 +151,16 @@ def pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) ->
         pa.default_memory_pool().release_unused()
 
 
+def slices(text: bytes) -> Iterator[bytes]:
+    """Cut a very long text at white space."""
+    first = 0
+    while first < len(text):
+        space = _SPACE.search(text, first + SLICE_BYTES)
+        last = space.start() if space else len(text)
+        yield text[first:last]
+        first = last
+
+
 def summarise(
     source: DataFrame, function: Callable[[Texts, pa.RecordBatch], dict], schema: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
