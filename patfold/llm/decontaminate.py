@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patfold.llm.text import ALPHANUMERIC, LOWER, Texts, annotate, lists, pieces, span_hashes, window_hashes
-from patfold.session import checkpoint
+from patfold.session import checkpoint, ship_package
 
 #: Benchmark windows broadcast at once, about 200 bytes each.
 BLOCK_WINDOWS = 200_000
@@ -43,6 +43,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = 13) -> DataFrame:
                         {"window": pa.array(some, pa.string()), "item_id": pa.array([item] * len(some), pa.string())}
                     )
 
+    ship_package(benchmark.sparkSession)
     source = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     return source.mapInArrow(cut, "window string, item_id string").distinct()
 

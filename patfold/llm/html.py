@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import inf, log
 
@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from patfold.llm.text import Texts, annotate, summarise
 
+#: Skipped parts, tags and texts.  A quote counts only where a value begins, and what
+#: is never closed reaches to the end of the page, so each character is read once.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\b[^>]*(?:>|\Z)|\Z)"
+    r"|<(?:[!?]|/(?![a-z]))[^>]*(?:>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)|[^<]+|<",
     re.DOTALL | re.IGNORECASE,
 )
 
@@ -35,7 +38,9 @@ _ASIDE_NAMES = {
     "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "promo", "related", "share", "sidebar", "social",
     "sponsored", "subscribe", "complementary", "contentinfo",
 }
-_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
+#: These are navigation only if they consist of links.
+_LINK_NAMES = {"breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation"}
+_ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+|.", re.DOTALL)
 
 #: Text runs on across these.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
@@ -45,6 +50,9 @@ _BLOCKS = _ASIDE | {"article", "blockquote", "body", "caption", "dd", "div", "dl
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _MAIN = ("article", "main")
 
+#: How much more or less a tag costs than others, as long as no page has shown it.
+_COSTS = dict.fromkeys(("div", "section"), 4) | dict.fromkeys((*(_INLINE - {"a"}), "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"), 0.1)
+
 #: All elements of HTML, old ones included; any other name counts as ``custom``.
 _ELEMENTS = frozenset("""
     a abbr acronym address applet area article aside audio b base basefont bdi bdo bgsound big blink blockquote body br button canvas caption
@@ -80,73 +88,88 @@ _TABLE_PARTS = {"table", "caption", "tbody", "thead", "tfoot", "tr", "td", "th"}
 def page_parts(page: str) -> Iterator[tuple[str, str]]:
     """Texts as ``("", text)`` and tags as ``("p" or "/p", "")``, without elements that are never main text.
 
-    An element that only its names speak against stays if it holds most words of
-    the page, as wrappers of the main text do, and no ``article`` or ``main``
-    stands apart from it, as beside a long list of comments.
+    An element that only its names speak against stays if the page's ``article``
+    or ``main`` lies in it, or if it is named as a menu but most of its words are
+    no links.
     """
     parts: list[tuple[str, str]] = []
-    words = [0]  # before each part
-    asides: list[tuple[int, bool]] = []  # first part of each, and whether its element is never main text
+    words, linked = [0], [0]  # before each part: all words, and those of links
+    asides: list[tuple[int, set[str]]] = []  # first part of each, and the names that speak against it
     ends: dict[int, int] = {}
-    opened: list[tuple[str, int]] = []
-    n_open: Counter[str] = Counter()
-
-    def close(names: set[str], scope: set[str], end: int) -> None:
-        """End the innermost open element of these names, and all inside it."""
-        if not any(n_open[name] for name in names):
-            return
-        for k in range(len(opened) - 1, -1, -1):
-            if opened[k][0] in names:
-                for name, start in opened[k:]:
-                    n_open[name] -= 1
-                    ends[start] = end
-                del opened[k:]
-                return
-            if opened[k][0] in scope:
-                return
+    opened = _Opened(ends)
 
     for found in _TOKEN.finditer(page):
         name = (found[3] or "").lower()
         if not name:
-            if found[0][:2] in ("<!", "<?") or found[1]:
+            if found[0][:2] in ("<!", "<?", "</") or found[1] or found[0].endswith("/>"):
                 continue
             parts.append(("", found[0]))
-            words.append(words[-1] + len(found[0].split()))
+            n = len(found[0].split())
+            words.append(words[-1] + n)
+            linked.append(linked[-1] + n * bool(opened.places["a"]))
             continue
         at = len(parts)
         if found[2]:
             scope = {"table"} if name in _TABLE_PARTS else _BLOCKS if name in _INLINE else _SCOPE
-            close(_HEADINGS if name in _HEADINGS else {name}, scope - {name}, at + 1)
+            opened.close(_HEADINGS if name in _HEADINGS else {name}, scope - {name}, at + 1)
         else:
             for names, scope in _STARTS.get(name, ()):
-                close(names, scope, at)
+                opened.close(names, scope, at)
             if name not in _VOID:
-                opened.append((name, at))
-                n_open[name] += 1
-                if name in _ASIDE or name not in (*_MAIN, "body", "html") and _named_aside(found[4]):
-                    asides.append((at, name in _ASIDE))
+                opened.add(name, at)
+                if name in _ASIDE:
+                    asides.append((at, {name}))
+                elif name not in (*_MAIN, "body", "html") and (names := _aside_names(found[4])):
+                    asides.append((at, names))
         parts.append((found[2] + (name if name in _ELEMENTS else "custom"), ""))
         words.append(words[-1])
+        linked.append(linked[-1])
 
     done = 0
     main = next((k for k, (tag, _) in enumerate(parts) if tag in _MAIN), None)
-    for start, never in asides:
+    for start, names in asides:
         end = ends.get(start, len(parts))
-        apart = main is not None and (main >= end or ends.get(main, len(parts)) <= start)
-        if start >= done and (never or apart or 2 * (words[end] - words[start]) <= words[-1]):
-            yield from parts[done:start]
-            yield f"{parts[start][0]} aside", ""
-            done = end
+        if start < done:
+            continue
+        if parts[start][0] not in _ASIDE:
+            if main is not None and start < main < end:
+                continue
+            if names <= _LINK_NAMES and 2 * (linked[end] - linked[start]) < words[end] - words[start]:
+                continue
+        yield from parts[done:start]
+        yield f"{parts[start][0]} aside", ""
+        done = end
     yield from parts[done:]
 
 
-def _named_aside(attributes: str) -> bool:
-    """Whether a whole class, id or role is a name of asides."""
-    return "=" in attributes and any(
-        not _ASIDE_NAMES.isdisjoint((a or b or c).lower().split())
-        for key, a, b, c in _ATTRIBUTE.findall(attributes)
-        if key.lower() in ("class", "id", "role")
-    )
+class _Opened:
+    """The elements open at a place of a page; ``ends`` gets the part at which each one ended."""
+
+    def __init__(self, ends: dict[int, int]):
+        self.ends, self.stack = ends, []
+        self.places: dict[str, list[int]] = defaultdict(list)  # of each name in the stack
+
+    def add(self, name: str, part: int) -> None:
+        self.places[name].append(len(self.stack))
+        self.stack.append((name, part))
+
+    def close(self, names: set[str], scope: set[str], end: int) -> None:
+        """End the innermost open element of these names and all inside it, unless one of ``scope`` lies between."""
+        last = max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
+        if last < 0 or last < len(self.stack) - 1 and any(self.places[name][-1] > last for name in scope if self.places.get(name)):
+            return
+        while len(self.stack) > last:
+            name, part = self.stack.pop()
+            self.places[name].pop()
+            self.ends[part] = end
+
+
+def _aside_names(attributes: str) -> set[str]:
+    """Names of asides that are a whole class, id or role."""
+    if "=" not in attributes:
+        return set()
+    named = (a or b or c for key, a, b, c in _ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role"))
+    return _ASIDE_NAMES.intersection(" ".join(named).lower().split())
 
 
 def learn_tag_weights(pages: DataFrame, rare: float = 0.01) -> dict[str, float]:
@@ -176,11 +199,15 @@ def learn_tag_weights(pages: DataFrame, rare: float = 0.01) -> dict[str, float]:
 
 
 def main_text(page: str, weights: dict[str, float], unknown: float = -3.0) -> str:
-    """The blocks of the best stretch, one per line, with single spaces and character references decoded."""
+    """The blocks of the best stretch, one per line, with single spaces and character references decoded.
+
+    Tags without a weight cost ``unknown``.  Wrappers cost four times that, since
+    they mostly part the main text from something else, and tags of running text a tenth.
+    """
     parts = list(page_parts(page))
     best, best_range, total, begin = 0.0, (0, 0), 0.0, 0
     for k, (tag, text) in enumerate(parts):
-        total += weights.get(tag, unknown) if tag else len(text.split())
+        total += weights.get(tag, unknown * _COSTS.get(tag.lstrip("/"), 1)) if tag else len(text.split())
         if total <= 0:
             total, begin = 0.0, k + 1
         elif total > best:

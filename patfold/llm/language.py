@@ -28,12 +28,13 @@ def learn_languages(labelled: DataFrame, excerpts: int = 128, excerpt_chars: int
 
     It holds the beginnings of at most ``excerpts`` documents of the language,
     chosen by a hash of their text, so it doesn't depend on the order of rows.
+    The choice is as small as the dictionaries, so texts stay where they are read.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang is not null and text <> ''")
     slots = rows.select("lang", F.xxhash64("text").alias("chosen")).groupBy("lang", F.pmod("chosen", F.lit(excerpts)).alias("slot"))
     chosen = slots.agg(F.min("chosen").alias("chosen"), F.count("*").alias("n")).select(F.col("lang").alias("of"), "chosen", "n")
     excerpt = F.substring("text", 1, excerpt_chars).alias("excerpt")
-    found = rows.join(chosen, (F.col("lang") == F.col("of")) & (F.xxhash64("text") == F.col("chosen"))).select("lang", "chosen", "n", excerpt)
+    found = rows.join(F.broadcast(chosen), (F.col("lang") == F.col("of")) & (F.xxhash64("text") == F.col("chosen"))).select("lang", "chosen", "n", excerpt)
     totals: dict[str, int] = {}
     texts: dict[str, list[str]] = {}
     for row in found.distinct().orderBy("lang", "chosen").collect():

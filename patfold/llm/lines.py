@@ -14,12 +14,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patfold.llm.cuckoo import CuckooFilter
-from patfold.llm.text import LOWER, NOT_SPACE, Texts, annotate, mix, running, span_hashes, summarise
+from patfold.llm.text import LOWER, NOT_SPACE, Texts, annotate, mix, running, summarise
 from patfold.session import checkpoint
 
 #: Repeated lines per filter; one filter is built by one task.
@@ -59,12 +60,15 @@ def build_index(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> Line
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
     """The index after documents that it doesn't hold yet arrive."""
-    return _renew(index, index.references.union(line_references(docs, index.min_chars)))
+    new = checkpoint(line_references(docs, index.min_chars))
+    return _renew(index, index.references.union(new), new)
 
 
 def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     """The index after documents (``doc_id``) leave, as if they had never been in it."""
-    return _renew(index, index.references.join(doc_ids.select("doc_id"), "doc_id", "left_anti").select(*KEY, "doc_id"))
+    doc_ids = checkpoint(doc_ids.select("doc_id").distinct())
+    gone = checkpoint(index.references.join(doc_ids, "doc_id", "left_semi").select(*KEY))
+    return _renew(index, index.references.join(doc_ids, "doc_id", "left_anti").select(*KEY, "doc_id"), gone)
 
 
 def line_references(docs: DataFrame, min_chars: int = 40, among: SharedLines | None = None) -> DataFrame:
@@ -74,7 +78,7 @@ def line_references(docs: DataFrame, min_chars: int = 40, among: SharedLines | N
     """
 
     def scan(texts: Texts, piece: pa.RecordBatch) -> dict:
-        one, two, chars, first = _line_keys(texts)
+        one, two, chars, first = _line_keys(texts, min_chars)
         owner = np.repeat(np.arange(len(texts)), np.diff(first))
         at = np.flatnonzero(chars >= min_chars)
         if among is not None:
@@ -106,7 +110,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     joined = source.join(drops, F.col("doc_id").eqNullSafe(F.col("dropped_from")), "left")
 
     def cut(texts: Texts, piece: pa.RecordBatch) -> list[pa.Array]:
-        one, _, chars, first = _line_keys(texts)
+        one, _, chars, first = _line_keys(texts, index_min_chars)
         starts, ends, _ = texts.lines()
         drops = piece.column("drops")
         counts = drops.value_lengths().fill_null(0).to_numpy()
@@ -155,9 +159,11 @@ class SharedLines:
         return found
 
 
-def _renew(index: LineIndex, references: DataFrame) -> LineIndex:
-    references = checkpoint(references)
-    repeated = checkpoint(repeated_lines(references, index.min_docs))
+def _renew(index: LineIndex, references: DataFrame, changed: DataFrame) -> LineIndex:
+    """Count the changed lines anew; what the index knows of all others stays."""
+    references, changed = checkpoint(references), checkpoint(changed.select(*KEY).distinct())
+    counted = repeated_lines(references.join(changed, KEY, "left_semi"), index.min_docs)
+    repeated = checkpoint(index.repeated.join(changed, KEY, "left_anti").select(counted.columns).union(counted))
     gone = index.repeated.join(repeated, KEY, "left_anti").select(*KEY, F.lit(False).alias("new"))
     new = repeated.join(index.repeated, KEY, "left_anti").select(*KEY, F.lit(True).alias("new"))
     filters = checkpoint(_update_filters(index.filters, new.union(gone), repeated, index.n_shards))
@@ -202,8 +208,11 @@ def _update_filters(filters: DataFrame, changes: DataFrame, repeated: DataFrame,
     return updated.where("slots is not null").union(rebuilt)
 
 
-def _line_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Two hashes and the number of characters of each line's key, and the first line of each text."""
+def _line_keys(texts: Texts, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Both halves of a 128-bit hash and the number of characters of each line's key, and the first line of each text.
+
+    Shorter lines than ``min_chars`` aren't hashed.
+    """
     starts, ends, first = texts.lines()
     inside = NOT_SPACE[texts.data]
     word_starts, word_ends = texts.spans(inside)
@@ -212,8 +221,14 @@ def _line_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     begin, end = starts.copy(), starts.copy()
     begin[worded], end[worded] = word_starts[one[worded]], word_ends[last[worded] - 1]
     data = LOWER[texts.data]
-    chars = running((data & 0xC0) != 0x80)
-    return span_hashes(data, begin, end), span_hashes(data, begin, end, seed=1), chars[end] - chars[begin], first
+    begun = running((data & 0xC0) != 0x80)
+    chars = begun[end] - begun[begin]
+    hashes = np.zeros((len(starts), 2), np.uint64)
+    at = np.flatnonzero(chars >= min_chars)
+    lowered = data.tobytes()
+    digests = [xxhash.xxh3_128_digest(lowered[a:b]) for a, b in zip(begin[at].tolist(), end[at].tolist(), strict=True)]
+    hashes[at] = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+    return hashes[:, 0].copy(), hashes[:, 1].copy(), chars, first
 
 
 def _signed(hashes: np.ndarray) -> pa.Array:

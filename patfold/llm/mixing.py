@@ -9,6 +9,7 @@ permutation of blocks of documents; the part ends where its tokens are used up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 
 from patfold.session import checkpoint
 
+#: Plans of so many sources are broadcast (about 100 bytes each), so that no source's documents meet in one task.
+#: Beyond it, sources are joined by Spark's own choice.
+BROADCAST_SOURCES = 1_000_000
+
 #: Exponents tried in one pass over the source totals while the search narrows down.
 _TRIED = 15
 
@@ -40,11 +45,12 @@ def mix_sources(
     source = F.col("source").cast("string")
     lengths = checkpoint(docs.select(source.alias("source"), "doc_id", n_tokens.alias("n_tokens")))
     totals = checkpoint(lengths.groupBy("source").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_docs")))
+    small = F.broadcast if totals.count() <= BROADCAST_SOURCES else lambda table: table
     plan = _plan_epochs(totals, source_exponent(totals, evenness, max_repeats), budget_tokens, block_docs)
-    cuts = _cut_last_epoch(lengths, plan, seed).select(F.col("source").alias("of_source"), "whole", "n_blocks", "cut")
+    cuts = _cut_last_epoch(lengths, plan, seed, small).select(F.col("source").alias("of_source"), "whole", "n_blocks", "cut")
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), source.alias("source"), "doc_id", n_tokens.alias("n_tokens"))
-    dealt = rows.join(cuts, F.col("source").eqNullSafe(F.col("of_source")))
+    dealt = rows.join(small(cuts), F.col("source").eqNullSafe(F.col("of_source")))
     last = _order(F.col("whole"), seed)
     epochs = F.col("whole") + F.when(F.struct(*last) <= F.col("cut"), 1).otherwise(0)
     copies = dealt.withColumn("epochs", epochs).where("epochs > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("epochs") - 1)))
@@ -97,14 +103,14 @@ def _order(epoch, seed: int):
     return F.xxhash64(F.lit(seed), epoch, "source", block), F.xxhash64(F.lit(seed), epoch, "doc_id")
 
 
-def _cut_last_epoch(lengths: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+def _cut_last_epoch(lengths: DataFrame, plan: DataFrame, seed: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``cut``: the place of the last document that the started epoch of each source has tokens for.
 
     Running totals go over blocks first, and then over the documents of the one block that the cut falls in.
     """
     started = plan.where("left > 0").select(F.col("source").alias("of_source"), "whole", "left", "n_blocks")
     block_order, doc_order = _order(F.col("whole"), seed)
-    placed = lengths.join(started, F.col("source").eqNullSafe(F.col("of_source"))).select(
+    placed = lengths.join(small(started), F.col("source").eqNullSafe(F.col("of_source"))).select(
         "source", "left", "n_tokens", block_order.alias("block_order"), doc_order.alias("doc_order")
     )
     by_block = Window.partitionBy("source").orderBy("block_order")
@@ -112,7 +118,7 @@ def _cut_last_epoch(lengths: DataFrame, plan: DataFrame, seed: int) -> DataFrame
     reached = blocks.withColumn("before", F.sum("tokens").over(by_block) - F.col("tokens")).where("before < left")
     last_block = reached.groupBy("source").agg(F.max_by(F.struct("block_order", "before"), "block_order").alias("last"))
     last_block = last_block.select(F.col("source").alias("of_source"), "last.*").withColumnRenamed("block_order", "last_block")
-    inside = placed.join(last_block, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block_order") == F.col("last_block")))
+    inside = placed.join(small(last_block), F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block_order") == F.col("last_block")))
     so_far = F.col("before") + F.sum("n_tokens").over(Window.partitionBy("source").orderBy("doc_order"))
     cuts = (
         inside.withColumn("so_far", so_far).where("so_far <= left")

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,7 @@ ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+LONG_RANGE = 512
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
@@ -117,11 +119,17 @@ def _grow(n: int) -> None:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of every byte range; equal content gives equal hashes anywhere."""
+    """A 64-bit hash of every byte range; equal content gives equal hashes anywhere.
+
+    Sums of powers can be equal for long regular texts of two letters, so long ranges are hashed one by one.
+    """
     _grow(len(data))
     codes = mix(np.arange(1, 257, dtype=np.uint64) + np.uint64(seed << 9))
     total = running(codes[data] * _powers[: len(data)], np.uint64)
-    return mix((total[ends] - total[starts]) * _inverses[starts])
+    hashes = mix((total[ends] - total[starts]) * _inverses[starts])
+    for k in np.flatnonzero(ends - starts >= LONG_RANGE).tolist():
+        hashes[k] = xxhash.xxh3_64_intdigest(data[starts[k] : ends[k]], seed)
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
