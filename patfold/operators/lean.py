@@ -118,3 +118,21 @@ def country_field_specialisation(cube: DataFrame) -> DataFrame:
             ((F.col("families_fractional") / F.col("_country")) / (F.col("_field") / total)).alias("rta"),
         )
     )
+
+
+def selection_counts(pubs: DataFrame, y0: int, y1: int) -> DataFrame:
+    """One row: distinct publications and families, and how many each selection step drops.
+
+    Publications are grouped once and then by family, so the source is read a single time.
+    """
+    family = F.when(F.col("family_id") != "-1", F.col("family_id"))
+    filed = F.when(F.col("filing_date") > 0, F.col("filing_date"))
+    each = pubs.groupBy("publication_number", family.alias("family")).agg(F.min(filed).alias("filed"))
+    grouped = each.groupBy("family").agg(F.count("*").alias("n"), F.min("filed").alias("filed"))
+    own = F.col("family").isNotNull()
+    year = F.floor(F.col("filed") / 10000)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return grouped.agg(
+        total("n").alias("publications"), total(F.when(~own, F.col("n"))).alias("without_family"), F.count_if(own).alias("families"),
+        F.count_if(own & F.col("filed").isNull()).alias("undated"), F.count_if(own & ~year.between(y0, y1)).alias("out_of_range"),
+    )

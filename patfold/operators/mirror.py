@@ -50,3 +50,33 @@ def log_entry(log: DataFrame, mode: str, families: int, rows_pushed: int, second
         F.lit(note).cast("string").alias("note"),
     )
     return log.unionByName(row)
+
+
+COMPARED = ("rep_publication", "filing_year", "granted", "n_publications")
+
+
+def compare(families: DataFrame, assignees: DataFrame, mirror_families: DataFrame, mirror_assignees: DataFrame) -> DataFrame:
+    """State of every family found in the source or the mirror, and differences of its applicants.
+
+    ``missing`` families are only in the source, ``gone`` ones only in the mirror,
+    ``orphan`` ones only among the mirror's applicants; ``stale`` ones differ in
+    ``stale_columns``.  NULL equals only NULL, and repeated rows count once.
+    """
+    here = families.select("family_id", F.struct(*COMPARED).alias("here"))
+    there = mirror_families.select("family_id", *COMPARED).distinct().select("family_id", F.struct(*COMPARED).alias("there"))
+    pair = ["family_id", "name", "country_code"]
+    pairs = assignees.select(*pair, F.lit(1).alias("side")).union(mirror_assignees.select(*pair, F.lit(2).alias("side")))
+    applicants = pairs.groupBy(*pair).agg(F.bit_or("side").alias("side")).groupBy("family_id").agg(
+        F.count_if(F.col("side") == 1).alias("missing_applicants"), F.count_if(F.col("side") == 2).alias("extra_applicants")
+    )
+    changed = F.array_compact(F.array(*(F.when(~F.col(f"here.{c}").eqNullSafe(F.col(f"there.{c}")), F.lit(c)) for c in COMPARED)))
+    both = F.col("here").isNotNull() & F.col("there").isNotNull()
+    stale = F.when(both, changed).otherwise(F.array().cast("array<string>"))
+    state = (
+        F.when(F.col("here").isNotNull() & F.col("there").isNull(), "missing").when(F.col("here").isNull() & F.col("there").isNotNull(), "gone")
+        .when(F.col("here").isNull(), "orphan").when(F.size(stale) > 0, "stale").otherwise("current")
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return here.join(there, "family_id", "full").join(applicants, "family_id", "full").select(
+        "family_id", state.alias("state"), stale.alias("stale_columns"), count("missing_applicants"), count("extra_applicants")
+    )

@@ -91,19 +91,39 @@ def _finish(ts: storage.TableSet, conc: Concordance, loads: list[dict], source_d
 
 def build(
     spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026, root: str | None = None,
-    expected_fields: int = 35,
+    expected_fields: int = 35, provenance: bool = False,
 ) -> storage.TableSet:
-    """Build and publish a lean dataset version for earliest filing years [y0, y1]."""
+    """Build and publish a lean dataset version for earliest filing years [y0, y1].
+
+    With ``provenance``, the table of that name tells where the families come
+    from and how many each selection step dropped.
+    """
     conc = concordance(spark, source_dir, expected_fields)
     ts = storage.new_version(spark, root or _root(spark, source_dir, y0, y1))
     ts.write("field", conc.fields)
     for name, df in extract(read_publications(spark, source_dir), conc, y0, y1).items():
         ts.write(name, df)
+    if provenance:
+        ts.write("provenance", _provenance(read_publications(spark, source_dir), ts.read("family"), y0, y1))
     _finish(ts, conc, [{"year_range": [y0, y1], "mode": "replace"}], source_dir)
     _report(ts, conc)
     return ts
 
 
+def _provenance(pubs: DataFrame, fams: DataFrame, y0: int, y1: int) -> DataFrame:
+    """``key`` and ``value`` of everything known about the selection, counts in plain digits."""
+    kept = fams.agg(F.count("*").alias("kept"), F.count_if(F.col("n_fields") == 0).alias("unmapped"))
+    known = {"source": "publications", "unit": "DOCDB family, earliest filing year", "year_range": f"{y0}-{y1}", "concordance": "tech_rules"}
+    counts = lean.selection_counts(pubs, y0, y1).join(kept)
+    entries = {k: F.lit(v) for k, v in known.items()} | {c: F.col(c).cast("string") for c in counts.columns}
+    return counts.select(F.inline(F.array(*(F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in entries.items()))))
+
+
+def dataset_provenance(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:
+    """Build the lean dataset with its provenance table, and return that."""
+    return build(spark, source_dir, y0, y1, provenance=True).read("provenance")
+
+
 def build_lean_dataset(spark: SparkSession, source_dir: str, y0: int = 2000, y1: int = 2026) -> DataFrame:
     """Build and store the lean model; returns its family table."""
     return build(spark, source_dir, y0, y1).read("family")

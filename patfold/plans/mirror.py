@@ -145,3 +145,11 @@ def mirror_incremental(spark: SparkSession, source_dir: str, scope: Scope = WORL
             F.coalesce(F.col("n_assignee_rows"), F.lit(0)).cast("long").alias("n_assignee_rows"),
         )
     )
+
+
+def mirror_drift(spark: SparkSession, source_dir: str, scope: Scope = WORLDWIDE) -> DataFrame:
+    """Missing, outdated, vanished and orphaned families of the downstream mirror, and its applicant differences."""
+    src = dataset.open_dataset(spark, source_dir, scope)
+    return ops.compare(
+        src.read("patent_family"), src.read("family_assignee"), read_mirror_families(spark, source_dir), read_mirror_assignees(spark, source_dir)
+    )

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patfold.operators import vendor
 from patfold.operators import workbooks as ops
-from patfold.plans import storage
-from patfold.session import fresh_dir
+from patfold.plans import dataset, storage
+from patfold.plans.citations import open_forward_citations
+from patfold.plans.dataset import WORLDWIDE, Scope
+from patfold.session import fresh_dir, materialize
+from patfold.sources.publications import read_publications
 from patfold.sources.tables import read_workbook_files
 from patfold.sources.workbooks import sheet_rows
 
@@ -87,3 +91,28 @@ def load_vendor_workbooks(spark: SparkSession, source_dir: str, out_dir: str | N
     """Load all vendor workbooks; returns the patent table (latest record per number)."""
     ts = load(spark, read_workbook_files(spark, source_dir), out_dir or fresh_dir(spark, "vendor"))
     return ts.read("patent")
+
+
+def listed_patents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and owner of every patent in the vendor workbooks."""
+    patents = load_vendor_workbooks(spark, source_dir)
+    return patents.select(F.col("publication_number").alias("vendor_number"), F.col("values")[vendor.OWNER].alias("owner"))
+
+
+def link_vendor_patents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The public family of every vendor-listed patent, with its year, status and forward citations.
+
+    Patents without a publication stay, and their number is printed.
+    """
+    pubs = read_publications(spark, source_dir)
+    linked = materialize(vendor.resolve_numbers(listed_patents(spark, source_dir), pubs))
+    print(f"vendor patents without a publication: {linked.where('publication_number is null').count()}")
+    return vendor.attach_families(linked, pubs, open_forward_citations(spark, source_dir))
+
+
+def firm_patent_panel(spark: SparkSession, source_dir: str, scope: Scope = WORLDWIDE) -> DataFrame:
+    """Yearly patent output of every vendor-listed company, matched to applicants by name."""
+    ds = dataset.open_dataset(spark, source_dir, scope)
+    return vendor.firm_patent_panel(
+        listed_patents(spark, source_dir), ds.read("family_assignee"), ds.read("patent_family"), open_forward_citations(spark, source_dir)
+    )
