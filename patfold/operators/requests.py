@@ -7,8 +7,8 @@ matching (request, family) pairs:
 * A request's *driving* condition is its first set part among ipc, cpc,
   country and company.  Class prefixes join the class index expanded to
   its 1-4 character prefixes; countries join the country bridge; company
-  patterns are matched once per distinct (name, pattern) against the
-  small, size-checked pattern set, then joined back by name.
+  patterns find candidate names by a short text that both must hold, are
+  compared with these only, and joined back by name.
 * Every other set part is then a semi-join on (request, family) or a
   predicate on the family's attributes.
 * Requests with none of the four parts (attribute-only) are answered from
@@ -18,13 +18,13 @@ matching (request, family) pairs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patfold.functions.text import like_pattern_col
 
-# More distinct company patterns than this are matched by a shuffle join.
-BROADCAST_PATTERNS_MAX = 100_000
+#: Characters of a name by which company patterns find it.
+FRAGMENT = 3
 
 
 def clean_filters(validated: DataFrame) -> DataFrame:
@@ -57,50 +57,55 @@ def class_prefixes(classes: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def name_matches(assignees: DataFrame, patterns: DataFrame, n_patterns: int) -> DataFrame:
+def pattern_fragment(pattern: Column) -> Column:
+    """The first characters of the longest text without wildcards in a pattern; empty if it has none."""
+    runs = F.transform(F.split(pattern, "[%_]"), lambda run: F.replace(run, F.lit("\\\\"), F.lit("\\")))
+    longest = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run).alias("length"), run.alias("run"))))
+    return F.substring(longest["run"], 1, FRAGMENT)
+
+
+def name_fragments(name: Column) -> Column:
+    """All distinct texts of up to ``FRAGMENT`` characters in a name, the empty one included."""
+    each = lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))), lambda k: F.substr(name, k, F.lit(n)))
+    return F.array_distinct(F.concat(F.array(F.lit("")), *(each(n) for n in range(1, FRAGMENT + 1))))
+
+
+def name_matches(assignees: DataFrame, patterns: DataFrame) -> DataFrame:
     """(pattern, family_id) for applicant names matching a request pattern.
 
-    Distinct names are matched against the distinct patterns of the batch;
-    the pattern set is a fixed-size request table, broadcast when its
-    checked size allows.
+    A name can match a pattern only if it holds the pattern's fragment, so names
+    and patterns meet by an equi-join on fragments, and only these pairs are compared.
     """
-    names = assignees.select("name").distinct()
-    pats = patterns.select("pattern").distinct()
-    pats = F.broadcast(pats) if n_patterns <= BROADCAST_PATTERNS_MAX else pats
-    hits = names.join(pats, F.like(F.col("name"), F.col("pattern")))
+    pats = patterns.select("pattern").distinct().withColumn("fragment", pattern_fragment(F.col("pattern")))
+    names = assignees.select("name").distinct().select("name", F.explode(name_fragments(F.col("name"))).alias("fragment"))
+    hits = names.join(pats, "fragment").where(F.like(F.col("name"), F.col("pattern"))).select("name", "pattern").distinct()
     return hits.join(assignees.select("name", "family_id"), "name").select("pattern", "family_id").distinct()
 
 
-def answer_requests(
-    filters: DataFrame,
-    families: DataFrame,
-    classes: DataFrame,
-    bridge: DataFrame,
-    assignees: DataFrame,
-    n_patterns: int,
+def _with_driver(filters: DataFrame) -> DataFrame:
+    """Name each request's first set part among ipc, cpc, country and company."""
+    driver = (
+        F.when(F.col("ipc") != "", "ipc").when(F.col("cpc") != "", "cpc")
+        .when(F.col("country") != "", "country").when(F.col("pattern").isNotNull(), "q")
+    )
+    return filters.withColumn("driver", driver)
+
+
+def driven_matches(
+    filters: DataFrame, families: DataFrame, classes: DataFrame, bridge: DataFrame, assignees: DataFrame
 ) -> DataFrame:
-    """request_id, total, granted, pending for every request of ``filters``."""
+    """(request_id, family_id, granted) of every request with a class, country or company part."""
     prefixes = class_prefixes(classes)
     ipc_idx = prefixes.where(F.col("scheme") == "ipc").select("family_id", F.col("prefix").alias("ipc"))
     cpc_idx = prefixes.where(F.col("scheme") == "cpc").select("family_id", F.col("prefix").alias("cpc"))
-    names = name_matches(assignees, filters.where(F.col("pattern").isNotNull()), n_patterns)
-    country_idx = bridge.select("family_id", "country_code")
+    names = name_matches(assignees, filters.where(F.col("pattern").isNotNull()))
+    country_idx = bridge.select("family_id", F.col("country_code").alias("country"))
+    req = _with_driver(filters)
 
-    req = filters.withColumn(
-        "driver",
-        F.when(F.col("ipc") != "", "ipc").when(F.col("cpc") != "", "cpc")
-        .when(F.col("country") != "", "country").when(F.col("pattern").isNotNull(), "q"),
-    )
     # 1. Candidate pairs from each request's driving condition.
-    pairs = (
-        req.where(F.col("driver") == "ipc").join(ipc_idx, "ipc")
-        .unionByName(req.where(F.col("driver") == "cpc").join(cpc_idx, "cpc"))
-        .unionByName(
-            req.where(F.col("driver") == "country")
-            .join(country_idx.withColumnRenamed("country_code", "country"), "country")
-        )
-        .unionByName(req.where(F.col("driver") == "q").join(names, "pattern"))
-    )
+    indexes = {"ipc": (ipc_idx, "ipc"), "cpc": (cpc_idx, "cpc"), "country": (country_idx, "country"), "q": (names, "pattern")}
+    found = [req.where(F.col("driver") == driver).join(index, key) for driver, (index, key) in indexes.items()]
+    pairs = found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
 
     # 2. The other set parts: one left join per part against its distinct index,
     # keeping pairs whose part is unset or found.  Index rows are distinct per
@@ -110,34 +115,61 @@ def answer_requests(
         return pairs.join(hits, ["family_id", *keys], "left").where(~is_set | F.col("_hit").isNotNull()).drop("_hit")
 
     pairs = must(pairs, (F.col("cpc") != "") & (F.col("driver") != "cpc"), cpc_idx, ["cpc"])
-    pairs = must(
-        pairs, (F.col("country") != "") & (F.col("driver") != "country"),
-        country_idx.withColumnRenamed("country_code", "country"), ["country"],
-    )
+    pairs = must(pairs, (F.col("country") != "") & (F.col("driver") != "country"), country_idx, ["country"])
     pairs = must(pairs, F.col("pattern").isNotNull() & (F.col("driver") != "q"), names, ["pattern"])
 
     # 3. Attribute parts on the family row.
     attrs = families.select("family_id", "primary_field_number", "granted", "filing_year")
-    matched = pairs.join(attrs, "family_id").where(
-        _attr_ok(F.col("granted"), F.col("filing_year"), F.col("primary_field_number"))
-    )
-    driven = matched.groupBy("request_id").agg(
-        F.count("*").alias("total"), F.sum("granted").alias("granted")
-    )
+    matched = pairs.join(attrs, "family_id").where(_attr_ok(F.col("granted"), F.col("filing_year"), F.col("primary_field_number")))
+    return matched.select("request_id", "family_id", "granted")
 
-    # 4. Attribute-only requests from a bounded cube of family counts.
-    cube = families.groupBy("primary_field_number", F.col("granted").alias("c_granted"), "filing_year").agg(
-        F.count("*").alias("n")
+
+def plain_cells(filters: DataFrame, families: DataFrame) -> DataFrame:
+    """Matching cells of a cube of family counts for requests without a class, country or company part.
+
+    The cube counts families per primary field, status and year, so its size is
+    bounded however many families there are.
+    """
+    cube = families.groupBy("primary_field_number", F.col("granted").alias("c_granted"), "filing_year").agg(F.count("*").alias("n"))
+    plain = _with_driver(filters).where(F.col("driver").isNull())
+    ok = _attr_ok(F.col("c_granted"), F.col("filing_year"), F.col("primary_field_number"))
+    return plain.join(F.broadcast(cube), ok).select("request_id", "primary_field_number", "c_granted", "filing_year", "n")
+
+
+def matching_families(
+    filters: DataFrame, families: DataFrame, classes: DataFrame, bridge: DataFrame, assignees: DataFrame
+) -> DataFrame:
+    """(request_id, family_id) of all matches of all requests."""
+    cells = plain_cells(filters, families).select("request_id", F.struct("primary_field_number", F.col("c_granted").alias("granted"), "filing_year").alias("cell"))
+    members = families.select("family_id", F.struct("primary_field_number", "granted", "filing_year").alias("cell"))
+    plain = members.join(F.broadcast(cells), "cell").select("request_id", "family_id")
+    return driven_matches(filters, families, classes, bridge, assignees).select("request_id", "family_id").union(plain)
+
+
+def pick_up_to(matches: DataFrame, limits: DataFrame, parts: int = 256) -> DataFrame:
+    """Any ``row_limit`` matches of each request, or all if there are fewer.
+
+    Matches are dealt to parts by family and each part gets its share of the
+    limit, so a request that matches most families isn't numbered in one task.
+    """
+    dealt = matches.withColumn("part", F.pmod(F.xxhash64("family_id"), F.lit(parts)))
+    in_turn = Window.partitionBy("request_id").orderBy("part")
+    sizes = dealt.groupBy("request_id", "part").agg(F.count("*").alias("n")).join(limits.select("request_id", "row_limit"), "request_id")
+    shares = sizes.select("request_id", "part", (F.col("row_limit") - F.sum("n").over(in_turn) + F.col("n")).alias("share")).where("share > 0")
+    place = F.row_number().over(Window.partitionBy("request_id", "part").orderBy("family_id"))
+    return dealt.withColumn("place", place).join(shares, ["request_id", "part"]).where("place <= share").select("request_id", "family_id")
+
+
+def answer_requests(
+    filters: DataFrame, families: DataFrame, classes: DataFrame, bridge: DataFrame, assignees: DataFrame
+) -> DataFrame:
+    """request_id, total, granted, pending for every request of ``filters``."""
+    driven = driven_matches(filters, families, classes, bridge, assignees).groupBy("request_id").agg(
+        F.count("*").alias("total"), F.sum("granted").alias("granted")
     )
-    plain = req.where(F.col("driver").isNull())
-    from_cube = (
-        plain.join(
-            F.broadcast(cube), _attr_ok(F.col("c_granted"), F.col("filing_year"), F.col("primary_field_number"))
-        )
-        .groupBy("request_id")
-        .agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.col("c_granted")).alias("granted"))
+    from_cube = plain_cells(filters, families).groupBy("request_id").agg(
+        F.sum("n").alias("total"), F.sum(F.col("n") * F.col("c_granted")).alias("granted")
     )
-
     counts = driven.unionByName(from_cube)
     return (
         filters.select("request_id")

@@ -11,6 +11,10 @@ from patfold.plans.dataset import WORLDWIDE, Scope
 from patfold.sources.tables import read_search_requests
 
 
+#: Stored tables that requests are matched against, in the order the operators take them.
+SEARCHED = ("patent_family", "family_class", "family_country", "family_assignee")
+
+
 def validate_export_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated and cleaned export requests (those naming a column list)."""
     raw = read_search_requests(spark, source_dir).where(F.col("columns").isNotNull())
@@ -21,12 +25,4 @@ def answer_search_requests(spark: SparkSession, source_dir: str, scope: Scope =
     """Matching, granted and pending family counts for every logged request at once."""
     ds = dataset.open_dataset(spark, source_dir, scope)
     filters = requests.clean_filters(export.validate_requests(read_search_requests(spark, source_dir))).cache()
-    n_patterns = filters.where(F.col("pattern").isNotNull()).select("pattern").distinct().count()
-    return requests.answer_requests(
-        filters,
-        ds.read("patent_family"),
-        ds.read("family_class"),
-        ds.read("family_country"),
-        ds.read("family_assignee"),
-        n_patterns,
-    )
+    return requests.answer_requests(filters, *map(ds.read, SEARCHED))

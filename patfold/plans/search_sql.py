@@ -308,3 +308,13 @@ FROM forward w JOIN family f USING (family_id)
 ORDER BY w.n_forward_citations DESC, f.family_id LIMIT 25"""
 
 SEARCH_SQL["top_cited_families"] = TOP_CITED_FAMILIES_SQL
+
+EXPORT_REGISTER_SQL = ANSWER_SEARCH_REQUESTS_SQL.split("SELECT r.request_id, CAST(count(m.family_id)")[0] + f"""
+, checked AS (
+  SELECT *, coalesce(len(cols) > 0 AND list_bool_and(list_transform(cols, lambda c: coalesce(c IN ({_ALLOWED}), false))), false) AS accepted
+  FROM cleaned WHERE is_export
+),
+totals AS (SELECT request_id, count(*) AS n FROM matches GROUP BY request_id)
+SELECT request_id, CASE WHEN accepted THEN 'done' ELSE 'rejected' END AS status, CASE WHEN accepted THEN cols END AS columns,
+  CASE WHEN accepted THEN row_limit END AS row_limit, CASE WHEN accepted THEN least(row_limit, coalesce(n, 0)) END AS n_rows
+FROM checked LEFT JOIN totals USING (request_id)"""

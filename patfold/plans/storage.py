@@ -39,6 +39,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder, without hidden ones."""
+    fs, p = _fs(spark, path)
+    names = [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if n[0] not in "._")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
