@@ -85,8 +85,14 @@ def filter_attributes(fam: DataFrame, flt: SearchFilter) -> DataFrame:
 
 
 def class_matches(classes: DataFrame, scheme: str, prefix: str) -> DataFrame:
-    """Family ids with a subclass of ``scheme`` starting with ``prefix``."""
-    return classes.where((F.col("scheme") == scheme) & F.col("code").startswith(prefix)).select("family_id")
+    """Family ids with a subclass of ``scheme`` starting with ``prefix``.
+
+    Tables partitioned by ``code_group``, the first three characters, are read only where it fits.
+    """
+    cond = (F.col("scheme") == scheme) & F.col("code").startswith(prefix)
+    if "code_group" in classes.columns:
+        cond = cond & F.col("code_group").startswith(prefix[:3])
+    return classes.where(cond).select("family_id")
 
 
 def country_matches(bridge: DataFrame, country: str, flt: SearchFilter | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for indicators, the mirror comparison and linked vendor patents, used by the test suite."""
+"""Reference SQL (DuckDB dialect) for indicators, mirrors, the search store and linked vendor patents, used by the test suite."""
 
 from __future__ import annotations
 
@@ -108,7 +108,28 @@ SELECT company, f.filing_year, CAST(count(f.family_id) AS BIGINT) AS families, C
 FROM company LEFT JOIN named n USING (company) LEFT JOIN family f ON f.family_id = n.family_id LEFT JOIN forward w ON w.family_id = n.family_id
 WHERE company <> '' GROUP BY ALL"""
 
+MAINTAIN_MIRROR_SQL = _with(*_ALL) + """
+SELECT family_id, rep_publication, filing_year, granted, n_publications, CASE WHEN filing_year <= 2012 THEN 1 ELSE 2 END AS added_by_run,
+  (SELECT count(*) FROM assignees a WHERE a.family_id = f.family_id) AS n_assignee_rows
+FROM family f"""
+
+BUILD_SEARCH_STORE_SQL = _with(*_ALL) + """,
+stored AS (
+  SELECT 'patent_family' AS table_name, family_id FROM family
+  UNION ALL SELECT 'family_assignee', family_id FROM assignees
+  UNION ALL SELECT 'family_country', family_id FROM bridge
+  UNION ALL SELECT 'family_class', family_id FROM class_rows
+  UNION ALL SELECT 'family_field', family_id FROM (SELECT DISTINCT family_id, field_number FROM ipc_codes_of WHERE field_number IS NOT NULL)
+  UNION ALL SELECT 'family_inventor_country', family_id FROM (
+    SELECT DISTINCT p.family_id, u.i.country_code FROM pub p, unnest(p.inventor_harmonized) AS u(i)
+    WHERE u.i.country_code IS NOT NULL AND u.i.country_code <> '')
+)
+SELECT table_name, filing_year, count(*) AS n_rows, count(DISTINCT family_id) AS n_families
+FROM stored JOIN family USING (family_id) GROUP BY ALL"""
+
 INDICATORS_SQL = {
+    "maintain_mirror": MAINTAIN_MIRROR_SQL,
+    "build_search_store": BUILD_SEARCH_STORE_SQL,
     "technology_spillover": TECHNOLOGY_SPILLOVER_SQL,
     "citation_breadth": CITATION_BREADTH_SQL,
     "knowledge_flows": KNOWLEDGE_FLOWS_SQL,

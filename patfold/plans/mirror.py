@@ -9,6 +9,8 @@ ignored and the new run starts from the last published one.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ def seed_mirror(spark: SparkSession, source_dir: str, root: str | None = None) -
         F.col(c).cast(ds_schema[c]).alias(c) if c in fams.columns else F.lit(None).cast(ds_schema[c]).alias(c)
         for c in PATENT_FAMILY_COLUMNS
     ]
-    ts.write("patent_family", fams.select(*cols, "synced_at"))
+    ts.write("patent_family", fams.select(*cols, "synced_at", F.lit(0).alias("added_by_run")))
     ts.write("family_assignee", read_mirror_assignees(spark, source_dir))
     empty = {
         "family_field": "family_id string, field_number int, weight double",
@@ -49,6 +51,16 @@ def seed_mirror(spark: SparkSession, source_dir: str, root: str | None = None) -
     return ts
 
 
+def runs_done(mirror: storage.TableSet) -> int:
+    """How many syncs a mirror has had since it was seeded."""
+    return mirror.manifest().get("runs", 0)
+
+
+def _stamped(families: DataFrame, current: storage.TableSet) -> DataFrame:
+    """Families as the run after ``current`` adds them, with its time and number."""
+    return families.withColumns({"synced_at": F.current_timestamp(), "added_by_run": F.lit(runs_done(current) + 1)})
+
+
 def _summaries(nxt: storage.TableSet) -> None:
     fam = nxt.read("patent_family")
     stored = {"patent_family": fam, "family_assignee": nxt.read("family_assignee"), "family_class": nxt.read("family_class")}
@@ -65,12 +77,12 @@ def full_sync(spark: SparkSession, source: storage.TableSet, current: storage.Ta
     for name in ops.MIRRORED_TABLES:
         df = source.read(name)
         if name == "patent_family":
-            df = df.withColumn("synced_at", F.current_timestamp())
+            df = _stamped(df, current)
         pushed += nxt.write(name, df).count()
     _summaries(nxt)
     families = nxt.read("patent_family").count()
     nxt.write("sync_log", ops.log_entry(current.read("sync_log"), "full", families, pushed, time.time() - started, None))
-    nxt.publish({"mode": "full", "source_version": source.version})
+    nxt.publish({"mode": "full", "source_version": source.version, "runs": runs_done(current) + 1})
     return nxt
 
 
@@ -83,9 +95,7 @@ def incremental_sync(spark: SparkSession, source: storage.TableSet, current: sto
     pushed = 0
     if n_new:
         # New families are absent from the mirror's family table: append them.
-        added = source.read("patent_family").join(new_ids, "family_id", "left_semi").withColumn(
-            "synced_at", F.current_timestamp()
-        )
+        added = _stamped(source.read("patent_family").join(new_ids, "family_id", "left_semi"), current)
         nxt.link("patent_family", current)
         nxt.append("patent_family", added)
         pushed += n_new
@@ -110,7 +120,7 @@ def incremental_sync(spark: SparkSession, source: storage.TableSet, current: sto
     families = nxt.read("patent_family").count()
     note = None if n_new else "no new families"
     nxt.write("sync_log", ops.log_entry(current.read("sync_log"), "incremental", families, pushed, time.time() - started, note))
-    nxt.publish({"mode": "incremental", "source_version": source.version, "added": n_new})
+    nxt.publish({"mode": "incremental", "source_version": source.version, "added": n_new, "runs": runs_done(current) + 1})
     return nxt
 
 
@@ -153,3 +163,41 @@ def mirror_drift(spark: SparkSession, source_dir: str, scope: Scope = WORLDWIDE)
     return ops.compare(
         src.read("patent_family"), src.read("family_assignee"), read_mirror_families(spark, source_dir), read_mirror_assignees(spark, source_dir)
     )
+
+
+@dataclass(frozen=True)
+class Run:
+    """One planned sync: all of a dataset, or only what the mirror lacks."""
+
+    scope: Scope
+    full: bool = False
+
+
+#: Start with the early years, add the rest, and make sure that nothing is left.
+RUNS = (Run(Scope(2000, 2012), full=True), Run(WORLDWIDE), Run(WORLDWIDE))
+
+
+def sync_runs(spark: SparkSession, source_dir: str, runs: Sequence[Run], root: str) -> storage.TableSet:
+    """Bring the mirror at ``root`` through all planned runs, each from what the last one left.
+
+    Runs that the mirror has had before are not repeated, so after a stop at any
+    point the same call goes on with the run that was cut short.  A mirror that
+    doesn't exist yet starts from the downstream tables of the source folder.
+    """
+    current = storage.latest_complete(spark, root) or seed_mirror(spark, source_dir, root)
+    for run in runs[runs_done(current) :]:
+        source = dataset.open_dataset(spark, source_dir, run.scope)
+        current = (full_sync if run.full else incremental_sync)(spark, source, current)
+    return current
+
+
+def maintain_mirror(spark: SparkSession, source_dir: str, runs: Sequence[Run] = RUNS, root: str | None = None) -> DataFrame:
+    """Keep one stored mirror over several syncs; returns its families and the run that added each.
+
+    ``root`` names the mirror's folder; without it a new mirror is made.
+    """
+    mirror = sync_runs(spark, source_dir, runs, root or fresh_dir(spark, "mirrors"))
+    counts = mirror.read("family_assignee").groupBy("family_id").agg(F.count("*").alias("n"))
+    return mirror.read("patent_family").join(counts, "family_id", "left").select(
+        "family_id", *ops.COMPARED, "added_by_run", F.coalesce("n", F.lit(0)).alias("n_assignee_rows")
+    )

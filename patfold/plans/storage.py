@@ -88,17 +88,19 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Cheap identity of input files: path, size and modification time of each."""
-    parts = []
+    """Identity of input files: path, size and modification time of each file."""
+    digest = hashlib.sha1()
     for path in paths:
         fs, p = _fs(spark, path)
-        if not fs.exists(p):
-            parts.append(f"{path}:missing")
-            continue
-        status = fs.getFileStatus(p)
-        summary = fs.getContentSummary(p)
-        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        digest.update(f"{path}\n".encode())
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            found = []
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}\n")
+            digest.update("".join(sorted(found)).encode())
+    return digest.hexdigest()[:16]
 
 
 class TableSet:
@@ -157,14 +159,16 @@ class TableSet:
         self._table_map()[name] = [path]
         return self.read(name)
 
-    def write_all(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+    def write_all(
+        self, tables: Mapping[str, DataFrame], parallel: int = 4, partition_by: Mapping[str, list[str]] | None = None
+    ) -> dict[str, DataFrame]:
         """Write independent tables as concurrent Spark jobs; returns them read back.
 
         Small tables leave most of a cluster idle when written one after
         another; concurrent jobs share the executors.
         """
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            futures = {name: pool.submit(self.write, name, df, (partition_by or {}).get(name)) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
     def drop(self, name: str) -> None:
