@@ -43,6 +43,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Ids may be repeated or null, so rows are told apart by a stored number of their own.
     """
     number = "near_duplicates_row"
+    while number in docs.columns:
+        number += "_"
     rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
     prints = checkpoint(simhash.fingerprints(rows, ["doc_id", number]).select("row.*", "fingerprint"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number)).alias("first")

@@ -31,6 +31,9 @@ from patfold.session import checkpoint
 
 GRAM_BYTES = 50
 
+#: Names of repeated rows are broadcast up to this number (8 bytes each).
+BROADCAST_COPIES = 5_000_000
+
 #: Windows in a block: a window is its block's core and 7 bytes at the sides, which fit a long.
 BLOCK = 8
 
@@ -45,11 +48,8 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], length: int = 200
     repeated rows count as documents of their own.  A null text is empty.
     Cuts may fall inside a character, so what is left is binary.
     """
-    source = _documents(docs)
-    spans = _repeated_starts(source, length).groupBy("document").agg(
-        F.collect_list("first").alias("first"), F.collect_list("last").alias("last")
-    )
-    rows = source.withColumn("row", F.struct(*(F.col(f"`{c}`") for c in keep))).select("row", "text", "document")
+    rows = _documents(docs, keep)
+    spans = _spans(rows.select("document", "text"), length)
     joined = rows.join(spans, "document", "left")
 
     def cut(texts: Texts, piece: pa.RecordBatch) -> list[pa.Array]:
@@ -67,10 +67,32 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], length: int = 200
     return annotate(joined, cut, fields, ["row"], extra=["first", "last"]).select("row.row", "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def _documents(docs: DataFrame) -> DataFrame:
-    """Add ``document``, which names a row by its id and text."""
+def _documents(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The kept columns as ``row``, the text, and ``document``, which names a row by its id and text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.withColumn("text", text).withColumn("document", F.xxhash64("doc_id", "text"))
+    kept = F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row")
+    return docs.select(kept, text.alias("text"), F.xxhash64("doc_id", text).alias("document"))
+
+
+def _spans(source: DataFrame, length: int) -> DataFrame:
+    """Lists ``first`` and ``last`` of the ranges in which repeated strings start, for each document that has any.
+
+    All strings of a repeated row are found in its copies, so one copy stands for
+    all of them when documents are compared.
+    """
+    copied = checkpoint(source.groupBy("document").count().where("count > 1").select("document"))
+    n = copied.count()
+    whole = None
+    if n:
+        copies = F.broadcast(copied) if n <= BROADCAST_COPIES else copied
+        copied_rows = source.join(copies, "document", "left_semi").dropDuplicates(["document"])
+        whole = copied_rows.where(F.octet_length("text") >= length).select(
+            "document", F.lit(0).alias("first"), (F.octet_length("text") - length).alias("last")
+        )
+        source = checkpoint(source.join(copies, "document", "left_anti").union(copied_rows))
+    found = _repeated_starts(source, length)
+    found = found.union(whole) if n else found
+    return found.groupBy("document").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
 
 def _repeated_starts(source: DataFrame, length: int) -> DataFrame:
