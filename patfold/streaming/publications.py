@@ -17,12 +17,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from patfold import schemas
 from patfold.operators import children, citations, classify, families
 from patfold.operators.families import US_EU
-from patfold.plans import dataset
+from patfold.operators.mirror import COMPARED
+from patfold.plans import dataset, storage
 from patfold.plans.citations import CITED_SCOPE
 from patfold.plans.dataset import WORLDWIDE, Scope
 from patfold.session import fresh_dir, ship_package
 from patfold.sources.publications import family_publications
-from patfold.sources.tables import read_mirror_families, table_path
+from patfold.sources.tables import read_mirror_assignees, read_mirror_families, table_path
 from patfold.streaming.log import BATCH, BatchLog, run, stream_path
 
 
@@ -281,15 +282,32 @@ def mirror_assignees_view(log: BatchLog, seeded: DataFrame) -> DataFrame:
     return seeded.join(inserted, "family_id", "left_anti").unionByName(added)
 
 
+def publish_mirror(log: BatchLog, seeded_families: DataFrame, seeded_assignees: DataFrame) -> storage.TableSet:
+    """Write the mirror's family and applicant tables as they are after the last batch.
+
+    Applicant rows that an interrupted copy left behind for an inserted family are gone.
+    """
+    columns = ["family_id", *COMPARED, "synced_at"]
+    schema = T.StructType([*schemas.PATENT_FAMILY, T.StructField("synced_at", T.TimestampType())])
+    ts = storage.new_version(log.spark, f"{log.root}/mirror")
+    ts.write("patent_family", seeded_families.select(columns).unionByName(log.read("patent_family", schema).select(columns)))
+    ts.write("family_assignee", mirror_assignees_view(log, seeded_assignees))
+    ts.publish({"batches": log.last_committed()})
+    return ts
+
+
 def stream_mirror_sync(
     spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None,
     scope: Scope = WORLDWIDE,
 ) -> DataFrame:
-    """Insert each newly appearing dataset family into the mirror once; returns mirrored ids."""
+    """Insert each newly appearing dataset family into the mirror once; returns mirrored ids.
+
+    The mirror's tables lie in the folder ``mirror`` below ``root``.
+    """
     log = BatchLog(spark, _workspace(spark, "mirror_sync", root))
     conc = dataset.concordance(spark, source_dir)
-    seeded_ids = read_mirror_families(spark, source_dir).select("family_id")
+    seeded = read_mirror_families(spark, source_dir)
     run(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch),
-        mirror_step(log, conc, scope, seeded_ids), f"{log.root}/_checkpoint")
-    inserted = log.read("inserted", IDS).drop(BATCH)
-    return seeded_ids.unionByName(inserted).distinct()
+        mirror_step(log, conc, scope, seeded.select("family_id")), f"{log.root}/_checkpoint")
+    mirror = publish_mirror(log, seeded, read_mirror_assignees(spark, source_dir))
+    return mirror.read("patent_family").select("family_id").distinct()

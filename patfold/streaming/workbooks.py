@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from patfold import schemas
 from patfold.operators import workbooks as ops
+from patfold.plans import storage
 from patfold.session import fresh_dir
 from patfold.sources.tables import table_path
 from patfold.sources.workbooks import sheet_rows
@@ -66,10 +67,20 @@ def text_view(log: BatchLog) -> DataFrame:
 def stream_vendor_workbooks(
     spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Load workbook files as they arrive; returns the current patent table."""
+    """Load workbook files as they arrive; returns the current patent table.
+
+    The tables ``patent``, ``patent_text`` and ``skipped_file`` lie in the folder
+    ``tables`` below ``root``, in a new version after each run.
+    """
     log = BatchLog(spark, root or fresh_dir(spark, "streams", "vendor_workbooks"))
     reader = spark.readStream.schema(schemas.WORKBOOK_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     run(reader.parquet(stream_path(spark, table_path(source_dir, "workbook_files"))), workbook_step(log), f"{log.root}/_checkpoint")
-    return patent_view(log)
+    ts = storage.new_version(spark, f"{log.root}/tables")
+    patents = ts.write("patent", patent_view(log))
+    ts.write("patent_text", text_view(log))
+    skipped = ts.write("skipped_file", log.read("file", FILES).where("not has_sheet").select("path", "problem")).count()
+    ts.publish({"batches": log.last_committed(), "skipped_files": skipped})
+    print(f"{skipped} workbook file(s) skipped; table skipped_file says why")
+    return patents

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from patfold.operators import citations, families
-from patfold.plans import dataset
+from patfold.plans import dataset, storage, workbooks
 from patfold.plans.citations import cited_scope
 from patfold.sources.publications import read_publications
+from patfold.sources.tables import read_workbook_files
 from patfold.streaming import publications as streams
+from patfold.streaming import workbooks as workbook_streams
 from tests.compare import spark_rows
 from tests.conftest import data
 
@@ -94,14 +96,23 @@ def test_mirror_stream(spark, arrived, tmp_path):
         assert all(not (2000 <= (r.filing_year or 0) <= 2026) for r in roll.collect())
     again = {r.family_id for r in streams.stream_mirror_sync(spark, arrived, root=root, files_per_batch=1).collect()}
     assert again == got
-    # Applicant rows copied at insertion time are a subset of the family's final ones,
-    # and seeded leftovers of inserted families are gone.
-    from patfold.streaming.log import BatchLog
-
-    log = BatchLog(spark, root)
-    seeded_rows = spark.read.parquet(f"{arrived}/mirror_assignees.parquet")
-    mirrored = {tuple(r) for r in streams.mirror_assignees_view(log, seeded_rows).collect()}
+    # The published tables hold one set of applicant rows of each inserted family, copied
+    # at insertion time; leftovers of an interrupted copy are gone.
+    mirror = storage.latest_complete(spark, f"{root}/mirror")
+    assert {r.family_id for r in mirror.read("patent_family").collect()} == got
+    mirrored = [tuple(r) for r in mirror.read("family_assignee").collect()]
     final = {tuple(r) for r in dataset.open_dataset(spark, arrived).read("family_assignee").collect()}
-    inserted = got - seeded
-    copied = {row for row in mirrored if row[0] in inserted}
-    assert copied and all(row in final for row in copied if row[0] in built)
+    copied = [row for row in mirrored if row[0] in got - seeded]
+    assert copied and len(copied) == len(set(copied)) and all(row in final for row in copied if row[0] in built)
+    leftovers = {tuple(r) for r in spark.read.parquet(f"{arrived}/mirror_assignees.parquet").collect()}
+    assert any(row[0] in got - seeded for row in leftovers)
+
+
+def test_workbook_stream_writes_the_tables_of_the_batch_job(spark, tmp_path):
+    source = data("sf0.001")
+    got = workbook_streams.stream_vendor_workbooks(spark, source, root=str(tmp_path / "vendor"))
+    batch = workbooks.load(spark, read_workbook_files(spark, source), str(tmp_path / "batch"))
+    tables = storage.latest_complete(spark, str(tmp_path / "vendor" / "tables"))
+    assert spark_rows(got) == spark_rows(tables.read("patent")) == spark_rows(batch.read("patent"))
+    for name in ("patent_text", "skipped_file"):
+        assert spark_rows(tables.read(name)) == spark_rows(batch.read(name))
