@@ -238,38 +238,18 @@ def scope_origins(
     )
 
 
-def earliest_filing(pubs: DataFrame) -> DataFrame:
-    """Per family: distinct member count and earliest positive filing date."""
-    per_pub = (
-        family_publications(pubs)
-        .groupBy("family_id", "publication_number")
-        .agg(F.min(positive(F.col("filing_date"))).alias("filing_date"))
-    )
-    return per_pub.groupBy("family_id").agg(
-        F.count("*").alias("n_publications"), F.min("filing_date").alias("earliest_filing_date")
-    )
-
-
 def count_families_by_year(pubs: DataFrame, y0: int = 2000, y1: int = 2026) -> DataFrame:
     """Families per earliest filing year in [y0, y1], plus a total row with a NULL year.
 
     Priority dates play no part; families without a positive filing date are
-    left out.  Only the family id, publication number and filing date are read.
+    left out.  Only the family id and filing date are read.
     """
-    fams = earliest_filing(pubs.select("family_id", "publication_number", "filing_date"))
-    years = fams.select(F.floor(F.col("earliest_filing_date") / 10000).cast("int").alias("filing_year"))
+    fams = family_publications(pubs).groupBy("family_id").agg(F.min(positive(F.col("filing_date"))).alias("filed"))
+    years = fams.select(F.floor(F.col("filed") / 10000).cast("int").alias("filing_year"))
     in_range = years.where(F.col("filing_year").between(y0, y1))
     return in_range.rollup("filing_year").agg(F.count("*").alias("families"))
 
 
-def _sorted_distinct_per_family(pairs: DataFrame, value: str, out: str) -> DataFrame:
-    return (
-        pairs.distinct()
-        .groupBy("family_id")
-        .agg(F.array_sort(F.collect_list(value)).alias(out))
-    )
-
-
 def rollup_families_lean(pubs: DataFrame, y0: int = 2000, y1: int = 2026) -> DataFrame:
     """Lean families dated by earliest filing date, with code and country sets.
 
@@ -277,34 +257,27 @@ def rollup_families_lean(pubs: DataFrame, y0: int = 2000, y1: int = 2026) -> Dat
     [y0, y1]; no applicant is required.  ``ipc_codes`` holds the distinct
     non-NULL code texts, and ``applicant_countries`` / ``inventor_countries``
     the distinct non-empty country codes, all sorted; empty when none.
+
+    Publication numbers, codes and countries are read in one scan, as values of
+    four kinds, so the source isn't joined with itself.
     """
-    valid = family_publications(pubs)
-    base = earliest_filing(valid).where(F.col("earliest_filing_date").isNotNull())
-    base = base.withColumn(
-        "earliest_filing_year", F.floor(F.col("earliest_filing_date") / 10000).cast("int")
-    ).where(F.col("earliest_filing_year").between(y0, y1))
-
-    codes = valid.select("family_id", F.explode("ipc").alias("c")).select(
-        "family_id", F.col("c.code").alias("v")
-    ).where(F.col("v").isNotNull())
-
-    def countries(col: str) -> DataFrame:
-        return valid.select("family_id", F.explode(col).alias("p")).select(
-            "family_id", F.col("p.country_code").alias("v")
-        ).where(F.col("v").isNotNull() & (F.col("v") != ""))
-
-    empty = F.array().cast("array<string>")
-    out = base
-    for name, pairs in (
-        ("ipc_codes", codes),
-        ("applicant_countries", countries("assignee_harmonized")),
-        ("inventor_countries", countries("inventor_harmonized")),
-    ):
-        out = out.join(_sorted_distinct_per_family(pairs, "v", name), "family_id", "left")
-        out = out.withColumn(name, F.coalesce(F.col(name), empty))
-    return out.select(
-        "family_id", "earliest_filing_year", "earliest_filing_date", "n_publications",
-        "ipc_codes", "applicant_countries", "inventor_countries",
+    sets = {"ipc_codes": "ipc.code", "applicant_countries": "assignee_harmonized.country_code", "inventor_countries": "inventor_harmonized.country_code"}
+
+    def valued(kind: str, values: Column) -> Column:
+        return F.transform(F.coalesce(values, F.array()), lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+
+    number = valued("publication", F.array("publication_number"))
+    values = F.array_distinct(F.concat(number, *(valued(kind, F.col(c)) for kind, c in sets.items())))
+    each = family_publications(pubs).select("family_id", positive(F.col("filing_date")).alias("filed"), F.inline(values))
+    known = F.col("value").isNotNull() & ((F.col("value") != "") | F.col("kind").isin("ipc_codes", "publication"))
+    distinct = each.where(known).groupBy("family_id", "kind", "value").agg(F.min("filed").alias("filed"))
+    fams = distinct.groupBy("family_id").agg(
+        F.min("filed").alias("earliest_filing_date"), F.count_if(F.col("kind") == "publication").alias("n_publications"),
+        *(F.array_sort(F.collect_list(F.when(F.col("kind") == k, F.col("value")))).alias(k) for k in sets),
+    )
+    year = F.floor(F.col("earliest_filing_date") / 10000).cast("int")
+    return fams.withColumn("earliest_filing_year", year).where(F.col("earliest_filing_year").between(y0, y1)).select(
+        "family_id", "earliest_filing_year", "earliest_filing_date", "n_publications", *sets
     )
 
 

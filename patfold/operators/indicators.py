@@ -80,3 +80,41 @@ def knowledge_flows(edges: DataFrame, countries: DataFrame) -> DataFrame:
         keys = [c for c in each.columns if c not in ("citations", "edges")]
         flows = each.groupBy(*keys).agg(F.sum("citations").alias("citations"), F.sum("edges").alias("edges"))
     return flows.select("filing_year", "citing_country", "cited_country", "citations", "edges")
+
+
+def citation_impact(families: DataFrame, forward: DataFrame) -> DataFrame:
+    """Forward citations of granted families against those of the same year and primary field.
+
+    Ranks and means come from counts per distinct number of citations, so a
+    cohort of any size is never sorted as a whole.
+    """
+    cohort = ["filing_year", "primary_field_number"]
+    rated = citations.attach_forward_citations(
+        families.where((F.col("granted") == 1) & F.col("primary_field_number").isNotNull()).select("family_id", *cohort), forward
+    )
+    n = F.col("n_forward_citations")
+    counts = rated.groupBy(*cohort, "n_forward_citations").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy(*cohort)
+    size, total = F.sum("n").over(whole), F.sum(F.col("n") * n).over(whole)
+    rank = F.sum("n").over(whole.orderBy(n.desc())) - F.col("n") + 1
+    relative = n * size / F.nullif(total.cast("double"), F.lit(0.0))
+    return rated.join(counts.select(*cohort, n, size.alias("cohort_families"), relative.alias("relative_citations"), rank.alias("cohort_rank")),
+                      [*cohort, "n_forward_citations"]).select("family_id", *cohort, n, "cohort_families", "relative_citations", "cohort_rank")
+
+
+def grant_timing(families: DataFrame, pubs: DataFrame) -> DataFrame:
+    """Share of families granted within so many months of filing, per primary field.
+
+    Families still pending when the data ends count as long as they have been
+    watched (the product-limit estimate).
+    """
+    months = lambda date: F.floor(date / 10000) * 12 + F.floor(date / 100) % 100
+    last = pubs.agg(F.max(F.greatest("publication_date", "grant_date"))).scalar()
+    watched = families.where(F.col("primary_field_number").isNotNull() & F.col("filing_date").isNotNull()).select(
+        "primary_field_number", (F.col("granted") == 1).alias("done"), (months(F.coalesce("grant_date", last)) - months(F.col("filing_date"))).cast("int").alias("months")
+    )
+    ended = watched.where("months >= 0").groupBy("primary_field_number", "months").agg(F.count("*").alias("n"), F.count_if("done").alias("granted"))
+    field = Window.partitionBy("primary_field_number")
+    at_risk = ended.withColumn("at_risk", F.sum("n").over(field.orderBy(F.desc("months")))).where("granted > 0")
+    left = F.product(1 - F.col("granted") / F.col("at_risk")).over(field.orderBy("months"))
+    return at_risk.select("primary_field_number", "months", "at_risk", "granted", (1 - left).alias("share_granted"))

@@ -1,4 +1,4 @@
-"""Link vendor-listed patents and companies to public patent families."""
+"""Match companies by name, and link vendor-listed patents and companies to public patent families."""
 
 from __future__ import annotations
 
@@ -54,3 +54,20 @@ def firm_patent_panel(owners: DataFrame, assignees: DataFrame, fams: DataFrame,
     )
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     return companies.join(yearly, "company", "left").select("company", "filing_year", *map(count, ("families", "granted", "forward_citations")))
+
+
+def complete_countries(assignees: DataFrame) -> DataFrame:
+    """One row for each family, company and country; missing countries are filled from the company's other families.
+
+    A family's own codes are ``given``.  Without any, the code that most families
+    give for the company is ``filled`` in, the lowest of equally frequent ones; a company that
+    no family gives a code for stays ``unknown``.
+    """
+    code = F.nullif(F.upper(F.trim("country_code")), F.lit(""))
+    listed = assignees.select("family_id", company_key(F.col("name")).alias("company"), code.alias("code")).where("company <> ''").distinct()
+    counted = listed.where("code is not null").groupBy("company", "code").agg(F.count("*").alias("n"))
+    usual = counted.groupBy("company").agg(F.min(F.struct((-F.col("n")).alias("n"), "code"))["code"].alias("usual"))
+    given = listed.where("code is not null").select("family_id", "company", F.col("code").alias("country_code"), F.lit("given").alias("origin"))
+    blank = listed.groupBy("family_id", "company").agg(F.count("code").alias("n")).where("n = 0").join(usual, "company", "left")
+    origin = F.when(F.col("usual").isNull(), "unknown").otherwise("filled")
+    return given.union(blank.select("family_id", "company", F.coalesce("usual", F.lit("")), origin))

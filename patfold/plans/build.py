@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patfold.operators import children
 from patfold.plans import dataset, storage
 from patfold.plans.dataset import US_EUROPE, WORLDWIDE, Scope
+from patfold.schemas import PATENT_FAMILY_COLUMNS
+from patfold.session import fresh_dir
+from patfold.sources.publications import read_publications
 
 BRIDGE_AND_SUMMARIES = ("family_country",) + dataset.SUMMARY_TABLES
 
@@ -24,6 +28,26 @@ def build_us_europe_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     return dataset.build(spark, source_dir, US_EUROPE).read("patent_family")
 
 
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each family differs between two states of ``patent_family``; NULL equals only NULL."""
+    values = [c for c in PATENT_FAMILY_COLUMNS if c != "family_id"]
+    old, new = (rows.select("family_id", F.struct(*values).alias(name)) for rows, name in ((before, "old"), (after, "new")))
+    differs = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values)))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    columns = F.when(both, differs).otherwise(F.array().cast("array<string>"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(columns) > 0, "changed").otherwise("same")
+    return old.join(new, "family_id", "full").select("family_id", change.alias("change"), columns.alias("changed_columns"))
+
+
+def update_family_dataset(spark: SparkSession, source_dir: str, since: int = 20240101, scope: Scope = WORLDWIDE) -> DataFrame:
+    """Build the dataset without publications from ``since`` on, apply these as a delivery, and list what changed."""
+    pubs = read_publications(spark, source_dir)
+    late = F.coalesce(F.col("publication_date"), F.lit(0)) >= since
+    first = dataset.build(spark, source_dir, scope, root=fresh_dir(spark, "datasets", "deliveries"), audit=False, pubs=pubs.where(~late))
+    second = dataset.update(spark, source_dir, first, pubs.where(late), pubs, scope)
+    return changes(first.read("patent_family"), second.read("patent_family"))
+
+
 def refresh(spark: SparkSession, current: storage.TableSet) -> storage.TableSet:
     """Rewrite the bridge and summary tables from a version's stored family tables.
 

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from patfold.operators import children, classify, families, stats
 from patfold.plans import storage
 from patfold.schemas import PATENT_FAMILY_COLUMNS
-from patfold.session import work_dir
-from patfold.sources.publications import read_publications
+from patfold.session import fresh_dir, materialize, work_dir
+from patfold.sources.publications import family_publications, read_publications
 from patfold.sources.rules import Concordance, load_concordance, read_rules
 from patfold.sources.tables import table_path
 
@@ -122,10 +122,14 @@ def build(
     root: str | None = None,
     expected_fields: int = 35,
     audit: bool = True,
+    pubs: DataFrame | None = None,
 ) -> storage.TableSet:
-    """Build and publish a new version of the enriched family dataset."""
+    """Build and publish a new version of the enriched family dataset.
+
+    ``pubs`` gives the publications to build from, all those of the source unless given.
+    """
     conc = concordance(spark, source_dir, expected_fields)
-    pubs = read_publications(spark, source_dir)
+    pubs = read_publications(spark, source_dir) if pubs is None else pubs
     ts = storage.new_version(spark, root or dataset_root(spark, source_dir, scope))
 
     codes = ts.write("family_code", families.family_codes(pubs))
@@ -172,3 +176,28 @@ def open_dataset(spark: SparkSession, source_dir: str, scope: Scope = WORLDWIDE)
     root = dataset_root(spark, source_dir, scope)
     ts = storage.latest_complete(spark, root)
     return ts if ts is not None else build(spark, source_dir, scope, root=root, audit=False)
+
+
+def update(
+    spark: SparkSession, source_dir: str, current: storage.TableSet, delivery: DataFrame, pubs: DataFrame, scope: Scope = WORLDWIDE
+) -> storage.TableSet:
+    """Apply newly delivered publications to a stored dataset, as a new version below the same root.
+
+    ``pubs`` holds all publications up to this delivery.  Only families that the
+    delivery has members of are rolled up again, and each is replaced with all its
+    child rows.  Applying a delivery again gives the same tables.
+    """
+    touched = materialize(family_publications(delivery).select("family_id").distinct())
+    members = pubs.join(touched, "family_id", "left_semi")
+    renewed = build(spark, source_dir, scope, root=fresh_dir(spark, "datasets", "renewed"), audit=False, pubs=members)
+    ts = storage.new_version(spark, current.root)
+    ts.link("field", renewed)
+    merged = {
+        name: current.read(name).join(touched, "family_id", "left_anti").unionByName(renewed.read(name))
+        for name in ("family_code", "patent_family", *CHILD_TABLES)
+    }
+    stored = ts.write_all(merged)
+    ts.write_all(summaries(stored, ts.read("field")))
+    provenance = {k: v for k, v in current.manifest().items() if k not in ("tables", "version", "published_at")}
+    ts.publish({**provenance, "updated_from": current.version})
+    return ts

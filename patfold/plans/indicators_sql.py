@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from patfold.plans.citations_sql import EDGES, FORWARD
-from patfold.plans.families_sql import CODES, FAM, PUB, ROLLUP, _with
-from patfold.plans.lean_sql import _CLASSIFY_LEAN, FIELD_WEIGHTS, LEAN, RULES
+from patfold.plans.families_sql import _CLASSIFY_FAMILY_CODES, _PRIMARY, CODES, FAM, PUB, ROLLUP, RULES, SCOPED, _with
+from patfold.plans.lean_sql import _CLASSIFY_LEAN, FIELD_WEIGHTS, LEAN
 from patfold.plans.search_sql import _ALL
 
 TECHNOLOGY_SPILLOVER_SQL = _with(*_ALL) + """,
@@ -98,10 +98,10 @@ LEFT JOIN rollup r ON r.family_id = p.family_id LEFT JOIN forward f ON f.family_
 
 FIRM_PATENT_PANEL_SQL = _with(*_ALL, EDGES, FORWARD) + r""",
 company AS (
-  SELECT DISTINCT trim(regexp_replace(replace(upper(owner), 'ß', 'SS'), '\s+', ' ', 'g')) AS company FROM patent
+  SELECT DISTINCT trim(regexp_replace(upper(replace(owner, 'ß', 'SS')), '\s+', ' ', 'g')) AS company FROM patent
 ),
 named AS (
-  SELECT DISTINCT family_id, trim(regexp_replace(replace(upper(name), 'ß', 'SS'), '\s+', ' ', 'g')) AS company FROM assignees
+  SELECT DISTINCT family_id, trim(regexp_replace(upper(replace(name, 'ß', 'SS')), '\s+', ' ', 'g')) AS company FROM assignees
 )
 SELECT company, f.filing_year, CAST(count(f.family_id) AS BIGINT) AS families, CAST(coalesce(sum(f.granted), 0) AS BIGINT) AS granted,
   CAST(coalesce(sum(w.n_forward_citations), 0) AS BIGINT) AS forward_citations
@@ -127,7 +127,50 @@ stored AS (
 SELECT table_name, filing_year, count(*) AS n_rows, count(DISTINCT family_id) AS n_families
 FROM stored JOIN family USING (family_id) GROUP BY ALL"""
 
+CITATION_IMPACT_SQL = _with(PUB, FAM, CODES, ROLLUP, SCOPED.replace("AND named", "AND us_eu"), RULES, _CLASSIFY_FAMILY_CODES, _PRIMARY, EDGES, FORWARD) + """,
+rated AS (
+  SELECT s.family_id, s.filing_year, p.primary_field_number, coalesce(w.n_forward_citations, 0) AS n
+  FROM scoped s JOIN primary_of p USING (family_id) LEFT JOIN forward w USING (family_id)
+  WHERE s.granted = 1 AND p.primary_field_number IS NOT NULL
+)
+SELECT family_id, filing_year, primary_field_number, n AS n_forward_citations, count(*) OVER cohort AS cohort_families,
+  n / nullif(avg(n) OVER cohort, 0) AS relative_citations, rank() OVER (cohort ORDER BY n DESC) AS cohort_rank
+FROM rated WINDOW cohort AS (PARTITION BY filing_year, primary_field_number)"""
+
+GRANT_TIMING_SQL = _with(*_ALL) + """,
+ending AS (SELECT greatest(max(publication_date), max(grant_date)) AS last FROM publications),
+watched AS (
+  SELECT primary_field_number AS field, granted,
+    coalesce(grant_date, last) // 10000 * 12 + coalesce(grant_date, last) // 100 % 100 - filing_date // 10000 * 12 - filing_date // 100 % 100 AS months
+  FROM family, ending WHERE primary_field_number IS NOT NULL AND filing_date IS NOT NULL
+),
+steps AS (
+  SELECT w.field, w.months, count(*) FILTER (WHERE granted = 1) AS granted,
+    (SELECT count(*) FROM watched a WHERE a.field = w.field AND a.months >= w.months) AS at_risk
+  FROM watched w WHERE months >= 0 GROUP BY ALL HAVING count(*) FILTER (WHERE granted = 1) > 0
+)
+SELECT s.field AS primary_field_number, CAST(s.months AS INTEGER) AS months, s.at_risk, s.granted,
+  1 - (SELECT product(1 - t.granted / t.at_risk) FROM steps t WHERE t.field = s.field AND t.months <= s.months) AS share_granted
+FROM steps s"""
+
+COMPLETE_APPLICANT_COUNTRIES_SQL = _with(*_ALL) + r""",
+listed AS (
+  SELECT DISTINCT family_id, trim(regexp_replace(upper(replace(name, 'ß', 'SS')), '\s+', ' ', 'g')) AS company, nullif(upper(trim(country_code)), '') AS code
+  FROM assignees
+),
+usual AS (
+  SELECT company, code FROM listed WHERE code IS NOT NULL GROUP BY company, code
+  QUALIFY row_number() OVER (PARTITION BY company ORDER BY count(*) DESC, code) = 1
+)
+SELECT family_id, company, code AS country_code, 'given' AS origin FROM listed WHERE code IS NOT NULL AND company <> ''
+UNION ALL
+SELECT family_id, company, coalesce(max(u.code), ''), CASE WHEN max(u.code) IS NULL THEN 'unknown' ELSE 'filled' END
+FROM listed l LEFT JOIN usual u USING (company) WHERE company <> '' GROUP BY family_id, company HAVING count(l.code) = 0"""
+
 INDICATORS_SQL = {
+    "citation_impact": CITATION_IMPACT_SQL,
+    "grant_timing": GRANT_TIMING_SQL,
+    "complete_applicant_countries": COMPLETE_APPLICANT_COUNTRIES_SQL,
     "maintain_mirror": MAINTAIN_MIRROR_SQL,
     "build_search_store": BUILD_SEARCH_STORE_SQL,
     "technology_spillover": TECHNOLOGY_SPILLOVER_SQL,
