@@ -7,6 +7,7 @@ each chunk is run from all states at once, which gives a map from states to
 states.  A parallel prefix scan composes these maps, so every chunk learns the
 state it begins in, and a second run reads the parts off.  The tokens that a
 part emits depend on the part alone; they are compiled once per distinct part.
+Tokenizers that split in another way get whole texts instead.
 """
 
 from __future__ import annotations
@@ -114,17 +115,27 @@ def find_parts(classes: np.ndarray) -> np.ndarray:
     return found
 
 
+def splits_as_compiled(tokenizer: dict) -> bool:
+    """Whether a tokenizer, given as its JSON, splits texts by the rules of the transducer and nothing else changes them."""
+    split = tokenizer.get("pre_tokenizer") or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+    added = tokenizer.get("added_tokens", [])
+    return bool(plain) and not tokenizer.get("normalizer") and not any(x[k] for x in added for k in ("single_word", "lstrip", "rstrip"))
+
+
 def count_tokens(docs: DataFrame, keep: list[str], tokenizer_file: str) -> DataFrame:
     """``row`` (the ``keep`` columns), ``n_bytes`` and ``n_tokens`` of every whole text.
 
-    ``tokenizer_file`` is a byte-level BPE tokenizer in JSON form.  Nothing is
+    ``tokenizer_file`` is a tokenizer in JSON form.  Nothing is
     added at the ends of a text, and a special string inside a text is one token,
     as in the tokenizers library.  A null text is empty.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         source = file.read()
-    special = [x["content"].encode() for x in json.loads(source).get("added_tokens", [])]
-    shared = docs.sparkSession.sparkContext.broadcast((source, special, character_classes()))
+    rules = json.loads(source)
+    special = [x["content"].encode() for x in rules.get("added_tokens", [])]
+    table = character_classes() if splits_as_compiled(rules) else None
+    shared = docs.sparkSession.sparkContext.broadcast((source, special, table))
     return annotate(docs, _Counter(shared), "n_bytes long, n_tokens long", keep)
 
 
@@ -142,6 +153,9 @@ class _Counter:
         n_bytes = np.diff(texts.bounds)
         if not len(texts.data):
             return [pa.array(n_bytes), pa.array(np.zeros(len(texts), np.int64))]
+        if table is None:
+            whole = self._encode([texts[k].decode() for k in range(len(texts))])
+            return [pa.array(n_bytes), pa.array(np.array(whole, np.int64))]
         one, two = _find_strings(texts, special)
         first = np.flatnonzero((texts.data & 0xC0) != 0x80)
         codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -159,17 +173,20 @@ class _Counter:
 
     def _tokens(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Tokens of each distinct part; new parts are encoded once."""
-        if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.shared.value[0])
         if len(self.known) > _CACHED_PARTS:
             self.known.clear()
         keys = hashes.tolist()
         new = [k for k, h in enumerate(keys) if h not in self.known]
         parts = [data[starts[k] : ends[k]].tobytes().decode() for k in new]
-        for k, encoded in zip(new, self.tokenizer.encode_batch(parts, add_special_tokens=False), strict=True):
-            self.known[keys[k]] = len(encoded)
+        for k, n in zip(new, self._encode(parts), strict=True):
+            self.known[keys[k]] = n
         return np.array([self.known[h] for h in keys])
 
+    def _encode(self, texts: list[str]) -> list[int]:
+        if self.tokenizer is None:
+            self.tokenizer = Tokenizer.from_str(self.shared.value[0])
+        return [len(x) for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
 
 def _find_strings(texts: Texts, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of special strings that lie within one text."""
