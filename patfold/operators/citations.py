@@ -55,6 +55,13 @@ def citation_edges(pubs: DataFrame) -> DataFrame:
     return resolve_edges(cited_documents(pubs), publication_families(pubs))
 
 
+def count_citing(cited: DataFrame, targets: DataFrame) -> DataFrame:
+    """Distinct citing families per family among ``targets``, the members of families that count."""
+    return resolve_edges(cited, targets).groupBy(F.col("cited_family").alias("family_id")).agg(
+        F.count("*").alias("n_forward_citations")
+    )
+
+
 def forward_citations(pubs: DataFrame, cited_scope: DataFrame) -> DataFrame:
     """Distinct citing families per cited family, for cited families in ``cited_scope``.
 
@@ -63,10 +70,7 @@ def forward_citations(pubs: DataFrame, cited_scope: DataFrame) -> DataFrame:
     another family, get no row.
     """
     targets = publication_families(pubs).join(cited_scope.select("family_id"), "family_id", "left_semi")
-    edges = resolve_edges(cited_documents(pubs), targets)
-    return edges.groupBy(F.col("cited_family").alias("family_id")).agg(
-        F.count("*").alias("n_forward_citations")
-    )
+    return count_citing(cited_documents(pubs), targets)
 
 
 def attach_forward_citations(rows: DataFrame, fwd: DataFrame) -> DataFrame:

@@ -105,23 +105,6 @@ def per_publication(pubs: DataFrame, flags: Mapping[str, Column] | None = None)
     return family_publications(pubs).groupBy("family_id", "publication_number", "application_number").agg(*aggs)
 
 
-def merge_per_publication(per_pub: DataFrame) -> DataFrame:
-    """Collapse repeated per-publication rows (e.g. from several stream batches)."""
-    flags = [c for c in per_pub.columns if c.startswith("_")]
-    return per_pub.groupBy("family_id", "publication_number", "application_number").agg(
-        *[F.min(d).alias(d) for d in DATE_COLUMNS],
-        F.min("n_cit").alias("n_cit"),
-        *[F.bool_or(f).alias(f) for f in flags],
-    )
-
-
-def merge_codes(codes: DataFrame) -> DataFrame:
-    """Collapse repeated (family, scheme, code) rows, keeping the first appearance."""
-    return codes.groupBy("family_id", "scheme", "code").agg(
-        F.min(F.struct("first_pub", "first_pos")).alias("_f")
-    ).select("family_id", "scheme", "code", F.col("_f.first_pub").alias("first_pub"), F.col("_f.first_pos").alias("first_pos"))
-
-
 def scalars_from_publications(per_pub: DataFrame) -> DataFrame:
     """Per family: earliest dates, status, counts, representatives, member list, flags.
 
@@ -238,16 +221,25 @@ def scope_origins(
     )
 
 
+def first_filings(pubs: DataFrame) -> DataFrame:
+    """Earliest positive filing date per family; only the family id and filing date are read."""
+    return family_publications(pubs).groupBy("family_id").agg(F.min(positive(F.col("filing_date"))).alias("filed"))
+
+
+def count_years(filed: DataFrame, y0: int = 2000, y1: int = 2026) -> DataFrame:
+    """Families of :func:`first_filings` per year in [y0, y1], plus a total row with a NULL year."""
+    years = filed.select(F.floor(F.col("filed") / 10000).cast("int").alias("filing_year"))
+    in_range = years.where(F.col("filing_year").between(y0, y1))
+    return in_range.rollup("filing_year").agg(F.count("*").alias("families"))
+
+
 def count_families_by_year(pubs: DataFrame, y0: int = 2000, y1: int = 2026) -> DataFrame:
     """Families per earliest filing year in [y0, y1], plus a total row with a NULL year.
 
     Priority dates play no part; families without a positive filing date are
-    left out.  Only the family id and filing date are read.
+    left out.
     """
-    fams = family_publications(pubs).groupBy("family_id").agg(F.min(positive(F.col("filing_date"))).alias("filed"))
-    years = fams.select(F.floor(F.col("filed") / 10000).cast("int").alias("filing_year"))
-    in_range = years.where(F.col("filing_year").between(y0, y1))
-    return in_range.rollup("filing_year").agg(F.count("*").alias("families"))
+    return count_years(first_filings(pubs), y0, y1)
 
 
 def rollup_families_lean(pubs: DataFrame, y0: int = 2000, y1: int = 2026) -> DataFrame:

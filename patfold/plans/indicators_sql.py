@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from patfold.plans.citations_sql import EDGES, FORWARD
-from patfold.plans.families_sql import _CLASSIFY_FAMILY_CODES, _PRIMARY, CODES, FAM, PUB, ROLLUP, RULES, SCOPED, _with
+from patfold.plans.families_sql import _CLASSIFY_FAMILY_CODES, _PRIMARY, CLASSIFY, CODES, FAM, PUB, ROLLUP, RULES, SCOPED, _with
 from patfold.plans.lean_sql import _CLASSIFY_LEAN, FIELD_WEIGHTS, LEAN
 from patfold.plans.search_sql import _ALL
 
@@ -167,7 +167,46 @@ UNION ALL
 SELECT family_id, company, coalesce(max(u.code), ''), CASE WHEN max(u.code) IS NULL THEN 'unknown' ELSE 'filled' END
 FROM listed l LEFT JOIN usual u USING (company) WHERE company <> '' GROUP BY family_id, company HAVING count(l.code) = 0"""
 
+CITATION_LOCALIZATION_SQL = _with(*_ALL, EDGES) + """,
+place AS (SELECT DISTINCT family_id, country_code FROM bridge),
+located AS (SELECT family_id, filing_year, primary_field_number AS field FROM family WHERE family_id IN (SELECT family_id FROM place)),
+control AS (
+  SELECT e.citing_family, e.cited_family, o.family_id FROM edges e JOIN located c ON c.family_id = e.citing_family
+  JOIN located d ON d.family_id = e.cited_family JOIN located o ON o.filing_year = c.filing_year AND o.field = c.field
+  WHERE o.family_id NOT IN (e.citing_family, e.cited_family)
+),
+share AS (
+  SELECT c.citing_family, k.country_code, avg(CASE WHEN h.family_id IS NULL THEN 0 ELSE 1 END) AS expected
+  FROM control c JOIN place k ON k.family_id = c.cited_family
+  LEFT JOIN place h ON h.family_id = c.family_id AND h.country_code = k.country_code GROUP BY c.citing_family, c.cited_family, k.country_code
+)
+SELECT s.country_code, count(*) AS citations, count(h.family_id) AS domestic, sum(expected) AS expected_domestic
+FROM share s LEFT JOIN place h ON h.family_id = s.citing_family AND h.country_code = s.country_code GROUP BY s.country_code"""
+
+SOURCE_COVERAGE_SQL = _with(RULES, CLASSIFY.format(
+    codes="SELECT DISTINCT u.c.code AS code FROM publications, unnest(ipc) AS u(c) WHERE u.c.code IS NOT NULL"
+)) + """,
+document AS (SELECT * FROM publications QUALIFY row_number() OVER (PARTITION BY publication_number) = 1),
+fielded AS (
+  SELECT DISTINCT publication_number FROM (SELECT publication_number, unnest(ipc).code AS code FROM document)
+  JOIN classified USING (code) WHERE field_number IS NOT NULL
+),
+cited AS (
+  SELECT p.publication_number, count(*) AS n, count(d.publication_number) AS found
+  FROM (SELECT DISTINCT publication_number, unnest(citation).publication_number AS cited FROM document) p
+  LEFT JOIN document d ON d.publication_number = p.cited WHERE p.cited <> '' GROUP BY ALL
+)
+SELECT country_code, CAST(nullif(publication_date, 0) // 10000 AS INTEGER) AS publication_year, count(*) AS publications,
+  count(*) FILTER (WHERE family_id <> '-1') AS with_family, count(f.publication_number) AS with_field,
+  count(*) FILTER (WHERE len(list_filter(assignee_harmonized, lambda a: a.name <> '')) > 0) AS with_applicant,
+  count(*) FILTER (WHERE len(list_filter(assignee_harmonized, lambda a: a.name <> '' AND a.country_code <> '')) > 0) AS with_applicant_country,
+  count(*) FILTER (WHERE len(list_filter(inventor_harmonized, lambda i: i.country_code <> '')) > 0) AS with_inventor_country,
+  CAST(coalesce(sum(c.n), 0) AS BIGINT) AS citations, CAST(coalesce(sum(c.found), 0) AS BIGINT) AS citations_found
+FROM document d LEFT JOIN fielded f USING (publication_number) LEFT JOIN cited c USING (publication_number) GROUP BY ALL"""
+
 INDICATORS_SQL = {
+    "citation_localization": CITATION_LOCALIZATION_SQL,
+    "source_coverage": SOURCE_COVERAGE_SQL,
     "citation_impact": CITATION_IMPACT_SQL,
     "grant_timing": GRANT_TIMING_SQL,
     "complete_applicant_countries": COMPLETE_APPLICANT_COUNTRIES_SQL,

@@ -65,14 +65,8 @@ def unpivot_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.unpivot_texts(ops.assign_records(parsed_rows(spark, source_dir)))
 
 
-def load(spark: SparkSession, files: DataFrame, out_dir: str) -> storage.TableSet:
-    """Load workbook files into ``patent`` and ``patent_text`` tables under ``out_dir``.
-
-    Files are parsed once into a stored table of sheet rows; records,
-    latest records, values and texts derive from it.
-    """
-    ts = storage.new_version(spark, out_dir)
-    rows = ts.write("sheet_rows", sheet_rows(files))
+def load_rows(ts: storage.TableSet, rows: DataFrame) -> storage.TableSet:
+    """Publish the ``patent``, ``patent_text`` and ``skipped_file`` tables of stored sheet rows as ``ts``."""
     skipped = ts.write("skipped_file", skipped_files(rows)).count()
     records = ops.assign_records(rows)
     latest = ops.latest_records(records)
@@ -82,11 +76,19 @@ def load(spark: SparkSession, files: DataFrame, out_dir: str) -> storage.TableSe
     ts.write("patent_text", ops.unpivot_texts(records).select("publication_number", "kind", "language", "text"))
     counts = {name: ts.read(name).count() for name in ("patent", "patent_text")}
     print(f"vendor patents: {counts['patent']}, text rows: {counts['patent_text']}, skipped files: {skipped}")
-    ts.drop("sheet_rows")
     ts.publish({"unit": "vendor record", "skipped_files": skipped, **counts})
     return ts
 
 
+def load(spark: SparkSession, files: DataFrame, out_dir: str) -> storage.TableSet:
+    """Load workbook files into ``patent`` and ``patent_text`` tables under ``out_dir``.
+
+    Files are parsed once into a stored table of sheet rows; records,
+    latest records, values and texts derive from it.
+    """
+    return load_rows(storage.new_version(spark, out_dir), materialize(sheet_rows(files)))
+
+
 def load_vendor_workbooks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all vendor workbooks; returns the patent table (latest record per number)."""
     ts = load(spark, read_workbook_files(spark, source_dir), out_dir or fresh_dir(spark, "vendor"))

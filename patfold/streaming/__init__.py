@@ -1,16 +1,6 @@
 """Structured Streaming versions of the incremental jobs.
 
-Every stream job is a ``readStream`` source, a ``foreachBatch`` step and a
-view.  The step stores the micro-batch's contribution (first-stage,
-idempotent aggregates such as per-publication rows) under
-``<root>/<table>/batch=<id>``, recomputes only the families the batch
-touched, and stores those rows too.  A replayed batch overwrites its own
-folders with the same content, so a restart from the checkpoint never
-counts a row twice or loses one.  Views read committed batches only.
-Family-keyed logs are split into hash buckets of ``family_id``; a batch
-reads only the buckets of the families it touched.
-
-Year counts keep one earliest filing date per family in Spark's own state
-store (``applyInPandasWithState``), so a batch only touches its families and
-turns date moves into per-year deltas.
+Each job takes in the files that have arrived since its last run.  Spark's
+checkpoint holds its progress and its state store what earlier files
+contributed, so a restart neither loses rows nor counts them twice.
 """

@@ -3,102 +3,30 @@ citations and insert-only mirroring.
 
 Late rows may belong to families already written, repeats may arrive in
 different batches, and citations may arrive before the documents they
-point to.  Each batch stores idempotent first-stage aggregates and
-recomputes only the families it touched, from everything stored so far.
+point to.  The first aggregation of each job, which absorbs repeats, is a
+streaming one whose state Spark keeps; the result is derived from it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from patfold import schemas
-from patfold.operators import children, citations, classify, families
-from patfold.operators.families import US_EU
-from patfold.operators.mirror import COMPARED
-from patfold.plans import dataset, storage
+from patfold.operators import citations, families
+from patfold.operators import mirror as mirrors
+from patfold.plans import dataset, mirror, storage
 from patfold.plans.citations import CITED_SCOPE
 from patfold.plans.dataset import WORLDWIDE, Scope
-from patfold.session import fresh_dir, ship_package
-from patfold.sources.publications import family_publications
-from patfold.sources.tables import read_mirror_assignees, read_mirror_families, table_path
-from patfold.streaming.log import BATCH, BatchLog, run, stream_path
+from patfold.session import fresh_dir, materialize
+from patfold.sources.publications import family_publications, read_publications
+from patfold.sources.tables import table_path
+from patfold.streaming.tables import arriving, keep_aggregate, keep_rows, run
 
 
-def pub_flags() -> dict:
-    """Row flags every stream keeps per publication: named applicant, US/European applicant."""
-    return {"_named": families.named_applicant(), "_us_eu": families.applicant_from(US_EU)}
-
-
-PUB_PART = T.StructType(
-    [T.StructField("family_id", T.StringType()), T.StructField("publication_number", T.StringType()),
-     T.StructField("application_number", T.StringType())]
-    + [T.StructField(d, T.IntegerType()) for d in families.DATE_COLUMNS]
-    + [T.StructField("n_cit", T.IntegerType()), T.StructField("_named", T.BooleanType()),
-       T.StructField("_us_eu", T.BooleanType())]
-)
-CODE_PART = T.StructType([
-    T.StructField("family_id", T.StringType()), T.StructField("scheme", T.StringType()),
-    T.StructField("code", T.StringType()), T.StructField("first_pub", T.StringType()),
-    T.StructField("first_pos", T.IntegerType()),
-])
-ROLLUP = T.StructType([
-    T.StructField("family_id", T.StringType()), T.StructField("rep_publication", T.StringType()),
-    T.StructField("rep_application", T.StringType()),
-    *[T.StructField(d, T.IntegerType()) for d in families.DATE_COLUMNS],
-    T.StructField("filing_year", T.IntegerType()), T.StructField("granted", T.IntegerType()),
-    T.StructField("n_publications", T.LongType()), T.StructField("n_bwd_citations", T.LongType()),
-    T.StructField("ipc_main", T.StringType()), T.StructField("ipc_codes", T.StringType()),
-    T.StructField("cpc_codes", T.StringType()), T.StructField("member_publications", T.StringType()),
-])
-
-
-def publication_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Publication rows arriving as Parquet files under ``path``."""
-    reader = spark.readStream.schema(schemas.PUBLICATIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(spark, path))
-
-
-def _touched(log: BatchLog, batch_id: int) -> DataFrame:
-    rows = log.read("publication", PUB_PART, upto=batch_id, bucketed=True).where(F.col(BATCH) == batch_id)
-    return rows.select("family_id").distinct()
-
-
-def store_publication_parts(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    valid = family_publications(batch)
-    log.write("publication", batch_id, families.per_publication(valid, pub_flags()), bucket_on="family_id")
-    log.write("code", batch_id, families.family_codes(valid), bucket_on="family_id")
-
-
-def rollup_touched(log: BatchLog, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Roll-up rows (with flags) and merged code rows of the families this batch touched.
-
-    Only the log buckets of the touched families are read.
-    """
-    touched = _touched(log, batch_id)
-    pubs = families.merge_per_publication(log.read_keys("publication", PUB_PART, touched, batch_id))
-    codes = families.merge_codes(log.read_keys("code", CODE_PART, touched, batch_id))
-    return families.rollup_from_parts(families.scalars_from_publications(pubs), codes), codes
-
-
-def family_rollup_step(log: BatchLog):
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        store_publication_parts(log, batch, batch_id)
-        roll, _ = rollup_touched(log, batch_id)
-        log.write("family", batch_id, roll.select(*families.ROLLUP_COLUMNS))
-        log.commit(batch_id)
-        batch.unpersist()
-
-    return step
-
-
-def _workspace(spark: SparkSession, name: str, root: str | None) -> str:
-    return root or fresh_dir(spark, "streams", name)
+def publication_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Publication rows as their files arrive."""
+    return arriving(spark, table_path(source_dir, "publications"), schemas.PUBLICATIONS, files_per_batch)
 
 
 def stream_family_rollup(
@@ -106,65 +34,17 @@ def stream_family_rollup(
 ) -> DataFrame:
     """Maintain the family roll-up while publications stream in; returns the current table.
 
-    ``root`` holds progress and results; running again with the same root
-    resumes after the last completed batch.
-    """
-    log = BatchLog(spark, _workspace(spark, "family_rollup", root))
-    run(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch),
-        family_rollup_step(log), f"{log.root}/_checkpoint")
-    return log.latest("family", ROLLUP, ["family_id"]).select(*families.ROLLUP_COLUMNS)
-
-
-YEAR_COUNTS = T.StructType([T.StructField("filing_year", T.IntegerType()), T.StructField("families", T.LongType())])
-YEAR_MOVES = "old_date int, new_date int"
-
-
-def _earliest_filing_moves(key, batches, state):
-    """Per family: keep the earliest positive filing date; emit (old, new) when it moves."""
-    import pandas as pd
-
-    old = state.get[0] if state.exists else None
-    best = old
-    for pdf in batches:
-        dates = pdf["filing_date"]
-        dates = dates[dates > 0]
-        if len(dates):
-            low = int(dates.min())
-            best = low if best is None else min(best, low)
-    if best is not None and best != old:
-        state.update((best,))
-        yield pd.DataFrame({"old_date": [old], "new_date": [best]}, dtype="Int32")
-
-
-def year_moves(stream: DataFrame) -> DataFrame:
-    """Stream of (old, new) earliest filing dates of families whose earliest date moved.
-
-    A stateful operator keyed by family keeps one date per family in Spark's
-    checkpointed state store; each micro-batch only touches its own families.
+    ``root`` holds state and results; running again with the same root takes
+    in only what has arrived since.
     """
-    ship_package(stream.sparkSession)
-    rows = family_publications(stream).select("family_id", "filing_date")
-    return rows.groupBy("family_id").applyInPandasWithState(
-        _earliest_filing_moves, YEAR_MOVES, "filing_date int", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def year_counts_step(log: BatchLog, y0: int, y1: int):
-    def year(d):
-        return F.floor(d / 10000).cast("int")
-
-    def step(moves: DataFrame, batch_id: int) -> None:
-        deltas = moves.select(year(F.col("old_date")).alias("filing_year"), F.lit(-1).cast("long").alias("families"))
-        deltas = deltas.unionByName(
-            moves.select(year(F.col("new_date")).alias("filing_year"), F.lit(1).cast("long").alias("families"))
-        ).where(F.col("filing_year").between(y0, y1))
-        prev = log.read("year_counts", YEAR_COUNTS, upto=batch_id - 1)
-        prev = prev.where(F.col(BATCH) == batch_id - 1).drop(BATCH)
-        counts = prev.unionByName(deltas).groupBy("filing_year").agg(F.sum("families").cast("long").alias("families"))
-        log.write("year_counts", batch_id, counts.where(F.col("families") > 0))
-        log.commit(batch_id)
-
-    return step
+    root = root or fresh_dir(spark, "streams", "family_rollup")
+    pubs = publication_stream(spark, source_dir, files_per_batch)
+    members = keep_aggregate(families.per_publication(pubs), f"{root}/publication")
+    codes = keep_aggregate(families.family_codes(pubs), f"{root}/code")
+    ts = storage.new_version(spark, f"{root}/families")
+    rollup = ts.write("family", families.rollup_from_parts(families.scalars_from_publications(members), codes))
+    ts.publish({"unit": "family"})
+    return rollup
 
 
 def stream_year_counts(
@@ -173,127 +53,32 @@ def stream_year_counts(
 ) -> DataFrame:
     """Keep family counts per earliest filing year current; returns the counts with a total row.
 
-    The per-family earliest date lives in the stream's state store; each
-    batch turns the families whose date moved into -1/+1 year deltas and
-    adds them to the previous batch's counts (a table of at most one row
-    per year).
+    The state is one date per family, which a late row can only lower.
     """
-    log = BatchLog(spark, _workspace(spark, "year_counts", root))
-    moves = year_moves(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch))
-    run(moves, year_counts_step(log, y0, y1), f"{log.root}/_checkpoint")
-    counts = log.read("year_counts", YEAR_COUNTS)
-    # A batch that leaves no family in range has no rows, so the last batch is taken from the commits.
-    last = counts.where(F.col(BATCH) == F.lit(log.last_committed())).drop(BATCH)
-    return last.rollup("filing_year").agg(F.sum("families").cast("long").alias("families")).where(
-        F.col("families").isNotNull()
-    )
-
-
-PUB_MAP = T.StructType([T.StructField("publication_number", T.StringType()), T.StructField("family_id", T.StringType())])
-CITES = T.StructType([T.StructField("citing_family", T.StringType()), T.StructField("cited_publication", T.StringType())])
-FORWARD = T.StructType([T.StructField("family_id", T.StringType()), T.StructField("n_forward_citations", T.LongType())])
-
-
-def forward_step(log: BatchLog, scope: Scope):
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        valid = family_publications(batch)
-        log.write("pub_map", batch_id, citations.publication_families(valid))
-        log.write("cites", batch_id, citations.cited_documents(valid))
-        log.write("publication", batch_id, families.per_publication(valid, pub_flags()), bucket_on="family_id")
-        pub_map = log.read("pub_map", PUB_MAP, upto=batch_id).drop(BATCH).distinct()
-        all_cites = log.read("cites", CITES, upto=batch_id)
-        new_cites = all_cites.where(F.col(BATCH) == batch_id).drop(BATCH)
-        newly_cited = citations.resolve_edges(new_cites, pub_map).select(F.col("cited_family").alias("family_id"))
-        touched = _touched(log, batch_id).unionByName(newly_cited).distinct()
-
-        per_pub = families.merge_per_publication(log.read_keys("publication", PUB_PART, touched, batch_id))
-        fam = families.scalars_from_publications(per_pub).withColumn(
-            "filing_year", families.filing_year(F.col("priority_date"), F.col("filing_date"))
-        )
-        cond = (F.col("granted") == 1) & F.col("filing_year").between(scope.y0, scope.y1) & F.col("_us_eu")
-        scoped = fam.where(cond).select("family_id")
-        targets = pub_map.join(scoped, "family_id", "left_semi")
-        counts = citations.resolve_edges(all_cites.drop(BATCH).distinct(), targets).groupBy(
-            F.col("cited_family").alias("family_id")
-        ).agg(F.count("*").alias("n_forward_citations"))
-        # Touched families outside the scope or without citing families get a NULL (no row in views).
-        log.write("forward", batch_id, touched.join(counts, "family_id", "left"))
-        log.commit(batch_id)
-        batch.unpersist()
-
-    return step
+    root = root or fresh_dir(spark, "streams", "year_counts")
+    filed = keep_aggregate(families.first_filings(publication_stream(spark, source_dir, files_per_batch)), f"{root}/filed")
+    return families.count_years(filed, y0, y1)
 
 
 def stream_forward_citations(
     spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None,
+    scope: Scope = CITED_SCOPE,
 ) -> DataFrame:
-    """Keep forward citation counts of granted US/European families current."""
-    log = BatchLog(spark, _workspace(spark, "forward_citations", root))
-    run(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch),
-        forward_step(log, CITED_SCOPE), f"{log.root}/_checkpoint")
-    latest = log.latest("forward", FORWARD, ["family_id"])
-    return latest.where(F.col("n_forward_citations").isNotNull())
-
-
-ASSIGNEE = T.StructType([T.StructField("family_id", T.StringType()), T.StructField("name", T.StringType()),
-                         T.StructField("country_code", T.StringType())])
-INVENTOR = T.StructType([T.StructField("family_id", T.StringType()), T.StructField("country_code", T.StringType())])
-IDS = T.StructType([T.StructField("family_id", T.StringType())])
-
-
-def mirror_step(log: BatchLog, conc, scope: Scope, seeded_ids: DataFrame):
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        valid = family_publications(batch)
-        store_publication_parts(log, batch, batch_id)
-        log.write("assignee", batch_id, children.family_assignees(valid), bucket_on="family_id")
-        log.write("inventor", batch_id, children.family_inventor_countries(valid), bucket_on="family_id")
-        roll, codes = rollup_touched(log, batch_id)
-        roll = roll.withColumnRenamed("_named", "_origin_ok") if scope.origins is None else roll.withColumnRenamed(
-            "_us_eu", "_origin_ok")
-        current = dataset.enrich(dataset.in_scope(roll, scope), codes, conc)
-        inserted = log.read("inserted", IDS, upto=batch_id - 1).drop(BATCH)
-        new = (
-            current.join(seeded_ids, "family_id", "left_anti").join(inserted, "family_id", "left_anti")
-        ).persist()
-        ids = new.select("family_id")
-        log.write("inserted", batch_id, ids)
-        log.write("patent_family", batch_id, new.withColumn("synced_at", F.current_timestamp()))
-        assignees = log.read_keys("assignee", ASSIGNEE, ids, batch_id).drop(BATCH).distinct()
-        log.write("family_assignee", batch_id, assignees)
-        inventors = log.read_keys("inventor", INVENTOR, ids, batch_id).drop(BATCH).distinct()
-        log.write("family_inventor_country", batch_id, inventors)
-        new_codes = codes.join(ids, "family_id", "left_semi")
-        log.write("family_class", batch_id, children.family_classes(new_codes))
-        log.write("family_field", batch_id, classify.family_fields(
-            classify.with_field(new_codes.where(F.col("scheme") == "ipc"), conc)))
-        log.commit(batch_id)
-        new.unpersist()
-        batch.unpersist()
+    """Keep forward citation counts of granted US/European families current.
 
-    return step
-
-
-def mirror_assignees_view(log: BatchLog, seeded: DataFrame) -> DataFrame:
-    """Mirror applicant rows: seeded rows of never-inserted families plus inserted rows."""
-    inserted = log.read("inserted", IDS).drop(BATCH)
-    added = log.read("family_assignee", ASSIGNEE).drop(BATCH)
-    return seeded.join(inserted, "family_id", "left_anti").unionByName(added)
-
-
-def publish_mirror(log: BatchLog, seeded_families: DataFrame, seeded_assignees: DataFrame) -> storage.TableSet:
-    """Write the mirror's family and applicant tables as they are after the last batch.
-
-    Applicant rows that an interrupted copy left behind for an inserted family are gone.
+    Distinct citations are stored as they arrive, whether or not the cited
+    document is known yet; they are resolved against all members seen so far.
     """
-    columns = ["family_id", *COMPARED, "synced_at"]
-    schema = T.StructType([*schemas.PATENT_FAMILY, T.StructField("synced_at", T.TimestampType())])
-    ts = storage.new_version(log.spark, f"{log.root}/mirror")
-    ts.write("patent_family", seeded_families.select(columns).unionByName(log.read("patent_family", schema).select(columns)))
-    ts.write("family_assignee", mirror_assignees_view(log, seeded_assignees))
-    ts.publish({"batches": log.last_committed()})
-    return ts
+    root = root or fresh_dir(spark, "streams", "forward_citations")
+    pubs = publication_stream(spark, source_dir, files_per_batch)
+    flags = families.origin_flags(scope.origins, scope.require_assignee)
+    members = keep_aggregate(families.per_publication(pubs, flags), f"{root}/publication")
+    cited = keep_rows(citations.cited_documents(pubs), f"{root}/citation")
+    fams = families.scalars_from_publications(members).withColumn(
+        "filing_year", families.filing_year(F.col("priority_date"), F.col("filing_date"))
+    )
+    scoped = dataset.in_scope(fams, scope).where(F.col("granted") == 1)
+    return citations.count_citing(cited, members.join(scoped.select("family_id"), "family_id", "left_semi"))
 
 
 def stream_mirror_sync(
@@ -302,12 +87,25 @@ def stream_mirror_sync(
 ) -> DataFrame:
     """Insert each newly appearing dataset family into the mirror once; returns mirrored ids.
 
-    The mirror's tables lie in the folder ``mirror`` below ``root``.
+    The mirror lies in the folder ``mirror`` below ``root`` and starts from the
+    downstream tables.  A batch names the families that have new rows; those the
+    mirror lacks are built from all their publications and inserted with their
+    child rows.  Repeating a batch finds them mirrored and inserts nothing.
     """
-    log = BatchLog(spark, _workspace(spark, "mirror_sync", root))
-    conc = dataset.concordance(spark, source_dir)
-    seeded = read_mirror_families(spark, source_dir)
-    run(publication_stream(spark, table_path(source_dir, "publications"), files_per_batch),
-        mirror_step(log, conc, scope, seeded.select("family_id")), f"{log.root}/_checkpoint")
-    mirror = publish_mirror(log, seeded, read_mirror_assignees(spark, source_dir))
-    return mirror.read("patent_family").select("family_id").distinct()
+    root = root or fresh_dir(spark, "streams", "mirror_sync")
+    target = f"{root}/mirror"
+    if storage.latest_complete(spark, target) is None:
+        mirror.seed_mirror(spark, source_dir, target)
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        current = storage.latest_complete(spark, target)
+        named = family_publications(batch).select("family_id").distinct()
+        unseen = materialize(mirrors.new_families(named, current.read("patent_family")))
+        if unseen.isEmpty():
+            return
+        members = read_publications(spark, source_dir).join(unseen, "family_id", "left_semi")
+        built = dataset.build(spark, source_dir, scope, root=fresh_dir(spark, "datasets", "arrived"), audit=False, pubs=members)
+        mirror.incremental_sync(spark, built, current)
+
+    run(spark, publication_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(insert), f"{root}/checkpoint")
+    return storage.latest_complete(spark, target).read("patent_family").select("family_id").distinct()

@@ -1,67 +1,15 @@
-"""Loading vendor workbooks as they land: each file is loaded exactly once."""
+"""Loading vendor workbooks as they land: each file is parsed exactly once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from patfold import schemas
-from patfold.operators import workbooks as ops
-from patfold.plans import storage
+from patfold.plans import storage, workbooks
 from patfold.session import fresh_dir
 from patfold.sources.tables import table_path
 from patfold.sources.workbooks import sheet_rows
-from patfold.streaming.log import BATCH, BatchLog, run, stream_path
-
-FILES = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("has_sheet", T.BooleanType()), T.StructField("problem", T.StringType()),
-])
-STARTS = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("row_no", T.IntegerType()),
-    T.StructField("publication_number", T.StringType()),
-    T.StructField("own", T.MapType(T.StringType(), T.StringType())),
-])
-TEXTS = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("row_no", T.IntegerType()),
-    T.StructField("kind", T.StringType()), T.StructField("publication_number", T.StringType()),
-    T.StructField("language", T.StringType()), T.StructField("text", T.StringType()),
-])
-HEADERS = T.StructType([T.StructField("path", T.StringType()), T.StructField("name", T.StringType())])
-
-
-def workbook_step(log: BatchLog):
-    def step(files: DataFrame, batch_id: int) -> None:
-        seen = log.read("file", FILES, upto=batch_id - 1).select("path")
-        fresh = files.select("path", "content").join(seen, "path", "left_anti")
-        rows = sheet_rows(fresh).persist()
-        log.write("file", batch_id, rows.select("path", "has_sheet", "problem").distinct())
-        records = ops.assign_records(rows)
-        log.write("start", batch_id, records.where("is_start").select(
-            "path", "row_no", "publication_number", ops.record_values(F.col("names"), F.col("cells")).alias("own")
-        ))
-        log.write("text", batch_id, ops.unpivot_texts(records))
-        log.write("header", batch_id, ops.workbook_headers(rows).select("path", "name"))
-        log.commit(batch_id)
-        rows.unpersist()
-
-    return step
-
-
-def patent_view(log: BatchLog) -> DataFrame:
-    """The patent table: latest start row per number, values over all column names seen."""
-    starts = log.read("start", STARTS).drop(BATCH)
-    latest = starts.groupBy("publication_number").agg(F.max_by("own", F.struct("path", "row_no")).alias("_own"))
-    names = log.read("header", HEADERS).select(F.array_sort(F.collect_set("name"))).scalar()
-    keyed = latest.select("publication_number", "_own", names.alias("_all"))
-    values = F.map_from_arrays(
-        F.col("_all"), F.transform(F.col("_all"), lambda k: F.try_element_at(F.col("_own"), k))
-    )
-    return keyed.select("publication_number", values.alias("values"))
-
-
-def text_view(log: BatchLog) -> DataFrame:
-    return log.read("text", TEXTS).drop(BATCH).select("publication_number", "kind", "language", "text")
+from patfold.streaming.tables import arriving, keep_rows
 
 
 def stream_vendor_workbooks(
@@ -70,17 +18,10 @@ def stream_vendor_workbooks(
     """Load workbook files as they arrive; returns the current patent table.
 
     The tables ``patent``, ``patent_text`` and ``skipped_file`` lie in the folder
-    ``tables`` below ``root``, in a new version after each run.
+    ``tables`` below ``root``, in a new version after each run.  A path that
+    arrives again is not loaded again.
     """
-    log = BatchLog(spark, root or fresh_dir(spark, "streams", "vendor_workbooks"))
-    reader = spark.readStream.schema(schemas.WORKBOOK_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    run(reader.parquet(stream_path(spark, table_path(source_dir, "workbook_files"))), workbook_step(log), f"{log.root}/_checkpoint")
-    ts = storage.new_version(spark, f"{log.root}/tables")
-    patents = ts.write("patent", patent_view(log))
-    ts.write("patent_text", text_view(log))
-    skipped = ts.write("skipped_file", log.read("file", FILES).where("not has_sheet").select("path", "problem")).count()
-    ts.publish({"batches": log.last_committed(), "skipped_files": skipped})
-    print(f"{skipped} workbook file(s) skipped; table skipped_file says why")
-    return patents
+    root = root or fresh_dir(spark, "streams", "vendor_workbooks")
+    files = arriving(spark, table_path(source_dir, "workbook_files"), schemas.WORKBOOK_FILES, files_per_batch)
+    rows = keep_rows(sheet_rows(files.dropDuplicates(["path"])), f"{root}/sheet_rows")
+    return workbooks.load_rows(storage.new_version(spark, f"{root}/tables"), rows).read("patent")

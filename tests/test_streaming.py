@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from patfold.operators import citations, families
 from patfold.plans import dataset, storage, workbooks
 from patfold.plans.citations import cited_scope
+from patfold.schemas import WORKBOOK_FILES
 from patfold.sources.publications import read_publications
 from patfold.sources.tables import read_workbook_files
 from patfold.streaming import publications as streams
@@ -55,31 +56,27 @@ def arrived(split_source):
     return base
 
 
-def test_rollup_stream_with_restart(spark, split_source, tmp_path):
+JOBS = {
+    "family_rollup": (streams.stream_family_rollup, families.rollup_families),
+    "year_counts": (streams.stream_year_counts, families.count_families_by_year),
+    "forward_citations": (streams.stream_forward_citations, lambda pubs: citations.forward_citations(pubs, cited_scope(pubs))),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stream_equals_batch_after_restart(spark, split_source, tmp_path, name):
+    """Late members and repeated rows arrive after a stop; a further run without new files changes nothing."""
+    stream, batch = JOBS[name]
     base, staged = split_source
-    fresh = str(tmp_path / "src")
+    fresh, root = str(tmp_path / "src"), str(tmp_path / "root")
     shutil.copytree(base, fresh, ignore=shutil.ignore_patterns("publications.parquet", "_parts"))
-    root = str(tmp_path / "rollup")
     _arrive(fresh, staged, 0)
     _arrive(fresh, staged, 1)
-    streams.stream_family_rollup(spark, fresh, root=root, files_per_batch=1)
+    stream(spark, fresh, root=root, files_per_batch=1)
     _arrive(fresh, staged, 2)
-    got = streams.stream_family_rollup(spark, fresh, root=root, files_per_batch=1)
-    want = families.rollup_families(read_publications(spark, fresh))
-    assert spark_rows(got) == spark_rows(want)
-
-
-def test_year_counts_stream(spark, arrived, tmp_path):
-    got = streams.stream_year_counts(spark, arrived, root=str(tmp_path / "years"), files_per_batch=1)
-    want = families.count_families_by_year(read_publications(spark, arrived))
-    assert spark_rows(got) == spark_rows(want)
-
-
-def test_forward_citations_stream(spark, arrived, tmp_path):
-    got = streams.stream_forward_citations(spark, arrived, root=str(tmp_path / "fwd"), files_per_batch=1)
-    pubs = read_publications(spark, arrived)
-    want = citations.forward_citations(pubs, cited_scope(pubs))
-    assert spark_rows(got) == spark_rows(want)
+    want = spark_rows(batch(read_publications(spark, fresh)))
+    for _ in range(2):
+        assert spark_rows(stream(spark, fresh, root=root, files_per_batch=1)) == want
 
 
 def test_mirror_stream(spark, arrived, tmp_path):
@@ -109,10 +106,16 @@ def test_mirror_stream(spark, arrived, tmp_path):
 
 
 def test_workbook_stream_writes_the_tables_of_the_batch_job(spark, tmp_path):
-    source = data("sf0.001")
-    got = workbook_streams.stream_vendor_workbooks(spark, source, root=str(tmp_path / "vendor"))
-    batch = workbooks.load(spark, read_workbook_files(spark, source), str(tmp_path / "batch"))
-    tables = storage.latest_complete(spark, str(tmp_path / "vendor" / "tables"))
-    assert spark_rows(got) == spark_rows(tables.read("patent")) == spark_rows(batch.read("patent"))
+    """Files arrive in two deliveries, the second of which repeats some of the first."""
+    source, root = str(tmp_path / "src"), str(tmp_path / "vendor")
+    files = spark.read.parquet(f"{data('sf0.001')}/workbook_files.parquet").orderBy("path").toPandas()
+    half = len(files) // 2
+    spark.createDataFrame(files[: half + 1], WORKBOOK_FILES).coalesce(1).write.parquet(f"{source}/workbook_files.parquet")
+    workbook_streams.stream_vendor_workbooks(spark, source, root=root)
+    spark.createDataFrame(files[half:], WORKBOOK_FILES).coalesce(1).write.mode("append").parquet(f"{source}/workbook_files.parquet")
+    got = workbook_streams.stream_vendor_workbooks(spark, source, root=root)
+    batch = workbooks.load(spark, read_workbook_files(spark, data("sf0.001")), str(tmp_path / "batch"))
+    tables = storage.latest_complete(spark, f"{root}/tables")
+    assert spark_rows(got) == spark_rows(batch.read("patent"))
     for name in ("patent_text", "skipped_file"):
         assert spark_rows(tables.read(name)) == spark_rows(batch.read(name))
