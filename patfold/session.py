@@ -85,8 +85,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Jobs that run Python on executors (the workbook parser, the stateful
-    year-count operator) call this first.  The package is zipped once per
+    Jobs that run Python on executors, such as the workbook parser, call this first.  The package is zipped once per
     SparkContext into the shared work folder and added with ``addPyFile``,
     as ``--py-files`` would do; a package already installed on the
     executors is simply shadowed by the same code.
