@@ -123,10 +123,12 @@ def build(
     expected_fields: int = 35,
     audit: bool = True,
     pubs: DataFrame | None = None,
+    summarised: bool = True,
 ) -> storage.TableSet:
     """Build and publish a new version of the enriched family dataset.
 
     ``pubs`` gives the publications to build from, all those of the source unless given.
+    Summary tables can be left out where the families only go into another dataset.
     """
     conc = concordance(spark, source_dir, expected_fields)
     pubs = read_publications(spark, source_dir) if pubs is None else pubs
@@ -152,7 +154,8 @@ def build(
     stored["family_country"] = ts.write(
         "family_country", children.family_country(stored["family_assignee"], fam).sortWithinPartitions("country_code")
     )
-    stored.update(ts.write_all(summaries(stored, stored["field"])))
+    if summarised:
+        stored.update(ts.write_all(summaries(stored, stored["field"])))
 
     if audit:
         counts = stats.load_audit(fam, stored["family_assignee"], stored["family_class"], stored["family_country"])
@@ -189,7 +192,7 @@ def update(
     """
     touched = materialize(family_publications(delivery).select("family_id").distinct())
     members = pubs.join(touched, "family_id", "left_semi")
-    renewed = build(spark, source_dir, scope, root=fresh_dir(spark, "datasets", "renewed"), audit=False, pubs=members)
+    renewed = build(spark, source_dir, scope, root=fresh_dir(spark, "datasets", "renewed"), audit=False, pubs=members, summarised=False)
     ts = storage.new_version(spark, current.root)
     ts.link("field", renewed)
     merged = {

@@ -104,7 +104,9 @@ def stream_mirror_sync(
         if unseen.isEmpty():
             return
         members = read_publications(spark, source_dir).join(unseen, "family_id", "left_semi")
-        built = dataset.build(spark, source_dir, scope, root=fresh_dir(spark, "datasets", "arrived"), audit=False, pubs=members)
+        built = dataset.build(
+            spark, source_dir, scope, root=fresh_dir(spark, "datasets", "arrived"), audit=False, pubs=members, summarised=False
+        )
         mirror.incremental_sync(spark, built, current)
 
     run(spark, publication_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(insert), f"{root}/checkpoint")
