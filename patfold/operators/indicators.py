@@ -38,8 +38,9 @@ def technology_spillover(assignees: DataFrame, families: DataFrame) -> DataFrame
 def edges_between(pubs: DataFrame, families: DataFrame) -> DataFrame:
     """Distinct citation edges whose two families are both among ``families``."""
     ids = families.select("family_id")
-    cited = citations.cited_documents(pubs).join(ids.withColumnRenamed("family_id", "citing_family"), "citing_family", "left_semi")
-    return citations.resolve_edges(cited, citations.publication_families(pubs).join(ids, "family_id", "left_semi"))
+    targets = citations.publication_families(pubs).join(ids, "family_id", "left_semi")
+    edges = citations.resolve_edges(citations.citation_rows(pubs), targets)
+    return edges.join(ids.withColumnRenamed("family_id", "citing_family"), "citing_family", "left_semi")
 
 
 def citation_breadth(edges: DataFrame, families: DataFrame) -> DataFrame:

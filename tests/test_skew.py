@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from patfold.operators import families
+from patfold.operators import citations, families
 from patfold.sources.publications import read_publications
 from tests.compare import diff, duck, spark_rows, sql_rows
 from tests.fixtures import write_source
@@ -51,3 +51,11 @@ def test_members_move_once_unless_their_family_is_large(spark, source):
     assert sorted(got.collect()) == sorted(families.family_codes(pubs).collect())
     plan = families.rollup_families(pubs, gathered=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # codes, and dates with numbers
+
+
+def test_citations_move_once_before_they_are_resolved(spark, source):
+    pubs = read_publications(spark, source)
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    apart = citations.resolve_edges(citations.cited_documents(pubs), citations.publication_families(pubs))
+    assert shuffles(citations.citation_edges(pubs)) == shuffles(apart) - 1
+    assert sorted(citations.citation_edges(pubs).collect()) == sorted(apart.collect())
