@@ -35,7 +35,7 @@ def test_validity_filter_reaches_scan(pubs):
 
 def test_count_by_year_reads_few_columns(pubs):
     p = plan(families.count_families_by_year(pubs))
-    assert "ReadSchema: struct<publication_number:string,family_id:string,filing_date:int>" in p
+    assert "ReadSchema: struct<family_id:string,filing_date:int>" in p
 
 
 def test_prefix_filter_is_pushed_down(spark):
