@@ -53,6 +53,14 @@ def test_members_move_once_unless_their_family_is_large(spark, source):
     assert plan.count("Exchange hashpartitioning") == 2  # codes, and dates with numbers
 
 
+def test_tasks_that_gather_families_grow_with_the_source(spark, source):
+    pubs = read_publications(spark, source)
+    assert families.gathering_tasks(pubs, rows=10) == 120
+    codes = families.by_size(pubs, families.large_families(pubs, 200), families.family_codes, 120)
+    assert "hashpartitioning(family_id" in (plan := codes._jdf.queryExecution().executedPlan().toString()) and ", 120), REPARTITION_BY_NUM" in plan
+    assert sorted(codes.collect()) == sorted(families.family_codes(pubs).collect())
+
+
 def test_citations_move_once_before_they_are_resolved(spark, source):
     pubs = read_publications(spark, source)
     shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
