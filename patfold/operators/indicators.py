@@ -35,12 +35,17 @@ def technology_spillover(assignees: DataFrame, families: DataFrame) -> DataFrame
     )
 
 
-def edges_between(pubs: DataFrame, families: DataFrame) -> DataFrame:
-    """Distinct citation edges whose two families are both among ``families``."""
-    ids = families.select("family_id")
-    targets = citations.publication_families(pubs).join(ids, "family_id", "left_semi")
-    edges = citations.resolve_edges(citations.citation_rows(pubs), targets)
-    return edges.join(ids.withColumnRenamed("family_id", "citing_family"), "citing_family", "left_semi")
+def edges_between(pubs: DataFrame, families: DataFrame, *values: str) -> DataFrame:
+    """Distinct citation edges whose two families are both among ``families``.
+
+    ``values`` are columns of ``families``, then one row per family, that each edge
+    carries for both its ends, as ``citing_...`` and ``cited_...``.
+    """
+    how = "inner" if values else "left_semi"
+    end = lambda side: [F.col(v).alias(f"{side}_{v}") for v in values]
+    targets = citations.publication_families(pubs).join(families.select("family_id", *end("cited")), "family_id", how)
+    edges = citations.resolve_edges(citations.citation_rows(pubs), targets, *(f"cited_{v}" for v in values))
+    return edges.join(families.select(F.col("family_id").alias("citing_family"), *end("citing")), "citing_family", how)
 
 
 def citation_breadth(edges: DataFrame, families: DataFrame) -> DataFrame:
@@ -48,19 +53,24 @@ def citation_breadth(edges: DataFrame, families: DataFrame) -> DataFrame:
 
     Each measure is one minus the sum of squared field shares, NULL without
     neighbours.  Neighbours are first counted per field, so a very often cited
-    family is a few rows.
+    family is a few rows.  Fields that ``edges`` carry (see :func:`edges_between`)
+    aren't looked up again.
     """
-    field = families.select("family_id", F.col("primary_field_number").alias("field")).where("field is not null")
-    seen = lambda family, other: edges.select(F.col(family).alias("of"), F.col(other).alias("family_id"), F.lit(family == "cited_family").alias("citing"))
+    for side in ("citing", "cited"):
+        if (field := f"{side}_primary_field_number") not in edges.columns:
+            known = families.select(F.col("family_id").alias(f"{side}_family"), F.col("primary_field_number").alias(field))
+            edges = edges.join(known, f"{side}_family", "left")
+    seen = lambda family, other: F.struct(
+        F.col(f"{family}_family").alias("family_id"), F.col(f"{other}_primary_field_number").alias("field"), F.lit(other == "citing").alias("citing")
+    )
     counted = (
-        seen("cited_family", "citing_family").union(seen("citing_family", "cited_family"))
-        .join(field, "family_id").groupBy("of", "citing", "field").agg(F.count("*").alias("n"))
+        edges.select(F.inline(F.array(seen("cited", "citing"), seen("citing", "cited")))).where("field is not null")
+        .groupBy("family_id", "field").agg(F.count_if("citing").alias("citing"), F.count_if(~F.col("citing")).alias("cited"))
     )
-    total = lambda citing: F.coalesce(F.sum(F.when(F.col("citing") == citing, F.col("n"))), F.lit(0))
-    square = lambda citing: F.sum(F.when(F.col("citing") == citing, F.col("n").cast("double") * F.col("n")))
-    spread = lambda citing: 1 - square(citing) / (total(citing).cast("double") * F.nullif(total(citing), F.lit(0)))
-    return counted.groupBy(F.col("of").alias("family_id")).agg(
-        total(True).alias("n_citing"), spread(True).alias("generality"), total(False).alias("n_cited"), spread(False).alias("originality"),
+    square = lambda n: F.sum(F.col(n).cast("double") * F.col(n))
+    spread = lambda n: 1 - square(n) / (F.sum(n).cast("double") * F.nullif(F.sum(n), F.lit(0)))
+    return counted.groupBy("family_id").agg(
+        F.sum("citing").alias("n_citing"), spread("citing").alias("generality"), F.sum("cited").alias("n_cited"), spread("cited").alias("originality"),
     )
 
 
