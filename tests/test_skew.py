@@ -7,7 +7,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from patfold.operators import citations, families, indicators
+from patfold.operators import children, citations, classify, families, indicators
+from patfold.plans import dataset
+from patfold.session import materialize
 from patfold.sources.publications import read_publications
 from tests.compare import diff, duck, spark_rows, sql_rows
 from tests.fixtures import write_source
@@ -62,6 +64,23 @@ def test_tasks_that_gather_families_grow_with_the_source(spark, source):
     assert sorted(codes.collect()) == sorted(families.family_codes(pubs).collect())
 
 
+def test_codes_classes_and_fields_are_cut_from_the_rollup(spark, source):
+    """Codes move once; the tables made of them need no shuffle, so their tasks hold no grouped or sorted codes."""
+    pubs, conc = read_publications(spark, source), dataset.concordance(spark, source, 19)
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(family_id")
+    rolled = dataset.rolled_families(pubs, conc, dataset.WORLDWIDE, True)
+    assert shuffles(rolled) == 2  # codes, and dates with numbers
+    stored, codes = materialize(rolled), families.family_codes(pubs)
+    ipc = classify.with_field(codes.where("scheme = 'ipc'"), conc)
+    for cut, derived in (
+        (stored.select("family_id", F.inline("codes")), codes),
+        (children.listed_classes(stored), children.family_classes(codes)),
+        (classify.weighted_fields(stored), classify.family_fields(ipc)),
+    ):
+        assert shuffles(cut) == 0 and cut.count() > 150
+        assert sorted(cut.collect()) == sorted(derived.select(cut.columns).collect())
+
+
 def test_citations_move_once_before_they_are_resolved(spark, source):
     pubs = read_publications(spark, source)
     shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
